@@ -1,11 +1,12 @@
 """Sources: raw daily drops (landed tables or raw files) and lake datasets."""
 
-from rigsight.sources.drops import DropSource, LandedTables, RawFiles
+from rigsight.sources.drops import DropSource, LandedFolders, LandedTables, RawFiles
 from rigsight.sources.files import scan_csv_header, scan_json_array, scan_text_lines
 from rigsight.sources.lake import has_data_files, scan_parquet, scan_recent_days
 
 __all__ = [
     "DropSource",
+    "LandedFolders",
     "LandedTables",
     "RawFiles",
     "has_data_files",

@@ -7,6 +7,8 @@ sensor-to-equipment list and the equipment register. Jobs read drops through a
 - ``LandedTables``: three Parquet tables (``log_lines``, ``sensor_links``,
   ``equipment_drops``) with a ``drop_date`` column, as a landing process leaves
   them. Filters on ``drop_date`` reach the Parquet scan.
+- ``LandedFolders``: the same three tables landed drop by drop, one folder per
+  drop under ``<root>/<table>/``, as a stream of arrivals leaves them.
 - ``RawFiles``: folders ``<root>/<yyyy-MM-dd>/`` holding the log as text, the
   sensor list as CSV with a header and the register as one JSON array.
 """
@@ -98,6 +100,13 @@ class LandedTables(DropSource):
         )
 
 
+class LandedFolders(LandedTables):
+    """Drops landed one folder per drop: ``<root>/<table>/<any name>/<files>``."""
+
+    def _table(self, name: str, schema) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}/*/*.parquet")
+
+
 class RawFiles(DropSource):
     """Drops as raw files in date-named folders under ``root``.
 
