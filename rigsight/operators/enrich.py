@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rigsight.functions.ids import read_bigint_id
-from rigsight.schemas import KEY_COLUMNS, SERVING_COLUMNS, SURVIVOR_ORDER
+from rigsight.schemas import EVENT_COLUMNS, KEY_COLUMNS, SERVING_COLUMNS, SURVIVOR_ORDER
 
 # Upper bound on rows of a dimension that may be broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -29,6 +29,23 @@ def dedup_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def dedup_events(events: DataFrame) -> DataFrame:
+    """Distinct ``timestamp, sensor_id, temperature, vibration`` rows.
+
+    Readings compare by value, so ``-0.0`` equals ``0.0``, and each row keeps a
+    reading as it was read: Spark's grouping would otherwise turn a ``-0.0``
+    reading into ``0.0``.
+    """
+    return events.groupBy(*EVENT_COLUMNS).agg(
+        F.min("temperature").alias("_temperature"), F.min("vibration").alias("_vibration")
+    ).select(
+        "timestamp",
+        "sensor_id",
+        F.col("_temperature").alias("temperature"),
+        F.col("_vibration").alias("vibration"),
+    )
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows.
 

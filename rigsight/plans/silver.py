@@ -29,6 +29,7 @@ from rigsight.operators.enrich import (
     DEFAULT_BROADCAST_ROWS,
     broadcast_if_small,
     dedup_by_key,
+    dedup_events,
     dedup_rows,
     enrich_events,
 )
@@ -83,7 +84,7 @@ def enriched_history(
 
     The caller releases the returned dimensions after its action.
     """
-    events = dedup_rows(read_bronze_failures(spark, lake).select(*EVENT_COLUMNS))
+    events = dedup_events(read_bronze_failures(spark, lake).select(*EVENT_COLUMNS))
     dims = _Dimensions(spark, lake, max_broadcast_rows)
     return add_date_parts(dims.enrich(events)), dims
 
