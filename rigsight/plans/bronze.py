@@ -34,7 +34,7 @@ from rigsight.sinks import (
     overwrite_parquet,
 )
 from rigsight.sources.drops import DropSource
-from rigsight.sources.lake import scan_parquet
+from rigsight.sources.lake import scan_parquet, scan_parquet_or_empty
 
 
 QUARANTINE_LINES_SCHEMA = StructType(
@@ -72,11 +72,13 @@ def read_bronze_failures(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def read_bronze_sensors(spark: SparkSession, lake: Lake) -> DataFrame:
-    return scan_parquet(spark, lake.bronze_sensors, BRONZE_SENSORS_SCHEMA)
+    """Bronze sensors; empty until a drop has carried a sensor list."""
+    return scan_parquet_or_empty(spark, lake.bronze_sensors, BRONZE_SENSORS_SCHEMA)
 
 
 def read_bronze_equipment(spark: SparkSession, lake: Lake) -> DataFrame:
-    return scan_parquet(spark, lake.bronze_equipment, BRONZE_EQUIPMENT_SCHEMA)
+    """Bronze equipment; empty until a drop has carried a register."""
+    return scan_parquet_or_empty(spark, lake.bronze_equipment, BRONZE_EQUIPMENT_SCHEMA)
 
 
 def ingest_log(
@@ -97,16 +99,24 @@ def ingest_log(
 
 
 def ingest_sensors(spark: SparkSession, lake: Lake, drops: DropSource, run_date: dt.date) -> DataFrame:
-    """Append one drop's sensor list to bronze sensors; nothing is filtered."""
+    """Append one drop's sensor list to bronze sensors; nothing is filtered.
+
+    Most drops carry no sensor list; then nothing is written.
+    """
     rows = bronze_sensor_rows(drops.sensor_links(on=run_date))
-    append_parquet(rows, lake.bronze_sensors)
+    if not rows.isEmpty():
+        append_parquet(rows, lake.bronze_sensors)
     return rows
 
 
 def ingest_equipment(spark: SparkSession, lake: Lake, drops: DropSource, run_date: dt.date) -> DataFrame:
-    """Append one drop's register to bronze equipment, one row per element."""
+    """Append one drop's register to bronze equipment, one row per element.
+
+    Most drops carry no register; then nothing is written.
+    """
     rows = bronze_equipment_rows(drops.equipment_rows(on=run_date))
-    append_parquet(rows, lake.bronze_equipment)
+    if not rows.isEmpty():
+        append_parquet(rows, lake.bronze_equipment)
     return rows
 
 

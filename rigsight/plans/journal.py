@@ -8,8 +8,6 @@ journal holds a few rows per run, never data rows.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +24,14 @@ JOURNAL_SCHEMA = StructType(
 
 
 def record(spark: SparkSession, path: str, job: str, run_id: str, step: str) -> None:
-    """Append one finished step."""
-    row = [(job, run_id, step, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-    spark.createDataFrame(row, JOURNAL_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+    """Append one finished step, built from literals so no Python worker starts."""
+    row = spark.range(1).select(
+        F.lit(job).alias("job"),
+        F.lit(run_id).alias("run_id"),
+        F.lit(step).alias("step"),
+        F.current_timestamp().alias("at"),
+    )
+    row.write.mode("append").parquet(path)
 
 
 def steps_done(spark: SparkSession, path: str, job: str, run_id: str | None = None) -> set[tuple[str, str]]:

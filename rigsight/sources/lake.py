@@ -16,6 +16,13 @@ def scan_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+def scan_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A whole dataset, or no rows when nothing has been written to ``path`` yet."""
+    if has_data_files(spark, path, schema):
+        return scan_parquet(spark, path, schema)
+    return spark.createDataFrame([], schema)
+
+
 def window_bounds(run_date: dt.date, days: int) -> tuple[dt.date, dt.date]:
     """First and last event day of a lookback of ``days`` days ending on ``run_date``."""
     if days < 1:
