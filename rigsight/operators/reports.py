@@ -4,6 +4,9 @@
 - ``top_equipment``: the equipment with the most failures.
 - ``group_failure_stats``: failures per group and the average per asset.
 - ``sensor_ranking``: sensors ranked by failures within each asset name.
+- ``equipment_failure_intervals``: failures per equipment and the mean time
+  between consecutive failures.
+- ``failure_trend_by_group``: failures per event day and group.
 
 Grouping compares text exactly and treats NULL as one group, so ``" 12"`` and
 ``"12"`` are different equipment and the unmapped NULL equipment can win.
@@ -18,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rigsight.functions.parsing import event_date
 from rigsight.operators.enrich import broadcast_if_small
 
 
@@ -111,3 +115,43 @@ def sensor_ranking(fact: DataFrame) -> DataFrame:
     counts = failure_counts(fact, ["group_name", "name", "sensor_id"])
     ranked = rank_by_count_within(counts, "name", "failure_count", "sensor_rank")
     return ranked.select("group_name", "name", "sensor_id", "failure_count", "sensor_rank")
+
+
+def equipment_failure_intervals(fact: DataFrame) -> DataFrame:
+    """Per equipment id: failures, first and last failure, mean hours between failures.
+
+    The mean gap between consecutive failures telescopes to (last - first) divided
+    by (failures - 1), so no per-asset sort is needed and a dominant asset costs one
+    row per task. It is NULL for an asset with a single failure.
+    """
+    per_asset = fact.groupBy("equipment_id").agg(
+        F.count(F.lit(1)).alias("failures"),
+        F.min("timestamp").alias("first_failure"),
+        F.max("timestamp").alias("last_failure"),
+    )
+    span_seconds = F.unix_micros("last_failure") - F.unix_micros("first_failure")
+    mean_hours = F.when(
+        F.col("failures") > 1, span_seconds / F.lit(3_600_000_000.0) / (F.col("failures") - 1)
+    )
+    return per_asset.select(
+        "equipment_id",
+        "failures",
+        "first_failure",
+        "last_failure",
+        mean_hours.cast("double").alias("mean_hours_between_failures"),
+    )
+
+
+def failure_trend_by_group(fact: DataFrame) -> DataFrame:
+    """Per UTC event day and group: ``failures`` and ``equipment``, the ids that failed.
+
+    ``equipment`` counts distinct non-NULL equipment id texts. Rows are counted per
+    (day, group, id) first, so no distinct aggregate is needed.
+    """
+    per_asset = fact.groupBy(event_date().alias("event_date"), "group_name", "equipment_id").agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    return per_asset.groupBy("event_date", "group_name").agg(
+        F.sum("_rows").cast("bigint").alias("failures"),
+        F.count("equipment_id").alias("equipment"),
+    )

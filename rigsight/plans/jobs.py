@@ -183,6 +183,18 @@ def failure_counts_by_group_name_sensor(spark: SparkSession, tables_dir: str) ->
     )
 
 
+def equipment_failure_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures per equipment and the mean hours between consecutive failures."""
+    configure(spark)
+    return reports.equipment_failure_intervals(serving_contents(spark, tables_dir))
+
+
+def failure_trend_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures per UTC event day and equipment group."""
+    configure(spark)
+    return reports.failure_trend_by_group(serving_contents(spark, tables_dir))
+
+
 def serving_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     return audits.serving_duplicate_keys(serving_contents(spark, tables_dir))

@@ -404,3 +404,16 @@ SELECT {_SERVING_COLUMNS} FROM (
              group_name ASC NULLS LAST, name ASC NULLS LAST) AS pick
   FROM failure_events) AS f
 WHERE pick = 1"""
+
+SERVING_FAILURE_INTERVALS = """
+SELECT equipment_id, count(*) AS failures, min(timestamp) AS first_failure,
+       max(timestamp) AS last_failure,
+       CAST(CASE WHEN count(*) > 1
+            THEN (epoch_us(max(timestamp)) - epoch_us(min(timestamp))) / 3600000000.0
+                 / (count(*) - 1) END AS DOUBLE) AS mean_hours_between_failures
+FROM failure_events GROUP BY equipment_id"""
+
+SERVING_DAILY_GROUP_TREND = """
+SELECT CAST(timezone('UTC', timestamp) AS DATE) AS event_date, group_name,
+       count(*) AS failures, count(DISTINCT equipment_id) AS equipment
+FROM failure_events GROUP BY 1, 2"""

@@ -38,6 +38,8 @@ CHECKS = {
     "failure_counts_by_group_equipment": jobs_sql.SERVING_COUNTS_BY_GROUP_EQUIPMENT,
     "failure_counts_by_group_name_sensor": jobs_sql.SERVING_COUNTS_BY_GROUP_NAME_SENSOR,
     "serving_duplicate_keys": jobs_sql.SERVING_REPEATED_KEYS,
+    "equipment_failure_intervals": jobs_sql.SERVING_FAILURE_INTERVALS,
+    "failure_trend_by_group": jobs_sql.SERVING_DAILY_GROUP_TREND,
     "idle_equipment": jobs_sql.IDLE_REGISTERED_EQUIPMENT,
     "equipment_versions": jobs_sql.REGISTER_VERSIONS,
     "sensor_owner_conflicts": jobs_sql.SENSOR_OWNER_CONFLICTS,
@@ -82,6 +84,8 @@ ODD_CHECKS = [
     "group_failure_stats",
     "sensor_ranking",
     "serving_duplicate_keys",
+    "equipment_failure_intervals",
+    "failure_trend_by_group",
     "idle_equipment",
     "equipment_versions",
     "sensor_owner_conflicts",
