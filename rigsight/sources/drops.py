@@ -7,8 +7,9 @@ sensor-to-equipment list and the equipment register. Jobs read drops through a
 - ``LandedTables``: three Parquet tables (``log_lines``, ``sensor_links``,
   ``equipment_drops``) with a ``drop_date`` column, as a landing process leaves
   them. Filters on ``drop_date`` reach the Parquet scan.
-- ``LandedFolders``: the same three tables landed drop by drop, one folder per
-  drop under ``<root>/<table>/``, as a stream of arrivals leaves them.
+- ``LandedFolders``: the same three tables landed drop by drop, one
+  ``drop_date=<date>`` folder per drop under ``<root>/<table>/``, as a stream of
+  arrivals leaves them. A filter on ``drop_date`` prunes folders.
 - ``RawFiles``: folders ``<root>/<yyyy-MM-dd>/`` holding the log as text, the
   sensor list as CSV with a header and the register as one JSON array.
 """
@@ -26,6 +27,7 @@ from rigsight.schemas import (
     RAW_EQUIPMENT_SCHEMA,
     SENSOR_LINKS_SCHEMA,
 )
+from rigsight.sources.lake import has_data_files
 from rigsight.sources.files import (
     drop_date_of_file,
     scan_csv_header,
@@ -101,10 +103,16 @@ class LandedTables(DropSource):
 
 
 class LandedFolders(LandedTables):
-    """Drops landed one folder per drop: ``<root>/<table>/<any name>/<files>``."""
+    """Drops landed one folder per drop: ``<root>/<table>/drop_date=<date>/<files>``.
+
+    A table no drop has carried yet reads as empty.
+    """
 
     def _table(self, name: str, schema) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}/*/*.parquet")
+        path = f"{self.folder}/{name}"
+        if not has_data_files(self.spark, path, schema):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
 
 
 class RawFiles(DropSource):
