@@ -9,7 +9,7 @@ from rigsight.operators.enrich import (
     enrich_events,
     project_serving_columns,
 )
-from rigsight.operators.merge import remove_matching_keys, upsert_rows
+from rigsight.operators.merge import remove_matching_keys, union_slices, upsert_rows
 from rigsight.operators.reports import (
     failure_counts,
     group_failure_stats,
@@ -32,5 +32,6 @@ __all__ = [
     "sensor_ranking",
     "top_equipment",
     "total_failures",
+    "union_slices",
     "upsert_rows",
 ]

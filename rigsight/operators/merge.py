@@ -9,7 +9,8 @@ part matches nothing, so such rows are added again on every replay.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,3 +51,8 @@ def upsert_rows(
     """The target after the merge: unmatched target rows plus every change-set row."""
     kept = remove_matching_keys(target, changes, keys, null_safe)
     return kept.unionByName(changes.select(*target.columns))
+
+
+def union_slices(slices: Iterable[DataFrame]) -> DataFrame:
+    """UNION ALL of any number of slices with the same columns; duplicates stay."""
+    return reduce(lambda left, right: left.unionByName(right), slices)

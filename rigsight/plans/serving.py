@@ -38,16 +38,17 @@ from rigsight.operators.enrich import dedup_by_key
 from rigsight.operators.merge import upsert_rows
 from rigsight.plans import journal
 from rigsight.plans.layout import Lake
-from rigsight.plans.silver import read_change_set, read_silver
+from rigsight.plans.silver import read_silver
 from rigsight.schemas import (
     DAY_COLUMNS,
     SERVING_BY_DAY_DDL,
     SERVING_COLUMNS,
     SERVING_DDL,
+    SERVING_SCHEMA,
     SILVER_SCHEMA,
 )
 from rigsight.sinks import rebalance_days
-from rigsight.sources.lake import has_data_files
+from rigsight.sources.lake import has_data_files, scan_parquet
 
 UPSERT_JOB = "serving_upsert"
 # Points at which ``publish_upsert`` can be told to stop, for recovery drills.
@@ -123,20 +124,46 @@ def read_serving(spark: SparkSession, lake: Lake) -> DataFrame:
     return spark.table(lake.serving_view)
 
 
+def write_clustered(spark: SparkSession, rows: DataFrame, table: str, overwrite: bool = False) -> None:
+    """Write ``rows`` (seven columns) into a day-partitioned table, clustered.
+
+    Appends, or with ``overwrite`` replaces the whole table; ``rows`` must then not
+    read the table itself.
+    """
+    with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
+        clustered(with_days(rows)).write.insertInto(table, overwrite=overwrite)
+
+
+def insert_select(spark: SparkSession, source_table: str, target_table: str) -> None:
+    """Append every row of one table to another, matching columns by name."""
+    columns = spark.table(target_table).columns
+    spark.table(source_table).select(*columns).write.insertInto(target_table)
+
+
+def bulk_load(spark: SparkSession, path: str, table: str) -> None:
+    """Append the seven data columns of a Parquet dataset to a serving-layout table."""
+    write_clustered(spark, scan_parquet(spark, path, SERVING_SCHEMA).select(*SERVING_COLUMNS), table)
+
+
+def truncate_reload(spark: SparkSession, path: str, table: str) -> None:
+    """Empty an unpartitioned table and load a Parquet dataset into it, in one statement."""
+    rows = scan_parquet(spark, path, SERVING_SCHEMA).select(*spark.table(table).columns)
+    rows.write.insertInto(table, overwrite=True)
+
+
 def replace_serving(spark: SparkSession, lake: Lake, rows: DataFrame) -> None:
     """Replace the whole serving table with ``rows`` (seven columns), clustered.
 
     ``rows`` must not read the serving table itself; stage such rows first.
     """
     ensure_tables(spark, lake)
-    with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
-        clustered(with_days(rows)).write.insertInto(lake.serving_table, overwrite=True)
+    write_clustered(spark, rows, lake.serving_table, overwrite=True)
 
 
 def publish_first(spark: SparkSession, lake: Lake) -> DataFrame:
     """First publish: create the tables and load silver's seven columns by name."""
     ensure_tables(spark, lake)
-    clustered(with_days(read_silver(spark, lake))).write.insertInto(lake.serving_table)
+    bulk_load(spark, lake.silver, lake.serving_table)
     return read_serving(spark, lake)
 
 
@@ -183,9 +210,7 @@ def publish_upsert(
     ensure_tables(spark, lake)
     pending = lake.pending(publish_id)
     if "prepared" not in done:
-        read_change_set(spark, lake).select(*SERVING_COLUMNS).write.insertInto(
-            lake.staging_table, overwrite=True
-        )
+        truncate_reload(spark, lake.change_set, lake.staging_table)
         if stop_at == "staged":
             raise PublishInterrupted("stopped after loading staging")
         staging = spark.table(lake.staging_table)
@@ -209,6 +234,26 @@ def publish_upsert(
     return read_serving(spark, lake)
 
 
+def publish_serving(
+    spark: SparkSession,
+    lake: Lake,
+    run_date: dt.date,
+    full_build: bool,
+    null_safe: bool = True,
+) -> DataFrame:
+    """Publish silver to serving: a first load, a full replacement, or a keyed merge.
+
+    A first publish creates the tables and loads silver; after a full silver build
+    the serving contents are replaced; otherwise the change set is merged under the
+    run date's next publish id (resuming an unfinished one).
+    """
+    if not serving_exists(spark, lake):
+        return publish_first(spark, lake)
+    if full_build:
+        return publish_full_rebuild(spark, lake)
+    return publish_upsert(spark, lake, next_publish_id(spark, lake, run_date), null_safe)
+
+
 def committed_publishes(spark: SparkSession, lake: Lake) -> dict[str, set[str]]:
     """Journaled steps of every upsert, keyed by publish id."""
     steps: dict[str, set[str]] = {}

@@ -150,3 +150,15 @@ class RawFiles(DropSource):
         return rows.select(
             drop_date_of_file().alias("drop_date"), "equipment_id", "group_name", "name"
         ).where(_drop_filter(on, through))
+
+
+def scan_dated_drop(spark: SparkSession, root: str, run_date: dt.date, source: str) -> DataFrame:
+    """One arrival date's raw file of ``source`` (``log``, ``sensors`` or ``equipment``).
+
+    Other drops under ``root`` are not read.
+    """
+    files = RawFiles(spark, root)
+    readers = {"log": files.log_lines, "sensors": files.sensor_links, "equipment": files.equipment_rows}
+    if source not in readers:
+        raise ValueError(f"unknown drop source {source!r}")
+    return readers[source](on=run_date)
