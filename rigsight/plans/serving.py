@@ -113,10 +113,10 @@ def ensure_tables(spark: SparkSession, lake: Lake) -> None:
 
 
 def serving_exists(spark: SparkSession, lake: Lake) -> bool:
-    """Whether the serving table exists in the catalog and holds rows."""
-    return spark.catalog.tableExists(lake.serving_table) and not spark.table(
-        lake.serving_table
-    ).isEmpty()
+    """Whether the serving table exists and holds data files (a listing, no job)."""
+    return spark.catalog.tableExists(lake.serving_table) and has_data_files(
+        spark, lake.serving_location, SILVER_SCHEMA
+    )
 
 
 def read_serving(spark: SparkSession, lake: Lake) -> DataFrame:
