@@ -38,11 +38,11 @@ VIBRATION_TOKEN = r"vibration\s+([-\d.]+)"
 class TimeFormat:
     """One accepted layout of the bracketed event time.
 
-    ``shape`` is a regular expression the whole text must match; ``pattern`` is the
+    ``layout`` is a regular expression the whole text must match; ``pattern`` is the
     Spark datetime pattern that then reads it (and rejects impossible dates).
     """
 
-    shape: str
+    layout: str
     pattern: str
 
 
@@ -67,7 +67,7 @@ def extract_log_tokens(value: Column) -> dict[str, Column]:
 def parse_event_time(text: Column, formats: Sequence[TimeFormat] = (STANDARD_TIME,)) -> Column:
     """The first layout in ``formats`` that reads ``text``, as a timestamp; else NULL."""
     readings = [
-        F.when(text.rlike(fmt.shape), F.try_to_timestamp(text, F.lit(fmt.pattern)))
+        F.when(text.rlike(fmt.layout), F.try_to_timestamp(text, F.lit(fmt.pattern)))
         for fmt in formats
     ]
     return readings[0] if len(readings) == 1 else F.coalesce(*readings)

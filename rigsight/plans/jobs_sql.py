@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs in ``jobs``, written for DuckDB over the same tables.
+"""Expected-result SQL for the jobs in ``jobs``, written for DuckDB over the same tables.
 
 Each constant is one self-contained query over the landed tables (``log_lines``,
 ``sensor_links``, ``equipment_drops``, ``failure_events``) that states what the job

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB over the same tables.
+"""Every job with expected-result SQL returns the same rows as DuckDB over the same tables.
 
 Runs over the smallest scale and over the odd tables (nulls, repeated rows and
 repeated keys). Rows compare as multisets; ordered reports also compare order.
