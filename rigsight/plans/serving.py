@@ -33,7 +33,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigsight.functions.parsing import add_date_parts, day_of, event_date
-from rigsight.operators.audits import serving_duplicate_keys
 from rigsight.operators.enrich import dedup_by_key
 from rigsight.operators.merge import upsert_rows
 from rigsight.plans import journal
@@ -41,6 +40,7 @@ from rigsight.plans.layout import Lake
 from rigsight.plans.silver import read_silver
 from rigsight.schemas import (
     DAY_COLUMNS,
+    KEY_COLUMNS,
     SERVING_BY_DAY_DDL,
     SERVING_COLUMNS,
     SERVING_DDL,
@@ -278,7 +278,10 @@ def dedup_serving(spark: SparkSession, lake: Lake) -> DataFrame:
     """Leave one row per key in serving, rewriting only days that hold repeated keys."""
     ensure_tables(spark, lake)
     table = spark.table(lake.serving_table)
-    repeated = serving_duplicate_keys(table.select(*SERVING_COLUMNS))
+    # Keys held by two or more rows, found with one key-only aggregation.
+    repeated = (
+        table.groupBy(*KEY_COLUMNS).agg(F.count(F.lit(1)).alias("_rows")).where("_rows >= 2")
+    )
     # One entry per affected calendar day, never per row.
     days = [r.d for r in repeated.select(event_date().alias("d")).distinct().collect()]
     if not days:
