@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,7 +119,8 @@ class LandedFolders(LandedTables):
 class RawFiles(DropSource):
     """Drops as raw files in date-named folders under ``root``.
 
-    Raw text lines carry no id, so ``line_id`` is NULL here.
+    A drop without one of the three files contributes no rows of that kind. Raw
+    text lines carry no id, so ``line_id`` is NULL here.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -130,7 +132,10 @@ class RawFiles(DropSource):
         return f"{self.root}/{folder}/{name}"
 
     def log_lines(self, on=None, through=None) -> DataFrame:
-        lines = scan_text_lines(self.spark, self._paths(RAW_LOG_FILE, on))
+        try:
+            lines = scan_text_lines(self.spark, self._paths(RAW_LOG_FILE, on))
+        except AnalysisException:
+            return self.spark.createDataFrame([], LOG_LINES_SCHEMA)
         return lines.select(
             F.lit(None).cast("bigint").alias("line_id"),
             drop_date_of_file().alias("drop_date"),
@@ -138,7 +143,11 @@ class RawFiles(DropSource):
         ).where(_drop_filter(on, through))
 
     def sensor_links(self, on=None, through=None) -> DataFrame:
-        rows = scan_csv_header(self.spark, self._paths(RAW_SENSORS_FILE, on))
+        try:
+            rows = scan_csv_header(self.spark, self._paths(RAW_SENSORS_FILE, on))
+        except AnalysisException:
+            # Most drops carry no sensor list.
+            return self.spark.createDataFrame([], SENSOR_LINKS_SCHEMA)
         return rows.select(
             drop_date_of_file().alias("drop_date"),
             F.col("sensor_id"),
@@ -146,7 +155,13 @@ class RawFiles(DropSource):
         ).where(_drop_filter(on, through))
 
     def equipment_rows(self, on=None, through=None) -> DataFrame:
-        rows = scan_json_array(self.spark, self._paths(RAW_EQUIPMENT_FILE, on), RAW_EQUIPMENT_SCHEMA)
+        try:
+            rows = scan_json_array(
+                self.spark, self._paths(RAW_EQUIPMENT_FILE, on), RAW_EQUIPMENT_SCHEMA
+            )
+        except AnalysisException:
+            # Most drops carry no register.
+            return self.spark.createDataFrame([], EQUIPMENT_DROPS_SCHEMA)
         return rows.select(
             drop_date_of_file().alias("drop_date"), "equipment_id", "group_name", "name"
         ).where(_drop_filter(on, through))

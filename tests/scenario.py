@@ -44,17 +44,20 @@ def log_line(ts: str, sensor: int, temperature: str, vibration: str) -> str:
 
 
 def write_drop(raw_root: str, day: dt.date, lines: list[str], equipment=EQUIPMENT, sensors=SENSORS) -> None:
+    """One drop folder; ``equipment`` or ``sensors`` set to None leaves that file out."""
     folder = os.path.join(raw_root, day.isoformat())
     os.makedirs(folder, exist_ok=True)
     with open(os.path.join(folder, "equipment_failure_sensors.txt"), "w") as f:
         f.write("\n".join(lines) + ("\n" if lines else ""))
-    with open(os.path.join(folder, "equipment_sensors.csv"), "w") as f:
-        f.write("sensor_id,equipment_id\n")
-        for equipment_id, sensor_id in sensors:
-            f.write(f"{sensor_id},{equipment_id}\n")
-    with open(os.path.join(folder, "equipment.json"), "w") as f:
-        elements = [{"equipment_id": e, "name": n, "group_name": g} for e, g, n in equipment]
-        json.dump(elements, f, indent=2)
+    if sensors is not None:
+        with open(os.path.join(folder, "equipment_sensors.csv"), "w") as f:
+            f.write("sensor_id,equipment_id\n")
+            for equipment_id, sensor_id in sensors:
+                f.write(f"{sensor_id},{equipment_id}\n")
+    if equipment is not None:
+        with open(os.path.join(folder, "equipment.json"), "w") as f:
+            elements = [{"equipment_id": e, "name": n, "group_name": g} for e, g, n in equipment]
+            json.dump(elements, f, indent=2)
 
 
 def write_scenario(raw_root: str) -> None:

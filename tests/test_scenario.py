@@ -125,3 +125,15 @@ def test_shared_name_ranks_together(spark):
     )
     ranks = {(r.name, r.sensor_id): r.sensor_rank for r in reports.sensor_ranking(df).collect()}
     assert ranks == {("SAME", 10): 1, ("SAME", 20): 2, (None, 40): 1, (None, 30): 2}
+
+
+def test_drop_with_log_only(spark, scenario):
+    drops, lake, raw = scenario
+    daily.run_daily_drop(spark, lake, drops, DROP_1)
+    day = dt.date(2024, 3, 12)
+    write_drop(raw, day, [log_line("2024-03-12 09:00:00", 20, "33.0", "0.5")], equipment=None, sensors=None)
+    after = daily.run_daily_drop(spark, lake, drops, day)
+    assert bronze.read_bronze_sensors(spark, lake).count() == 7
+    assert bronze.read_bronze_equipment(spark, lake).count() == 4
+    row = after.where("sensor_id = 20 AND temperature = 33.0").collect()
+    assert [(r.equipment_id, r.name) for r in row] == [("2", "PUMP-B")]
