@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# A drop folder is named for its arrival date.
-DROP_FOLDER_PATTERN = r"/(\d{4}-\d{2}-\d{2})/[^/]+$"
+# A drop folder is named for its arrival date; the last such folder in a path counts,
+# so a drop file may itself be a folder of part files.
+DROP_FOLDER_PATTERN = r".*/(\d{4}-\d{2}-\d{2})/"
 
 
 def scan_json_array(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
