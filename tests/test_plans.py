@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import io
-from contextlib import redirect_stdout
+import os
+from contextlib import ExitStack, redirect_stdout
 
 from rigsight.operators.enrich import broadcast_if_small
 from rigsight.plans import bronze, jobs, silver
@@ -16,10 +17,10 @@ from rigsight.sources.lake import scan_recent_days
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
 
-def _plan(df) -> str:
+def _plan(df, mode: str = "formatted") -> str:
     out = io.StringIO()
     with redirect_stdout(out):
-        df.explain("formatted")
+        df.explain(mode)
     return out.getvalue()
 
 
@@ -84,3 +85,30 @@ def _bronze_lake(spark, folder):
     lake = jobs.fresh_lake(spark, "plan_dedup")
     bronze.rebuild_bronze(spark, lake, LandedTables(spark, folder))
     return lake
+
+
+SKEW_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "16",
+}
+
+
+def test_hot_sensor_is_split_when_dimensions_are_not_broadcast(spark, tables_root):
+    drops = LandedTables(spark, os.path.join(tables_root, "sf0.01"))
+    lake = jobs.fresh_lake(spark, "plan_skew")
+    bronze.rebuild_bronze(spark, lake, drops)
+    with ExitStack() as stack:
+        for key, value in SKEW_SETTINGS.items():
+            stack.enter_context(session_setting(spark, key, value))
+        enriched, dims = silver.enriched_history(spark, lake, max_broadcast_rows=1)
+        rows = enriched.collect()
+        plan = _plan(enriched, "simple")
+        dims.release()
+    assert rows
+    assert "isFinalPlan=true" in plan
+    assert "SortMergeJoin(skew=true)" in plan
