@@ -137,46 +137,55 @@ def ingest_equipment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def total_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many failures happened: the number of serving rows."""
     configure(spark)
     return reports.total_failures(serving_contents(spark, tables_dir))
 
 
 def top_equipment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The equipment id with the most serving rows, with its count."""
     configure(spark)
     return reports.top_equipment(serving_contents(spark, tables_dir), k=1)
 
 
 def top_equipment_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten equipment ids with the most serving rows, with their counts."""
     configure(spark)
     return reports.top_equipment(serving_contents(spark, tables_dir), k=10)
 
 
 def group_failure_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per group: total failures and the average per failing asset, by total ascending."""
     configure(spark)
     return reports.group_failure_stats(serving_contents(spark, tables_dir))
 
 
 def group_failure_stats_integer_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As ``group_failure_stats`` with the average truncated to a whole number."""
     configure(spark)
     return reports.group_failure_stats(serving_contents(spark, tables_dir), integer_avg=True)
 
 
 def sensor_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensors ranked by failures within each asset name, with the group."""
     configure(spark)
     return reports.sensor_ranking(serving_contents(spark, tables_dir))
 
 
 def failure_counts_by_equipment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failure count of every equipment id as stored."""
     configure(spark)
     return reports.failure_counts(serving_contents(spark, tables_dir), ["equipment_id"])
 
 
 def failure_counts_by_group_equipment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failure count of every (group, equipment id) pair."""
     configure(spark)
     return reports.failure_counts(serving_contents(spark, tables_dir), ["group_name", "equipment_id"])
 
 
 def failure_counts_by_group_name_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failure count of every sensor within each named asset and group."""
     configure(spark)
     return reports.failure_counts(
         serving_contents(spark, tables_dir), ["group_name", "name", "sensor_id"]
@@ -196,11 +205,13 @@ def failure_trend_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def serving_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intended serving keys held by two or more rows."""
     configure(spark)
     return audits.serving_duplicate_keys(serving_contents(spark, tables_dir))
 
 
 def idle_equipment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered equipment with no failure rows, named as its latest drop gives it."""
     drops = _drops(spark, tables_dir)
     return audits.idle_equipment(drops.equipment_rows(), serving_contents(spark, tables_dir))
 
@@ -209,10 +220,12 @@ def idle_equipment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def equipment_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every register version of equipment whose entry changed between drops."""
     return audits.equipment_versions(_drops(spark, tables_dir).equipment_rows())
 
 
 def sensor_owner_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensors the sensor lists tie to more than one owner text."""
     return audits.sensor_owner_conflicts(_drops(spark, tables_dir).sensor_links())
 
 
@@ -226,11 +239,13 @@ def quarantine_sensor_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orphan_log_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensors of kept log lines that no sensor list carries."""
     drops = _drops(spark, tables_dir)
     return audits.orphan_log_sensors(_kept_events(drops), drops.sensor_links())
 
 
 def sensor_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensors whose events the enrichment multiplies, with the factor."""
     drops = _drops(spark, tables_dir)
     links = dedup_rows(bronze.bronze_sensor_rows(drops.sensor_links()))
     register = dedup_rows(bronze.bronze_equipment_rows(drops.equipment_rows()))
@@ -286,14 +301,17 @@ def refresh_silver_two_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def total_failures_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of rows a full build from the raw drops yields."""
     return reports.total_failures(_full_silver_rows(spark, tables_dir, "total_failures_from_raw"))
 
 
 def top_equipment_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The equipment with the most rows in a full build from the raw drops."""
     return reports.top_equipment(_full_silver_rows(spark, tables_dir, "top_equipment_from_raw"))
 
 
 def sensor_ranking_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sensor ranking over a full build from the raw drops."""
     return reports.sensor_ranking(_full_silver_rows(spark, tables_dir, "sensor_ranking_from_raw"))
 
 
@@ -360,10 +378,12 @@ def resume_interrupted_publish(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def group_failure_stats_after_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group statistics on serving just after the run date's merge."""
     return reports.group_failure_stats(publish_serving_upsert(spark, tables_dir))
 
 
 def sensor_ranking_after_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sensor ranking on serving just after the run date's merge."""
     return reports.sensor_ranking(publish_serving_upsert(spark, tables_dir))
 
 
