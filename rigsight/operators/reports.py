@@ -7,6 +7,8 @@
 - ``equipment_failure_intervals``: failures per equipment and the mean time
   between consecutive failures.
 - ``failure_trend_by_group``: failures per event day and group.
+- ``sensor_reading_extremes``: each sensor's highest readings and when they
+  first occurred.
 
 Grouping compares text exactly and treats NULL as one group, so ``" 12"`` and
 ``"12"`` are different equipment and the unmapped NULL equipment can win.
@@ -18,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rigsight.functions.parsing import event_date
@@ -155,3 +157,35 @@ def failure_trend_by_group(fact: DataFrame) -> DataFrame:
         F.sum("_rows").cast("bigint").alias("failures"),
         F.count("equipment_id").alias("equipment"),
     )
+
+
+def _peak(reading: str) -> Column:
+    """Largest ``reading`` paired with the earliest time it occurred (NULL readings lose)."""
+    return F.max(F.struct(F.col(reading), (-F.unix_micros("timestamp")).alias("_earliest")))
+
+
+def sensor_reading_extremes(fact: DataFrame) -> DataFrame:
+    """Per sensor: failures, the highest temperature and vibration, and when each first occurred.
+
+    One aggregation per sensor; ties on the highest value keep the earliest time.
+    A sensor with no readable temperature (or vibration) gets NULLs for it.
+    """
+    peaks = fact.groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("failures"),
+        _peak("temperature").alias("_t"),
+        _peak("vibration").alias("_v"),
+    )
+
+    def at(peak: str, reading: str) -> Column:
+        return F.when(
+            F.col(f"{peak}.{reading}").isNotNull(), F.timestamp_micros(-F.col(f"{peak}._earliest"))
+        )
+
+    return peaks.select(
+        "sensor_id",
+        "failures",
+        F.col("_t.temperature").alias("max_temperature"),
+        at("_t", "temperature").alias("max_temperature_at"),
+        F.col("_v.vibration").alias("max_vibration"),
+        at("_v", "vibration").alias("max_vibration_at"),
+    )

@@ -204,6 +204,12 @@ def failure_trend_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.failure_trend_by_group(serving_contents(spark, tables_dir))
 
 
+def sensor_reading_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sensor's highest temperature and vibration and when each first occurred."""
+    configure(spark)
+    return reports.sensor_reading_extremes(serving_contents(spark, tables_dir))
+
+
 def serving_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intended serving keys held by two or more rows."""
     configure(spark)

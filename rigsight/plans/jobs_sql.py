@@ -417,3 +417,16 @@ SERVING_DAILY_GROUP_TREND = """
 SELECT CAST(timezone('UTC', timestamp) AS DATE) AS event_date, group_name,
        count(*) AS failures, count(DISTINCT equipment_id) AS equipment
 FROM failure_events GROUP BY 1, 2"""
+
+SENSOR_READING_PEAKS = """
+WITH peaks AS (
+  SELECT sensor_id, count(*) AS failures, max(temperature) AS max_temperature,
+         max(vibration) AS max_vibration
+  FROM failure_events GROUP BY sensor_id)
+SELECT p.sensor_id, p.failures, p.max_temperature,
+       (SELECT min(f.timestamp) FROM failure_events AS f
+        WHERE f.sensor_id = p.sensor_id AND f.temperature = p.max_temperature) AS max_temperature_at,
+       p.max_vibration,
+       (SELECT min(f.timestamp) FROM failure_events AS f
+        WHERE f.sensor_id = p.sensor_id AND f.vibration = p.max_vibration) AS max_vibration_at
+FROM peaks AS p"""

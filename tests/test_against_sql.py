@@ -40,6 +40,7 @@ CHECKS = {
     "serving_duplicate_keys": jobs_sql.SERVING_REPEATED_KEYS,
     "equipment_failure_intervals": jobs_sql.SERVING_FAILURE_INTERVALS,
     "failure_trend_by_group": jobs_sql.SERVING_DAILY_GROUP_TREND,
+    "sensor_reading_extremes": jobs_sql.SENSOR_READING_PEAKS,
     "idle_equipment": jobs_sql.IDLE_REGISTERED_EQUIPMENT,
     "equipment_versions": jobs_sql.REGISTER_VERSIONS,
     "sensor_owner_conflicts": jobs_sql.SENSOR_OWNER_CONFLICTS,
@@ -86,6 +87,7 @@ ODD_CHECKS = [
     "serving_duplicate_keys",
     "equipment_failure_intervals",
     "failure_trend_by_group",
+    "sensor_reading_extremes",
     "idle_equipment",
     "equipment_versions",
     "sensor_owner_conflicts",
