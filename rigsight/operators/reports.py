@@ -9,6 +9,8 @@
 - ``failure_trend_by_group``: failures per event day and group.
 - ``sensor_reading_extremes``: each sensor's highest readings and when they
   first occurred.
+- ``equipment_failure_streaks``: each equipment's longest run of consecutive
+  days with failures.
 
 Grouping compares text exactly and treats NULL as one group, so ``" 12"`` and
 ``"12"`` are different equipment and the unmapped NULL equipment can win.
@@ -189,3 +191,39 @@ def sensor_reading_extremes(fact: DataFrame) -> DataFrame:
         F.col("_v.vibration").alias("max_vibration"),
         at("_v", "vibration").alias("max_vibration_at"),
     )
+
+
+def equipment_failure_streaks(fact: DataFrame) -> DataFrame:
+    """Per equipment id: days with failures and the longest run of consecutive such days.
+
+    Rows are first reduced to distinct (equipment, UTC day) pairs, so a window holds
+    at most one row per calendar day of an asset, however many failures it has. A
+    day minus its rank within the asset is constant along a run of consecutive days
+    and identifies the run. Among equally long runs the earliest is reported.
+    """
+    days = fact.select("equipment_id", event_date().alias("day")).distinct()
+    in_order = Window.partitionBy("equipment_id").orderBy("day")
+    runs = (
+        days.withColumn("_run", F.date_sub("day", F.row_number().over(in_order)))
+        .groupBy("equipment_id", "_run")
+        .agg(
+            F.count(F.lit(1)).alias("_length"),
+            F.min("day").alias("_start"),
+            F.max("day").alias("_end"),
+        )
+    )
+    best = runs.groupBy("equipment_id").agg(
+        F.sum("_length").cast("bigint").alias("failure_days"),
+        F.max(
+            F.struct(
+                F.col("_length"), (-F.unix_date("_start")).alias("_earliest"), "_start", "_end"
+            )
+        ).alias("_best"),
+    )
+    return best.select(
+        "equipment_id",
+        "failure_days",
+        F.col("_best._length").cast("int").alias("longest_streak"),
+        F.col("_best._start").alias("streak_start"),
+        F.col("_best._end").alias("streak_end"),
+    )

@@ -210,6 +210,12 @@ def sensor_reading_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.sensor_reading_extremes(serving_contents(spark, tables_dir))
 
 
+def equipment_failure_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each equipment's failure days and its longest run of consecutive failure days."""
+    configure(spark)
+    return reports.equipment_failure_streaks(serving_contents(spark, tables_dir))
+
+
 def serving_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intended serving keys held by two or more rows."""
     configure(spark)

@@ -430,3 +430,22 @@ SELECT p.sensor_id, p.failures, p.max_temperature,
        (SELECT min(f.timestamp) FROM failure_events AS f
         WHERE f.sensor_id = p.sensor_id AND f.vibration = p.max_vibration) AS max_vibration_at
 FROM peaks AS p"""
+
+EQUIPMENT_LONGEST_FAILURE_RUNS = """
+WITH days AS (
+  SELECT DISTINCT equipment_id, CAST(timezone('UTC', timestamp) AS DATE) AS day
+  FROM failure_events),
+islands AS (
+  SELECT equipment_id, day,
+         day - CAST(row_number() OVER (PARTITION BY equipment_id ORDER BY day) AS INTEGER) AS run
+  FROM days),
+runs AS (
+  SELECT equipment_id, run, count(*) AS length, min(day) AS run_start, max(day) AS run_end
+  FROM islands GROUP BY equipment_id, run),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY equipment_id ORDER BY length DESC, run_start) AS pick,
+         sum(length) OVER (PARTITION BY equipment_id) AS total
+  FROM runs)
+SELECT equipment_id, CAST(total AS BIGINT) AS failure_days, CAST(length AS INTEGER) AS longest_streak,
+       run_start AS streak_start, run_end AS streak_end
+FROM ranked WHERE pick = 1"""

@@ -41,6 +41,7 @@ CHECKS = {
     "equipment_failure_intervals": jobs_sql.SERVING_FAILURE_INTERVALS,
     "failure_trend_by_group": jobs_sql.SERVING_DAILY_GROUP_TREND,
     "sensor_reading_extremes": jobs_sql.SENSOR_READING_PEAKS,
+    "equipment_failure_streaks": jobs_sql.EQUIPMENT_LONGEST_FAILURE_RUNS,
     "idle_equipment": jobs_sql.IDLE_REGISTERED_EQUIPMENT,
     "equipment_versions": jobs_sql.REGISTER_VERSIONS,
     "sensor_owner_conflicts": jobs_sql.SENSOR_OWNER_CONFLICTS,
@@ -88,6 +89,7 @@ ODD_CHECKS = [
     "equipment_failure_intervals",
     "failure_trend_by_group",
     "sensor_reading_extremes",
+    "equipment_failure_streaks",
     "idle_equipment",
     "equipment_versions",
     "sensor_owner_conflicts",
