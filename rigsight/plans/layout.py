@@ -63,6 +63,10 @@ class Lake:
     def journal(self) -> str:
         return self._path("_journal", "log")
 
+    def namespace_location(self, db: str) -> str:
+        """Folder of a catalog namespace this lake creates."""
+        return self._path("warehouse", f"{db}.db")
+
     def pending(self, publish_id: str) -> str:
         """Folder holding the prepared days of one serving publish."""
         return self._path("_journal", "pending", re.sub(r"[^A-Za-z0-9_.-]", "_", publish_id))

@@ -90,8 +90,8 @@ def with_days(df: DataFrame) -> DataFrame:
 
 def ensure_tables(spark: SparkSession, lake: Lake) -> None:
     """Create the namespaces, the typed serving and staging tables and the view if absent."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {lake.serving_db}")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {lake.staging_db}")
+    for db in (lake.serving_db, lake.staging_db):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{lake.namespace_location(db)}'")
     if not spark.catalog.tableExists(lake.serving_table):
         spark.sql(
             f"CREATE TABLE {lake.serving_table} ({SERVING_BY_DAY_DDL}) USING parquet "
