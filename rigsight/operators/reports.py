@@ -11,6 +11,7 @@
   first occurred.
 - ``equipment_failure_streaks``: each equipment's longest run of consecutive
   days with failures.
+- ``group_failure_share``: each group's share of all failures per week.
 
 Grouping compares text exactly and treats NULL as one group, so ``" 12"`` and
 ``"12"`` are different equipment and the unmapped NULL equipment can win.
@@ -227,3 +228,21 @@ def equipment_failure_streaks(fact: DataFrame) -> DataFrame:
         F.col("_best._start").alias("streak_start"),
         F.col("_best._end").alias("streak_end"),
     )
+
+
+def group_failure_share(fact: DataFrame) -> DataFrame:
+    """Per ISO week (starting Monday, UTC) and group: failures and their share of the week.
+
+    Rows are counted per (week, group) first; the week total is then a window over
+    those counts, whose partitions hold one row per group.
+    """
+    per_group = fact.groupBy(
+        F.to_date(F.date_trunc("week", "timestamp")).alias("week_start"), "group_name"
+    ).agg(F.count(F.lit(1)).alias("failures"))
+    week = Window.partitionBy("week_start")
+    return per_group.select(
+        "week_start",
+        "group_name",
+        "failures",
+        (F.col("failures") / F.sum("failures").over(week)).cast("double").alias("share"),
+    )

@@ -216,6 +216,12 @@ def equipment_failure_streaks(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.equipment_failure_streaks(serving_contents(spark, tables_dir))
 
 
+def group_failure_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each group's failures and share of all failures per ISO week."""
+    configure(spark)
+    return reports.group_failure_share(serving_contents(spark, tables_dir))
+
+
 def serving_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intended serving keys held by two or more rows."""
     configure(spark)

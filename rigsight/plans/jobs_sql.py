@@ -449,3 +449,12 @@ ranked AS (
 SELECT equipment_id, CAST(total AS BIGINT) AS failure_days, CAST(length AS INTEGER) AS longest_streak,
        run_start AS streak_start, run_end AS streak_end
 FROM ranked WHERE pick = 1"""
+
+WEEKLY_GROUP_SHARE = """
+WITH per_group AS (
+  SELECT CAST(date_trunc('week', timezone('UTC', timestamp)) AS DATE) AS week_start, group_name,
+         count(*) AS failures
+  FROM failure_events GROUP BY 1, 2)
+SELECT week_start, group_name, failures,
+       CAST(failures / sum(failures) OVER (PARTITION BY week_start) AS DOUBLE) AS share
+FROM per_group"""

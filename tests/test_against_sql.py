@@ -42,6 +42,7 @@ CHECKS = {
     "failure_trend_by_group": jobs_sql.SERVING_DAILY_GROUP_TREND,
     "sensor_reading_extremes": jobs_sql.SENSOR_READING_PEAKS,
     "equipment_failure_streaks": jobs_sql.EQUIPMENT_LONGEST_FAILURE_RUNS,
+    "group_failure_share": jobs_sql.WEEKLY_GROUP_SHARE,
     "idle_equipment": jobs_sql.IDLE_REGISTERED_EQUIPMENT,
     "equipment_versions": jobs_sql.REGISTER_VERSIONS,
     "sensor_owner_conflicts": jobs_sql.SENSOR_OWNER_CONFLICTS,
@@ -90,6 +91,7 @@ ODD_CHECKS = [
     "failure_trend_by_group",
     "sensor_reading_extremes",
     "equipment_failure_streaks",
+    "group_failure_share",
     "idle_equipment",
     "equipment_versions",
     "sensor_owner_conflicts",
