@@ -191,6 +191,7 @@ def publish_upsert(
     publish_id: str,
     null_safe: bool = True,
     stop_at: str | None = None,
+    steps: set[str] | None = None,
 ) -> DataFrame:
     """Merge the change set into serving by key, resumable under ``publish_id``.
 
@@ -201,10 +202,13 @@ def publish_upsert(
 
     ``stop_at`` (one of ``STOP_POINTS``) raises ``PublishInterrupted`` at that point,
     to drill recovery; calling again with the same ``publish_id`` finishes the merge.
+    ``steps`` are the journaled steps of ``publish_id`` when the caller has read them.
     """
     if stop_at is not None and stop_at not in STOP_POINTS:
         raise ValueError(f"unknown stop point {stop_at!r}")
-    done = {step for _, step in journal.steps_done(spark, lake.journal, UPSERT_JOB, publish_id)}
+    if steps is None:
+        steps = {s for _, s in journal.steps_done(spark, lake.journal, UPSERT_JOB, publish_id)}
+    done = steps
     if "committed" in done:
         return read_serving(spark, lake)
     ensure_tables(spark, lake)
@@ -251,7 +255,11 @@ def publish_serving(
         return publish_first(spark, lake)
     if full_build:
         return publish_full_rebuild(spark, lake)
-    return publish_upsert(spark, lake, next_publish_id(spark, lake, run_date), null_safe)
+    publishes = committed_publishes(spark, lake)
+    publish_id = next_publish_id(spark, lake, run_date, publishes)
+    return publish_upsert(
+        spark, lake, publish_id, null_safe, steps=publishes.get(publish_id, set())
+    )
 
 
 def committed_publishes(spark: SparkSession, lake: Lake) -> dict[str, set[str]]:
@@ -262,10 +270,20 @@ def committed_publishes(spark: SparkSession, lake: Lake) -> dict[str, set[str]]:
     return steps
 
 
-def next_publish_id(spark: SparkSession, lake: Lake, run_date: dt.date) -> str:
-    """The publish id for a run date: an unfinished attempt to resume, else a new one."""
+def next_publish_id(
+    spark: SparkSession,
+    lake: Lake,
+    run_date: dt.date,
+    publishes: dict[str, set[str]] | None = None,
+) -> str:
+    """The publish id for a run date: an unfinished attempt to resume, else a new one.
+
+    ``publishes`` is ``committed_publishes`` when the caller has read it.
+    """
     prefix = f"{run_date.isoformat()}#"
-    attempts = {k: v for k, v in committed_publishes(spark, lake).items() if k.startswith(prefix)}
+    if publishes is None:
+        publishes = committed_publishes(spark, lake)
+    attempts = {k: v for k, v in publishes.items() if k.startswith(prefix)}
     unfinished = sorted(
         (int(k[len(prefix):]), k) for k, v in attempts.items() if "committed" not in v
     )
