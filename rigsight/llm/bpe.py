@@ -2,7 +2,7 @@
 
 A text is split into pieces by the vocabulary's split pattern, and each piece is merged
 by a priority queue of merge ranks over a doubly linked list of symbols. Pieces repeat
-a lot, so each worker keeps the ids of short pieces it has seen.
+a lot, so each worker keeps the ids of words and pieces it has seen.
 
 Ids travel as binary: little-endian unsigned 32-bit integers, the packed form that
 training loaders map into memory.
@@ -14,6 +14,7 @@ import heapq
 import json
 import re
 import struct
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -24,10 +25,12 @@ from pyspark.sql import functions as F
 
 #: How byte-level vocabularies split a text into pieces before merging.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Words with the blank before them, and the white space between: no piece crosses their ends.
+WORDS = re.compile(r" ?[^{0}]+|[{0}]+(?![^{0}])|[{0}]+".format(r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"))
 
-#: A worker keeps the ids of pieces up to this length, and of so many pieces at most.
-KEPT_PIECE_CHARS = 64
-KEPT_PIECES = 400_000
+#: A worker keeps the ids of words and pieces up to this length, and of so many of each at most.
+KEPT_CHARS = 64
+KEPT = 600_000
 
 
 def byte_alphabet() -> list[str]:
@@ -41,20 +44,19 @@ def byte_alphabet() -> list[str]:
     return [chr(b if b in visible else next(spare)) for b in range(256)]
 
 
-class PieceIds(dict):
-    """Packed ids by piece, filled on demand."""
+class KeptIds(dict):
+    """Packed ids by text, filled on demand."""
 
-    def __init__(self, merge):
+    def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
-        self._merge = merge
+        self._encode = encode
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = self._merge(piece.encode())
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(piece) <= KEPT_PIECE_CHARS:
-            if len(self) >= KEPT_PIECES:
+    def __missing__(self, text: str) -> bytes:
+        packed = self._encode(text)
+        if len(text) <= KEPT_CHARS:
+            if len(self) >= KEPT:
                 self.clear()
-            self[piece] = packed
+            self[text] = packed
         return packed
 
 
@@ -78,31 +80,34 @@ class BytePairCoder:
         self._added = {token: struct.pack("<I", i) for token, i in added.items()}
         longest_first = sorted(added, key=len, reverse=True)
         self._split_added = re.compile(f"({'|'.join(map(re.escape, longest_first))})").split if added else lambda text: [text]
-        self._pieces = regex.compile(SPLIT_PATTERN).findall
-        self._ids = PieceIds(self.merge)
+        pieces = regex.compile(SPLIT_PATTERN).findall
+        self._of_piece = KeptIds(lambda piece: np.array(self.merge(piece.encode()), "<u4").tobytes())
+        self._of_word = KeptIds(lambda word: b"".join(map(self._of_piece.__getitem__, pieces(word))))
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of one piece: apply the merge of lowest rank, leftmost first, until none is left."""
+        gone, end = -1, len(piece)
         ids = [self._byte_ids[b] for b in piece]
-        end = len(ids)
-        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        merges, gone = self._merges, -1
-        queue = [(found[0], at) for at in range(end - 1) if (found := merges.get((ids[at], ids[at + 1])))]
+        ids.append(gone)  # stands before the first and after the last symbol
+        after, before = list(range(1, end + 2)), list(range(-1, end))
+        merges = self._merges.get
+        # an entry is rank * end + place: entries of equal rank come out from left to right
+        queue = [found[0] * end + at for at, pair in enumerate(zip(ids, ids[1:])) if (found := merges(pair))]
         heapq.heapify(queue)
         while queue:
-            rank, at = heapq.heappop(queue)
+            rank, at = divmod(heapq.heappop(queue), end)
             right = after[at]
-            found = merges.get((ids[at], ids[right])) if right < end else None
+            found = merges((ids[at], ids[right]))
             if found is None or found[0] != rank:
                 continue  # one of the two symbols has been merged since
-            ids[at], ids[right] = found[1], gone
-            after[at] = following = after[right]
-            if following < end:
-                before[following] = at
-                if pair := merges.get((ids[at], ids[following])):
-                    heapq.heappush(queue, (pair[0], at))
-            if (previous := before[at]) >= 0 and (pair := merges.get((ids[previous], ids[at]))):
-                heapq.heappush(queue, (pair[0], previous))
+            merged = ids[at] = found[1]
+            ids[right] = gone
+            following, previous = after[right], before[at]
+            after[at], before[following] = following, at
+            if found := merges((merged, ids[following])):
+                heapq.heappush(queue, found[0] * end + at)
+            if found := merges((ids[previous], merged)):
+                heapq.heappush(queue, found[0] * end + previous)
         return [i for i in ids if i != gone]
 
     def encode(self, text: str) -> bytes:
@@ -112,7 +117,7 @@ class BytePairCoder:
             if part in self._added:
                 parts.append(self._added[part])
             else:
-                parts.extend(map(self._ids.__getitem__, self._pieces(part)))
+                parts.extend(map(self._of_word.__getitem__, WORDS.findall(part)))
         return b"".join(parts)
 
     def decode(self, packed: bytes) -> str:
