@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigsight.llm import bpe, credentials, language, url_filter
+from rigsight.llm import bpe, credentials, exact_dedup, fingerprints, language, mixing, url_filter
 from rigsight.llm.url_filter import Rule
 
 #: The hosts and paths that the URL report is decided by before the classifier.
@@ -64,3 +64,26 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     predicted = language.identify(docs, language.learn(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the equal one that stays."""
+    return exact_dedup.find_duplicates(_documents(spark, tables_dir)).withColumnRenamed("content_sha256", "text_sha256")
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes."""
+    mixed = mixing.mix_sources(_documents(spark, tables_dir))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document, and how near it is to an edited version and to the next document."""
+    docs = fingerprints.with_next_text(_documents(spark, tables_dir))
+    docs = docs.withColumn("edited", fingerprints.edited(F.col("text"), F.col("next_text")))
+    return docs.withColumn("found", fingerprints.compared("text", "edited", "next_text")).select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        "found.*",
+    )
