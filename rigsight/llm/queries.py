@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigsight.llm import bpe, credentials, exact_dedup, fingerprints, language, mixing, url_filter
+from rigsight.llm import bpe, credentials, exact_dedup, fingerprints, language, mixing, repeated_passages, url_filter
 from rigsight.llm.url_filter import Rule
 
 #: The hosts and paths that the URL report is decided by before the classifier.
@@ -87,3 +87,10 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         "found.*",
     )
+
+
+def unrepeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages that repeat anywhere."""
+    return repeated_passages.remove_repeated(_documents(spark, tables_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256")
+    )
