@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigsight.llm import bpe, credentials, exact_dedup, fingerprints, language, mixing, pseudo_likelihood, repeated_passages, url_filter
+from rigsight.llm import bpe, credentials, exact_dedup, fingerprints, language, mixing, near_duplicates, pseudo_likelihood, repeated_passages, url_filter
 from rigsight.llm.url_filter import Rule
 
 #: The hosts and paths that the URL report is decided by before the classifier.
@@ -100,3 +100,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pseudo-likelihood of every document under a network trained on all of them."""
     docs = _documents(spark, tables_dir)
     return pseudo_likelihood.score(docs, pseudo_likelihood.train(docs))
+
+
+def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return near_duplicates.link_documents(_documents(spark, tables_dir))
