@@ -1 +1,78 @@
-"""From raw documents to packed tokens: the stages of corpus preparation, in order."""
+"""From raw documents to packed tokens: the stages of corpus preparation, in order.
+
+Each stage takes ``(spark, docs, tables_dir)``, works on all that the one before it kept,
+and returns the columns of ``docs``; the last returns tokens. Stages find their documents
+by ``doc_id``: rows without one stand or fall together, and rows that repeat both id and
+text count once after the first deduplication. Null texts have no language and go first.
+Every stage turns an empty table into an empty one.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rigsight.llm import bpe, exact_dedup, language, mixing, near_duplicates
+from rigsight.llm.storage import written
+
+#: Texts whose score is below this resemble no language that was learned.
+LEAST_LANGUAGE_SCORE = 0.05
+
+
+def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is in a table of ids."""
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi")
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Leave out texts without letters and those that resemble no language of the corpus."""
+    found = language.prediction(F.col("text"), language.learn(docs))
+    return docs.where((found.lang != language.UNDETERMINED) & (found.score >= LEAST_LANGUAGE_SCORE))
+
+
+def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one document of each text."""
+    kept = exact_dedup.find_duplicates(docs).where("kept").select("doc_id")
+    return _with_ids(docs, kept).dropDuplicates(["doc_id", "text"])
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each group of near duplicates."""
+    linked = near_duplicates.link_documents(docs)
+    return _with_ids(docs, linked.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id"))
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Take each document as often as the mix of sources says: not at all, once, or several times."""
+    copies = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("of")).agg(F.max("copies").alias("copies")).where("copies > 0")
+    taken = docs.select(F.struct("*").alias("doc")).join(copies, F.col("doc.doc_id").eqNullSafe(F.col("of")))
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
+
+
+def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Packed token ids of each document, and whether they decode to its text."""
+    tokenizer = bpe.Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return bpe.encode_documents(docs, tokenizer, with_text=True).select(
+        "doc_id", "n_tokens", "token_ids", (F.col("decoded_text") == F.coalesce("text", F.lit(""))).alias("decodes_exactly")
+    )
+
+
+STAGES = [
+    ("language", keep_known_languages),
+    ("exact copies", drop_exact_copies),
+    ("near duplicates", drop_near_duplicates),
+    ("mix", mix_sources),
+    ("tokens", tokenize),
+]
+
+
+def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All stages over the documents of a folder, each written before the next reads it."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    for number, (_, stage) in enumerate(STAGES, 1):
+        docs = stage(spark, docs, tables_dir)
+        if number < len(STAGES):
+            docs = written(docs, f"stage-{number}")
+    return docs

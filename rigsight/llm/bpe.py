@@ -159,15 +159,17 @@ class Tokenizer:
         return self._decode(token_ids)
 
 
-def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``token_ids`` and the ``decoded_text`` of every document.
+def encode_documents(docs: DataFrame, tokenizer: Tokenizer, with_text: bool = False) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``token_ids`` and the ``decoded_text`` of every document, and its ``text`` if asked.
 
     Each row stands alone: null and empty texts have no tokens, repeated rows repeat in
     the result, an empty table gives an empty result.
     """
-    encoded = docs.select("doc_id", tokenizer.encode(F.col("text")).alias("token_ids"))
+    texts = ["text"] if with_text else []
+    encoded = docs.select("doc_id", *texts, tokenizer.encode(F.col("text")).alias("token_ids"))
     return encoded.select(
         "doc_id",
+        *texts,
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         "token_ids",
         tokenizer.decode(F.col("token_ids")).alias("decoded_text"),

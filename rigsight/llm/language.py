@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DIMENSIONS = 512
@@ -134,11 +134,10 @@ def learn(labelled: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> La
     return LanguageProfiles(list(totals), prototypes.astype(np.float32))
 
 
-def identify(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` (0 to 1) of every document.
+def prediction(text: Column, profiles: LanguageProfiles) -> Column:
+    """Language and score (0 to 1) of a text column, as a struct of ``lang`` and ``score``.
 
-    A null text, or one without a letter, is ``und`` with score 0. Each row stands alone:
-    repeated rows repeat, an empty table gives an empty result.
+    A null text, or one without a letter, is ``und`` with score 0.
     """
 
     @F.arrow_udf("struct<lang: string, score: double>")
@@ -146,4 +145,13 @@ def identify(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
         found = profiles.predict([text or "" for text in texts.to_pylist()])
         return pa.array([{"lang": lang, "score": score} for lang, score in found], pa.struct([("lang", pa.string()), ("score", pa.float64())]))
 
-    return docs.select("doc_id", predicted("text").alias("p")).select("doc_id", F.col("p.lang").alias("lang_pred"), F.col("p.score").alias("score"))
+    return predicted(text)
+
+
+def identify(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
+    """``doc_id``, ``lang_pred`` and ``score`` of every document.
+
+    Each row stands alone: repeated rows repeat, an empty table gives an empty result.
+    """
+    predicted = docs.select("doc_id", prediction(F.col("text"), profiles).alias("p"))
+    return predicted.select("doc_id", F.col("p.lang").alias("lang_pred"), F.col("p.score").alias("score"))
