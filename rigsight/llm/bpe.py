@@ -30,7 +30,7 @@ WORDS = re.compile(r" ?[^{0}]+|[{0}]+(?![^{0}])|[{0}]+".format(r"\t-\r \x85\xa0\
 
 #: A worker keeps the ids of words and pieces up to this length, and of so many of each at most.
 KEPT_CHARS = 64
-KEPT = 600_000
+KEPT = 300_000
 
 
 def byte_alphabet() -> list[str]:

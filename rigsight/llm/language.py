@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 DIMENSIONS = 512
 #: Letters whose code points differ by a multiple of this number share a vector; 0 stands for all else.
-LETTERS = 251
+LETTERS = 163
 #: Texts are turned into vectors together, up to about so many characters.
 BLOCK_CHARS = 1_000_000
 #: About so many documents of each language are learned from.
@@ -60,15 +60,17 @@ def text_vectors(texts: list[str]) -> np.ndarray:
     place[distinct] = np.arange(len(distinct))
     counts = np.bincount(row * len(distinct) + place[gram], minlength=len(texts) * len(distinct))
     first, second, third = _letter_vectors()
-    bound = first[distinct // base**2] * second[distinct // base % base] * third[distinct % base]
+    bound = first[distinct // base**2]
+    bound *= second[distinct // base % base]
+    bound *= third[distinct % base]
     return counts.reshape(len(texts), -1).astype(np.float32) @ bound
 
 
 def _blocks(texts: list[str]) -> Iterator[list[str]]:
-    """The texts in order, in lists of about BLOCK_CHARS characters and at most 200 texts."""
+    """The texts in order, in lists of about BLOCK_CHARS characters and at most 100 texts."""
     block, chars = [], 0
     for text in texts:
-        if block and (chars + len(text) > BLOCK_CHARS or len(block) == 200):
+        if block and (chars + len(text) > BLOCK_CHARS or len(block) == 100):
             yield block
             block, chars = [], 0
         block.append(text)

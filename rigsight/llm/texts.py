@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 #: A worker keeps the hashes of so many words at most.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 200_000
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
