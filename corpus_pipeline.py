@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, tables_dir)``, works on all that the one before it kept,
 and returns the columns of ``docs``; the last returns tokens. Stages find their documents
-by ``doc_id``: rows without one stand or fall together, and rows that repeat both id and
-text count once after the first deduplication. Null texts have no language and go first.
+by ``doc_id``: deduplication keeps rows without one, and rows that repeat both id and
+text count once. Null texts have no language and go first.
 Every stage turns an empty table into an empty one.
 """
 
@@ -22,8 +22,10 @@ LEAST_LANGUAGE_SCORE = 0.05
 
 
 def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in a table of ids."""
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi")
+    """The documents whose ``doc_id`` is in a table of ids, and all that have none."""
+    # the join has dealt the rows out by id, so dropping repeated ones moves no data
+    named = docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return named.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -35,7 +37,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each text."""
     kept = exact_dedup.find_duplicates(docs).where("kept").select("doc_id")
-    return _with_ids(docs, kept).dropDuplicates(["doc_id", "text"])
+    return _with_ids(docs, kept)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
