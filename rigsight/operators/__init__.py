@@ -3,7 +3,7 @@
 from rigsight.operators.enrich import (
     attach_equipment,
     attach_sensor_owner,
-    broadcast_if_small,
+    measured,
     dedup_by_key,
     dedup_rows,
     enrich_events,
@@ -21,7 +21,7 @@ from rigsight.operators.reports import (
 __all__ = [
     "attach_equipment",
     "attach_sensor_owner",
-    "broadcast_if_small",
+    "measured",
     "dedup_by_key",
     "dedup_rows",
     "enrich_events",

@@ -14,16 +14,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rigsight.functions.ids import read_bigint_id
 from rigsight.schemas import EVENT_COLUMNS, KEY_COLUMNS, SERVING_COLUMNS, SURVIVOR_ORDER
 
-# Upper bound on rows of a dimension that may be broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
 def dedup_rows(df: DataFrame) -> DataFrame:
     """Whole-row distinct: absorbs repeated ingests of the same drop."""
     return df.distinct()
@@ -46,15 +43,14 @@ def dedup_events(events: DataFrame) -> DataFrame:
     )
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+def measured(df: DataFrame) -> DataFrame:
+    """``df`` persisted and filled, so that Spark plans its joins by its true size in bytes.
 
-    The size is checked with one bounded count, so the broadcast never grows with
-    the data. Beyond the bound the join stays a shuffle join, where adaptive
-    execution splits skewed keys. Persist ``df`` first if it is expensive to build.
+    Small enough, it is broadcast; otherwise the join shuffles, and adaptive execution
+    splits skewed keys. Unpersist it after use.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
     return df
 
 

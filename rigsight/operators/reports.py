@@ -27,7 +27,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rigsight.functions.parsing import event_date
-from rigsight.operators.enrich import broadcast_if_small
 
 
 def total_failures(fact: DataFrame) -> DataFrame:
@@ -87,7 +86,6 @@ def rank_by_count_within(
     within: str,
     count_col: str,
     rank_col: str,
-    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Add ``rank_col``: 1 plus the rows with the same ``within`` value and a larger count.
 
@@ -105,8 +103,6 @@ def rank_by_count_within(
         F.col(count_col).alias("_count"),
         (F.coalesce(F.sum("_rows").over(above), F.lit(0)) + 1).cast("int").alias(rank_col),
     )
-    if max_broadcast_rows is not None:
-        ranks = broadcast_if_small(ranks, max_broadcast_rows)
     cond = F.col(within).eqNullSafe(F.col("_within")) & (F.col(count_col) == F.col("_count"))
     return counts.join(ranks, cond, "inner").drop("_within", "_count")
 
@@ -246,3 +242,27 @@ def group_failure_share(fact: DataFrame) -> DataFrame:
         "failures",
         (F.col("failures") / F.sum("failures").over(week)).cast("double").alias("share"),
     )
+
+
+def sensor_failure_recurrence(fact: DataFrame, hours: int = 24) -> DataFrame:
+    """Per sensor: its failures, and how many follow another of its failures within ``hours``.
+
+    Rows of one sensor and time are one failure, however often they were delivered or
+    multiplied. Failures are compared within and across days, so a sensor that reports
+    all the time is spread over one task per day: each day needs only the last failure
+    of the days before it.
+    """
+    span = hours * 3600
+    failures = fact.select("sensor_id", "timestamp", F.to_date("timestamp").alias("_day")).distinct()
+    days = failures.groupBy("sensor_id", "_day").agg(F.max("timestamp").alias("_last"))
+    by_day = Window.partitionBy("sensor_id").orderBy("_day")
+    days = days.select("sensor_id", "_day", F.lag("_last").over(by_day).alias("_before"))
+    within_day = Window.partitionBy("sensor_id", "_day").orderBy("timestamp")
+    previous = F.coalesce(F.lag("timestamp").over(within_day), F.col("_before"))
+    gap = F.unix_micros("timestamp") - F.unix_micros(previous)
+    return (
+        failures.join(days, ["sensor_id", "_day"])
+        .withColumn("_again", F.coalesce(gap <= span * 1_000_000, F.lit(False)))
+        .groupBy("sensor_id")
+        .agg(F.count("*").alias("failures"), F.count_if("_again").alias("recurrences"))
+    )

@@ -20,14 +20,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigsight.functions.parsing import EXTRA_TIME_FORMATS, parse_sensor_log
+from rigsight.functions.parsing import EXTRA_TIME_FORMATS, day_of, parse_sensor_log
 from rigsight.operators import audits, reports
-from rigsight.operators.enrich import dedup_rows, project_serving_columns
+from rigsight.operators.enrich import dedup_by_key, dedup_events, dedup_rows, enrich_events
 from rigsight.plans import bronze, daily, serving, silver
 from rigsight.plans.layout import Lake
-from rigsight.schemas import SERVING_SCHEMA
+from rigsight.schemas import EVENT_COLUMNS, SERVING_SCHEMA
 from rigsight.session import configure, scratch_dir
 from rigsight.sources.drops import LandedTables
+from rigsight.sources.lake import window_bounds
 
 BACKFILL_WINDOW_DAYS = 10
 
@@ -228,6 +229,12 @@ def serving_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.serving_duplicate_keys(serving_contents(spark, tables_dir))
 
 
+def sensor_failure_recurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor, failures that follow another of its failures within 24 hours."""
+    configure(spark)
+    return reports.sensor_failure_recurrence(serving_contents(spark, tables_dir))
+
+
 def idle_equipment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registered equipment with no failure rows, named as its latest drop gives it."""
     drops = _drops(spark, tables_dir)
@@ -280,9 +287,16 @@ def _bronze_lake(spark: SparkSession, tables_dir: str, name: str, through: dt.da
     return drops, lake
 
 
-def _full_silver_rows(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    _, lake = _bronze_lake(spark, tables_dir, name)
-    return project_serving_columns(silver.build_silver_full(spark, lake))
+def _enriched(drops: LandedTables, events: DataFrame) -> DataFrame:
+    links = dedup_rows(bronze.bronze_sensor_rows(drops.sensor_links()))
+    register = dedup_rows(bronze.bronze_equipment_rows(drops.equipment_rows()))
+    return enrich_events(events.select(*EVENT_COLUMNS), links, register)
+
+
+def _full_silver_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a full build would hold, in one plan that writes nothing."""
+    drops = _drops(spark, tables_dir)
+    return _enriched(drops, dedup_events(_kept_events(drops)))
 
 
 def build_silver_full(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -320,29 +334,30 @@ def refresh_silver_two_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def total_failures_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number of rows a full build from the raw drops yields."""
-    return reports.total_failures(_full_silver_rows(spark, tables_dir, "total_failures_from_raw"))
+    return reports.total_failures(_full_silver_rows(spark, tables_dir))
 
 
 def top_equipment_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The equipment with the most rows in a full build from the raw drops."""
-    return reports.top_equipment(_full_silver_rows(spark, tables_dir, "top_equipment_from_raw"))
+    return reports.top_equipment(_full_silver_rows(spark, tables_dir))
 
 
 def sensor_ranking_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sensor ranking over a full build from the raw drops."""
-    return reports.sensor_ranking(_full_silver_rows(spark, tables_dir, "sensor_ranking_from_raw"))
+    return reports.sensor_ranking(_full_silver_rows(spark, tables_dir))
 
 
 def reconcile_serving_with_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event day, rows missing from serving and rows only serving holds."""
-    full = _full_silver_rows(spark, tables_dir, "reconcile_serving_with_silver")
+    full = _full_silver_rows(spark, tables_dir)
     return audits.reconcile(serving_contents(spark, tables_dir), full)
 
 
 def upsert_key_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each key of the run date's change set: new, or how many rows it replaces."""
-    drops, lake = _bronze_lake(spark, tables_dir, "upsert_key_changes")
-    changes = silver.build_silver_incremental(spark, lake, latest_drop(drops))
+    drops = _drops(spark, tables_dir)
+    first, last = window_bounds(latest_drop(drops), silver.DEFAULT_WINDOW_DAYS)
+    changes = dedup_by_key(_enriched(drops, _kept_events(drops).where(day_of().between(first, last))))
     return audits.upsert_key_changes(serving_contents(spark, tables_dir), changes)
 
 

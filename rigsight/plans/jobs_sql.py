@@ -458,3 +458,14 @@ WITH per_group AS (
 SELECT week_start, group_name, failures,
        CAST(failures / sum(failures) OVER (PARTITION BY week_start) AS DOUBLE) AS share
 FROM per_group"""
+
+SENSOR_REPEAT_ALARMS = """
+SELECT sensor_id, count(*) AS failures,
+       count(*) FILTER (WHERE failed_at - before <= INTERVAL 24 HOUR) AS recurrences
+FROM (
+    SELECT sensor_id, "timestamp" AS failed_at,
+           lag("timestamp") OVER (PARTITION BY sensor_id ORDER BY "timestamp") AS before
+    FROM (SELECT DISTINCT sensor_id, "timestamp" FROM failure_events)
+)
+GROUP BY sensor_id
+"""

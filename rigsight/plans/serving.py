@@ -97,7 +97,7 @@ def ensure_tables(spark: SparkSession, lake: Lake) -> None:
             f"CREATE TABLE {lake.serving_table} ({SERVING_BY_DAY_DDL}) USING parquet "
             f"PARTITIONED BY (year, month, day) LOCATION '{lake.serving_location}'"
         )
-        if has_data_files(spark, lake.serving_location, SILVER_SCHEMA):
+        if has_data_files(spark, lake.serving_location):
             # Day folders left by an earlier session become visible partitions.
             spark.catalog.recoverPartitions(lake.serving_table)
     if not spark.catalog.tableExists(lake.serving_view):

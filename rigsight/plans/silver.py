@@ -21,17 +21,15 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from rigsight.functions.parsing import add_date_parts
 from rigsight.operators.enrich import (
-    DEFAULT_BROADCAST_ROWS,
-    broadcast_if_small,
     dedup_by_key,
     dedup_events,
     dedup_rows,
     enrich_events,
+    measured,
 )
 from rigsight.plans.bronze import read_bronze_equipment, read_bronze_failures, read_bronze_sensors
 from rigsight.plans.layout import Lake
@@ -50,18 +48,14 @@ DEFAULT_WINDOW_DAYS = 3
 
 
 class _Dimensions:
-    """Distinct links and register, persisted for the size check and the joins."""
+    """Distinct links and register, persisted for the joins."""
 
-    def __init__(self, spark: SparkSession, lake: Lake, max_broadcast_rows: int):
-        self.links = dedup_rows(read_bronze_sensors(spark, lake)).persist(StorageLevel.MEMORY_AND_DISK)
-        self.register = dedup_rows(read_bronze_equipment(spark, lake)).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-        self.links_join = broadcast_if_small(self.links, max_broadcast_rows)
-        self.register_join = broadcast_if_small(self.register, max_broadcast_rows)
+    def __init__(self, spark: SparkSession, lake: Lake):
+        self.links = measured(dedup_rows(read_bronze_sensors(spark, lake)))
+        self.register = measured(dedup_rows(read_bronze_equipment(spark, lake)))
 
     def enrich(self, events: DataFrame) -> DataFrame:
-        return enrich_events(events, self.links_join, self.register_join)
+        return enrich_events(events, self.links, self.register)
 
     def release(self) -> None:
         self.links.unpersist()
@@ -77,23 +71,19 @@ def read_change_set(spark: SparkSession, lake: Lake) -> DataFrame:
     return scan_parquet(spark, lake.change_set, SERVING_SCHEMA)
 
 
-def enriched_history(
-    spark: SparkSession, lake: Lake, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> tuple[DataFrame, _Dimensions]:
+def enriched_history(spark: SparkSession, lake: Lake) -> tuple[DataFrame, _Dimensions]:
     """Distinct bronze events of all days, enriched, with day columns.
 
     The caller releases the returned dimensions after its action.
     """
     events = dedup_events(read_bronze_failures(spark, lake).select(*EVENT_COLUMNS))
-    dims = _Dimensions(spark, lake, max_broadcast_rows)
+    dims = _Dimensions(spark, lake)
     return add_date_parts(dims.enrich(events)), dims
 
 
-def build_silver_full(
-    spark: SparkSession, lake: Lake, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def build_silver_full(spark: SparkSession, lake: Lake) -> DataFrame:
     """Replace silver with all bronze history, enriched; write no change set."""
-    enriched, dims = enriched_history(spark, lake, max_broadcast_rows)
+    enriched, dims = enriched_history(spark, lake)
     try:
         overwrite_all_days(enriched, lake.silver)
     finally:
@@ -106,14 +96,13 @@ def window_changes(
     lake: Lake,
     run_date: dt.date,
     days: int = DEFAULT_WINDOW_DAYS,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> tuple[DataFrame, _Dimensions]:
     """One enriched row per key over the lookback window, without writing anything.
 
     Window events keep their repeats; the key dedup absorbs them.
     """
     events = scan_recent_days(spark, lake.bronze_failures, BRONZE_FAILURES_SCHEMA, run_date, days)
-    dims = _Dimensions(spark, lake, max_broadcast_rows)
+    dims = _Dimensions(spark, lake)
     return dedup_by_key(dims.enrich(events.select(*EVENT_COLUMNS))), dims
 
 
@@ -122,12 +111,11 @@ def _refresh_window(
     lake: Lake,
     run_date: dt.date,
     days: int,
-    max_broadcast_rows: int,
 ) -> DataFrame | None:
     window = scan_recent_days(spark, lake.bronze_failures, BRONZE_FAILURES_SCHEMA, run_date, days)
     if window.isEmpty():
         return None
-    changes, dims = window_changes(spark, lake, run_date, days, max_broadcast_rows)
+    changes, dims = window_changes(spark, lake, run_date, days)
     try:
         overwrite_change_set(changes.select(*SERVING_COLUMNS), lake.change_set)
     finally:
@@ -142,14 +130,13 @@ def build_silver_incremental(
     lake: Lake,
     run_date: dt.date,
     days: int = DEFAULT_WINDOW_DAYS,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Rebuild the window's days of silver and write them as the change set.
 
     Returns the change set. An empty window (no bronze rows on those days) writes
     nothing and returns no rows.
     """
-    change_set = _refresh_window(spark, lake, run_date, days, max_broadcast_rows)
+    change_set = _refresh_window(spark, lake, run_date, days)
     if change_set is None:
         return spark.createDataFrame([], SERVING_SCHEMA)
     return change_set
@@ -157,7 +144,7 @@ def build_silver_incremental(
 
 def silver_exists(spark: SparkSession, lake: Lake) -> bool:
     """Whether silver holds committed data files; an empty folder does not count."""
-    return has_data_files(spark, lake.silver, SILVER_SCHEMA)
+    return has_data_files(spark, lake.silver)
 
 
 @dataclass(frozen=True)
@@ -177,13 +164,12 @@ def refresh_silver(
     run_date: dt.date,
     days: int = DEFAULT_WINDOW_DAYS,
     mode: str = "auto",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> SilverRefresh:
     """Full build when silver is absent (or ``mode="full"``), else the lookback refresh."""
     if mode not in ("auto", "full", "incremental"):
         raise ValueError(f"unknown refresh mode {mode!r}")
     if mode == "full" or (mode == "auto" and not silver_exists(spark, lake)):
-        build_silver_full(spark, lake, max_broadcast_rows)
+        build_silver_full(spark, lake)
         return SilverRefresh("full", None)
-    changes = _refresh_window(spark, lake, run_date, days, max_broadcast_rows)
+    changes = _refresh_window(spark, lake, run_date, days)
     return SilverRefresh("incremental", changes)

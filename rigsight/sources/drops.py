@@ -28,7 +28,7 @@ from rigsight.schemas import (
     RAW_EQUIPMENT_SCHEMA,
     SENSOR_LINKS_SCHEMA,
 )
-from rigsight.sources.lake import has_data_files
+from rigsight.sources.lake import has_data_files, path_is_missing
 from rigsight.sources.files import (
     drop_date_of_file,
     scan_csv_header,
@@ -111,7 +111,7 @@ class LandedFolders(LandedTables):
 
     def _table(self, name: str, schema) -> DataFrame:
         path = f"{self.folder}/{name}"
-        if not has_data_files(self.spark, path, schema):
+        if not has_data_files(self.spark, path):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
 
@@ -119,7 +119,8 @@ class LandedFolders(LandedTables):
 class RawFiles(DropSource):
     """Drops as raw files in date-named folders under ``root``.
 
-    A drop without one of the three files contributes no rows of that kind. Raw
+    Every drop brings a log, so a missing one is an error; a drop without a sensor
+    list or register contributes no rows of that kind. Raw
     text lines carry no id, so ``line_id`` is NULL here.
     """
 
@@ -132,10 +133,7 @@ class RawFiles(DropSource):
         return f"{self.root}/{folder}/{name}"
 
     def log_lines(self, on=None, through=None) -> DataFrame:
-        try:
-            lines = scan_text_lines(self.spark, self._paths(RAW_LOG_FILE, on))
-        except AnalysisException:
-            return self.spark.createDataFrame([], LOG_LINES_SCHEMA)
+        lines = scan_text_lines(self.spark, self._paths(RAW_LOG_FILE, on))
         return lines.select(
             F.lit(None).cast("bigint").alias("line_id"),
             drop_date_of_file().alias("drop_date"),
@@ -145,7 +143,9 @@ class RawFiles(DropSource):
     def sensor_links(self, on=None, through=None) -> DataFrame:
         try:
             rows = scan_csv_header(self.spark, self._paths(RAW_SENSORS_FILE, on))
-        except AnalysisException:
+        except AnalysisException as error:
+            if not path_is_missing(error):
+                raise
             # Most drops carry no sensor list.
             return self.spark.createDataFrame([], SENSOR_LINKS_SCHEMA)
         return rows.select(
@@ -159,7 +159,9 @@ class RawFiles(DropSource):
             rows = scan_json_array(
                 self.spark, self._paths(RAW_EQUIPMENT_FILE, on), RAW_EQUIPMENT_SCHEMA
             )
-        except AnalysisException:
+        except AnalysisException as error:
+            if not path_is_missing(error):
+                raise
             # Most drops carry no register.
             return self.spark.createDataFrame([], EQUIPMENT_DROPS_SCHEMA)
         return rows.select(

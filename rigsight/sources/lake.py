@@ -18,7 +18,7 @@ def scan_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 def scan_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A whole dataset, or no rows when nothing has been written to ``path`` yet."""
-    if has_data_files(spark, path, schema):
+    if has_data_files(spark, path):
         return scan_parquet(spark, path, schema)
     return spark.createDataFrame([], schema)
 
@@ -35,16 +35,38 @@ def scan_recent_days(
 ) -> DataFrame:
     """Rows of the event days ``run_date - (days - 1)`` to ``run_date``.
 
-    The filter is on the partition columns only, so Spark lists and reads just
-    those day folders; days with no folder are simply absent.
+    Only the folders of those days are listed; days with no folder are simply absent.
     """
     lo, hi = window_bounds(run_date, days)
-    return scan_parquet(spark, path, schema).where(day_of().between(lo, hi))
+    dates = (lo + dt.timedelta(days=n) for n in range(days))
+    folders = ",".join(f"year={date.year}/month={date.month}/day={date.day}" for date in dates)
+    try:
+        rows = spark.read.schema(schema).option("basePath", path).parquet(f"{path}/{{{folders}}}")
+    except AnalysisException as error:
+        if not path_is_missing(error):
+            raise
+        return spark.createDataFrame([], schema)
+    return rows.where(day_of().between(lo, hi))
 
 
-def has_data_files(spark: SparkSession, path: str, schema: StructType) -> bool:
-    """Whether a dataset holds committed data files (a bare folder does not count)."""
-    try:
-        return len(spark.read.schema(schema).parquet(path).inputFiles()) > 0
-    except AnalysisException:
+def path_is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because there is nothing at its path."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
+def has_data_files(spark: SparkSession, path: str) -> bool:
+    """Whether a dataset holds committed data files (a bare folder does not count).
+
+    The listing stops at the first one.
+    """
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(root):
         return False
+    start = len(files.makeQualified(root).toString())
+    found = files.listFiles(root, True)
+    while found.hasNext():
+        inside = found.next().getPath().toString()[start:]
+        if not any(part.startswith(("_", ".")) for part in inside.split("/")):
+            return True
+    return False

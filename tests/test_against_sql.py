@@ -43,6 +43,7 @@ CHECKS = {
     "sensor_reading_extremes": jobs_sql.SENSOR_READING_PEAKS,
     "equipment_failure_streaks": jobs_sql.EQUIPMENT_LONGEST_FAILURE_RUNS,
     "group_failure_share": jobs_sql.WEEKLY_GROUP_SHARE,
+    "sensor_failure_recurrence": jobs_sql.SENSOR_REPEAT_ALARMS,
     "idle_equipment": jobs_sql.IDLE_REGISTERED_EQUIPMENT,
     "equipment_versions": jobs_sql.REGISTER_VERSIONS,
     "sensor_owner_conflicts": jobs_sql.SENSOR_OWNER_CONFLICTS,
@@ -92,6 +93,7 @@ ODD_CHECKS = [
     "sensor_reading_extremes",
     "equipment_failure_streaks",
     "group_failure_share",
+    "sensor_failure_recurrence",
     "idle_equipment",
     "equipment_versions",
     "sensor_owner_conflicts",

@@ -5,12 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from rigsight.functions.parsing import add_date_parts
+from rigsight.operators import reports
 from rigsight.operators.merge import remove_matching_keys, union_slices
 from rigsight.plans import serving
 from rigsight.schemas import SERVING_COLUMNS, SILVER_SCHEMA
 from rigsight.sinks import overwrite_all_days, overwrite_touched_days
-from rigsight.sources.drops import scan_dated_drop
+from rigsight.sources.drops import RawFiles, scan_dated_drop
 from rigsight.sources.lake import scan_recent_days
 from tests.scenario import DROP_1, DROP_2, scenario_lake, write_scenario
 
@@ -87,3 +91,18 @@ def test_bulk_load_and_insert_select(spark, workdir):
     spark.sql(f"CREATE TABLE {lake.staging_db}.copy ({', '.join(c + ' ' + t for c, t in STAGING_TYPES)}) USING parquet")
     serving.insert_select(spark, lake.staging_table, f"{lake.staging_db}.copy")
     assert spark.table(f"{lake.staging_db}.copy").count() == 2
+
+
+def test_recurrences_cross_midnight_and_ignore_redeliveries(spark):
+    times = ["2024-05-01 23:00:00", "2024-05-02 23:00:00", "2024-05-02 23:00:00", "2024-05-03 23:00:01", "2024-05-03 23:30:00"]
+    fact = spark.createDataFrame([(1, t) for t in times] + [(2, times[0])], "sensor_id int, t string")
+    fact = fact.selectExpr("sensor_id", "CAST(t AS timestamp) AS timestamp")
+    found = reports.sensor_failure_recurrence(fact).collect()
+    assert sorted(map(tuple, found)) == [(1, 4, 2), (2, 1, 0)]
+
+
+def test_a_drop_without_its_log_is_an_error(spark, workdir):
+    files = RawFiles(spark, workdir)
+    assert files.sensor_links(on=dt.date(2024, 5, 1)).count() == 0
+    with pytest.raises(AnalysisException):
+        files.log_lines(on=dt.date(2024, 5, 1))

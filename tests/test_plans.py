@@ -7,7 +7,7 @@ import io
 import os
 from contextlib import ExitStack, redirect_stdout
 
-from rigsight.operators.enrich import broadcast_if_small
+from rigsight.operators.enrich import measured
 from rigsight.plans import bronze, jobs, silver
 from rigsight.plans.serving import session_setting
 from rigsight.schemas import BRONZE_FAILURES_SCHEMA
@@ -38,6 +38,7 @@ def test_lookback_prunes_day_folders(spark, small_tables):
     plan = _plan(window)
     filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
     assert filters and "make_date" in filters[0]
+    assert all(name.rsplit("/", 2)[-2] in ("day=28", "day=29", "day=30") for name in window.inputFiles())
     days = {r.day for r in window.select("day").distinct().collect()}
     assert days <= {28, 29, 30}
 
@@ -54,7 +55,7 @@ def test_dimensions_broadcast_when_small_and_shuffle_beyond(spark, small_tables)
 
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         with session_setting(spark, "spark.sql.adaptive.autoBroadcastJoinThreshold", "-1"):
-            shuffled, dims = silver.enriched_history(spark, lake, max_broadcast_rows=1)
+            shuffled, dims = silver.enriched_history(spark, lake)
             big_plan = _plan(shuffled)
             got = sorted(map(repr, shuffled.collect()))
             dims.release()
@@ -62,9 +63,14 @@ def test_dimensions_broadcast_when_small_and_shuffle_beyond(spark, small_tables)
     assert got == expected
 
 
-def test_bounded_broadcast_counts_at_most_the_bound(spark):
-    df = spark.range(10)
-    assert "Broadcast" in _plan(broadcast_if_small(df, 10).join(spark.range(5), "id"))
+def test_joins_are_planned_by_measured_bytes(spark):
+    rows = measured(spark.range(100_000).selectExpr("id", "repeat('x', 10) AS text").repartition(2))
+    other = spark.range(10_000_000)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "100m"):
+        assert "Broadcast" in _plan(rows.join(other, "id"))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "10k"):
+        assert "Broadcast" not in _plan(rows.join(other, "id"))
+    rows.unpersist()
 
 
 def test_no_python_in_job_plans(spark, small_tables):
@@ -105,7 +111,7 @@ def test_hot_sensor_is_split_when_dimensions_are_not_broadcast(spark, tables_roo
     with ExitStack() as stack:
         for key, value in SKEW_SETTINGS.items():
             stack.enter_context(session_setting(spark, key, value))
-        enriched, dims = silver.enriched_history(spark, lake, max_broadcast_rows=1)
+        enriched, dims = silver.enriched_history(spark, lake)
         rows = enriched.collect()
         plan = _plan(enriched, "simple")
         dims.release()
