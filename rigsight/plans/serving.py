@@ -114,9 +114,7 @@ def ensure_tables(spark: SparkSession, lake: Lake) -> None:
 
 def serving_exists(spark: SparkSession, lake: Lake) -> bool:
     """Whether the serving table exists and holds data files (a listing, no job)."""
-    return spark.catalog.tableExists(lake.serving_table) and has_data_files(
-        spark, lake.serving_location, SILVER_SCHEMA
-    )
+    return spark.catalog.tableExists(lake.serving_table) and has_data_files(spark, lake.serving_location)
 
 
 def read_serving(spark: SparkSession, lake: Lake) -> DataFrame:
