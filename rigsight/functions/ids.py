@@ -2,8 +2,8 @@
 
 Sensor lists are hand-edited CSV: ids come padded with blanks, with leading zeros,
 with a ``.0`` fraction, or as words such as ``n/a``. An id reads as a number when,
-after trimming surrounding white space, it is digits optionally followed by a
-decimal fraction, which is dropped. Anything else reads as NULL, and so does a
+after trimming surrounding white space, it is digits, optionally after a sign and
+before a decimal fraction, which is dropped. Anything else reads as NULL, and so does a
 number beyond the target type's range. Leading zeros do not matter.
 """
 
@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Digits, optionally a decimal fraction, optionally surrounded by white space.
-ID_TEXT_PATTERN = r"^\s*(\d+)(\.\d*)?\s*$"
+# Digits with an optional sign and decimal fraction, optionally surrounded by white space.
+ID_TEXT_PATTERN = r"^\s*([+-]?\d+)(\.\d*)?\s*$"
 
 
 def id_digits(text: Column | str) -> Column:
-    """The integer digits of an id written as text; empty when it is not a number."""
+    """The sign and integer digits of an id written as text; empty when it is not a number."""
     return F.regexp_extract(F.col(text) if isinstance(text, str) else text, ID_TEXT_PATTERN, 1)
 
 

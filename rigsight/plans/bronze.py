@@ -16,10 +16,12 @@ from rigsight.functions.ids import read_int_id
 from rigsight.functions.parsing import (
     TimeFormat,
     add_date_parts,
+    day_of,
     keep_valid_events,
     parse_sensor_log,
 )
 from rigsight.operators.audits import rejected_lines
+from rigsight.operators.merge import union_slices
 from rigsight.plans.layout import Lake
 from rigsight.schemas import (
     BRONZE_EQUIPMENT_SCHEMA,
@@ -34,8 +36,15 @@ from rigsight.sinks import (
     overwrite_parquet,
 )
 from rigsight.sources.drops import DropSource
-from rigsight.sources.lake import scan_parquet, scan_parquet_or_empty
-
+from rigsight.sources.lake import (
+    day_folders,
+    has_data_files,
+    no_rows,
+    scan_parquet,
+    scan_parquet_or_empty,
+    scan_recent_days,
+    window_bounds,
+)
 
 QUARANTINE_LINES_SCHEMA = StructType(
     [
@@ -68,7 +77,27 @@ def bronze_equipment_rows(register_rows: DataFrame) -> DataFrame:
 
 
 def read_bronze_failures(spark: SparkSession, lake: Lake) -> DataFrame:
-    return scan_parquet(spark, lake.bronze_failures, BRONZE_FAILURES_SCHEMA)
+    """All bronze failures, ingested by daily runs or by the stream."""
+    paths = [path for path in (lake.bronze_failures, lake.streamed_failures) if has_data_files(spark, path)]
+    if not paths:
+        return no_rows(spark, BRONZE_FAILURES_SCHEMA)
+    return union_slices(scan_parquet(spark, path, BRONZE_FAILURES_SCHEMA) for path in paths)
+
+
+def read_recent_failures(spark: SparkSession, lake: Lake, run_date: dt.date, days: int) -> DataFrame:
+    """Bronze failures of the event days in a lookback."""
+    recent = scan_recent_days(spark, lake.bronze_failures, BRONZE_FAILURES_SCHEMA, run_date, days)
+    if not has_data_files(spark, lake.streamed_failures):
+        return recent
+    # the stream's own list of files says which of them count
+    streamed = scan_parquet(spark, lake.streamed_failures, BRONZE_FAILURES_SCHEMA)
+    return union_slices([recent, streamed.where(day_of().between(*window_bounds(run_date, days)))])
+
+
+def has_recent_failures(spark: SparkSession, lake: Lake, run_date: dt.date, days: int) -> bool:
+    """Whether a lookback holds any bronze failure: a day has files only if it has rows."""
+    folders = (day_folders(root, run_date, days) for root in (lake.bronze_failures, lake.streamed_failures))
+    return any(has_data_files(spark, day) for days_of_root in folders for day in days_of_root)
 
 
 def read_bronze_sensors(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -98,14 +127,21 @@ def ingest_log(
     return rows
 
 
+def _append_if_any(rows: DataFrame, path: str) -> bool:
+    """Append rows unless there are none; whether there were any."""
+    found = not rows.isEmpty()
+    if found:
+        append_parquet(rows, path)
+    return found
+
+
 def ingest_sensors(spark: SparkSession, lake: Lake, drops: DropSource, run_date: dt.date) -> DataFrame:
     """Append one drop's sensor list to bronze sensors; nothing is filtered.
 
     Most drops carry no sensor list; then nothing is written.
     """
     rows = bronze_sensor_rows(drops.sensor_links(on=run_date))
-    if not rows.isEmpty():
-        append_parquet(rows, lake.bronze_sensors)
+    _append_if_any(rows, lake.bronze_sensors)
     return rows
 
 
@@ -115,11 +151,17 @@ def ingest_equipment(spark: SparkSession, lake: Lake, drops: DropSource, run_dat
     Most drops carry no register; then nothing is written.
     """
     rows = bronze_equipment_rows(drops.equipment_rows(on=run_date))
-    if not rows.isEmpty():
-        append_parquet(rows, lake.bronze_equipment)
+    _append_if_any(rows, lake.bronze_equipment)
     return rows
 
 
+def ingest_lists(spark: SparkSession, lake: Lake, drops: DropSource, run_date: dt.date) -> bool:
+    """Ingest one drop's register and sensor list; whether it carried either."""
+    register = _append_if_any(bronze_equipment_rows(drops.equipment_rows(on=run_date)), lake.bronze_equipment)
+    links = _append_if_any(bronze_sensor_rows(drops.sensor_links(on=run_date)), lake.bronze_sensors)
+    return register or links
+
+
 def rebuild_bronze_failures(
     spark: SparkSession, lake: Lake, drops: DropSource, through: dt.date | None = None
 ) -> DataFrame:

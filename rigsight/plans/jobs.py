@@ -364,26 +364,32 @@ def upsert_key_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Serving
 
 
+def _load_given_serving(spark: SparkSession, lake: Lake, tables_dir: str) -> None:
+    """Start a fresh lake's serving table from the given contents."""
+    serving.ensure_tables(spark, lake)
+    serving.write_clustered(spark, serving_contents(spark, tables_dir), lake.serving_table)
+
+
 def publish_serving_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The serving table created and loaded from a full silver build."""
     _, lake = _bronze_lake(spark, tables_dir, "publish_serving_first")
     silver.build_silver_full(spark, lake)
-    return serving.publish_first(spark, lake)
+    return serving.load_silver(spark, lake)
 
 
 def publish_serving_full_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The given serving contents replaced by a full silver build."""
     _, lake = _bronze_lake(spark, tables_dir, "publish_serving_full_rebuild")
-    serving.replace_serving(spark, lake, serving_contents(spark, tables_dir))
+    _load_given_serving(spark, lake, tables_dir)
     silver.build_silver_full(spark, lake)
-    return serving.publish_full_rebuild(spark, lake)
+    return serving.load_silver(spark, lake)
 
 
 def _upsert_lake(spark: SparkSession, tables_dir: str, name: str) -> tuple[Lake, dt.date]:
     drops, lake = _bronze_lake(spark, tables_dir, name)
     run_date = latest_drop(drops)
     silver.build_silver_incremental(spark, lake, run_date)
-    serving.replace_serving(spark, lake, serving_contents(spark, tables_dir))
+    _load_given_serving(spark, lake, tables_dir)
     return lake, run_date
 
 
@@ -424,7 +430,7 @@ def cluster_serving_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The given serving contents rewritten clustered by equipment and time."""
     configure(spark)
     lake = fresh_lake(spark, "cluster_serving_table")
-    serving.replace_serving(spark, lake, serving_contents(spark, tables_dir))
+    _load_given_serving(spark, lake, tables_dir)
     return serving.cluster_serving(spark, lake)
 
 
@@ -432,7 +438,7 @@ def dedup_serving_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The given serving contents cleaned to one row per intended key."""
     configure(spark)
     lake = fresh_lake(spark, "dedup_serving_keys")
-    serving.replace_serving(spark, lake, serving_contents(spark, tables_dir))
+    _load_given_serving(spark, lake, tables_dir)
     return serving.dedup_serving(spark, lake)
 
 
@@ -446,7 +452,7 @@ def _before_run(spark: SparkSession, tables_dir: str, name: str):
     lake = fresh_lake(spark, name)
     bronze.rebuild_bronze(spark, lake, drops, through=run_date - dt.timedelta(days=1))
     silver.build_silver_full(spark, lake)
-    serving.replace_serving(spark, lake, serving_contents(spark, tables_dir))
+    _load_given_serving(spark, lake, tables_dir)
     return drops, lake, run_date
 
 

@@ -11,7 +11,7 @@ is. Date parts are taken from UTC wall-clock times.
 """
 
 # An id written as text read as a number: trimmed, a decimal fraction dropped.
-_ID_DIGITS = r"NULLIF(regexp_extract({col}, '^\s*(\d+)(\.\d*)?\s*$', 1), '')"
+_ID_DIGITS = r"NULLIF(regexp_extract({col}, '^\s*([+-]?\d+)(\.\d*)?\s*$', 1), '')"
 
 
 def _read_int(col: str) -> str:

@@ -1,49 +1,25 @@
-"""A small append-only journal of job progress, kept as a Parquet dataset in the lake.
+"""A small append-only journal of job progress, kept as empty marker files in the lake.
 
-Each completed step appends one row ``(job, run_id, step, at)``. Every append is
-one Spark write, which commits its file whole or not at all, so after a stop the
-journal tells exactly which steps finished and a restart can skip them. The
-journal holds a few rows per run, never data rows.
+Each completed step is one file, ``<job>/<run_id>.<step>``. A file system creates a
+file whole or not at all, so after a stop the journal tells exactly which steps
+finished and a restart can skip them. Reading or adding a step runs no Spark job.
+Run ids and steps are used as file names: ids hold no slash or colon, steps no dot.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-JOURNAL_SCHEMA = StructType(
-    [
-        StructField("job", StringType(), False),
-        StructField("run_id", StringType(), False),
-        StructField("step", StringType(), False),
-        StructField("at", TimestampType(), False),
-    ]
-)
+from rigsight.sources.lake import folder_names, hadoop_path
 
 
 def record(spark: SparkSession, path: str, job: str, run_id: str, step: str) -> None:
-    """Append one finished step, built from literals so no Python worker starts."""
-    row = spark.range(1).select(
-        F.lit(job).alias("job"),
-        F.lit(run_id).alias("run_id"),
-        F.lit(step).alias("step"),
-        F.current_timestamp().alias("at"),
-    )
-    row.write.mode("append").parquet(path)
-
-
-def steps_done(spark: SparkSession, path: str, job: str, run_id: str | None = None) -> set[tuple[str, str]]:
-    """``(run_id, step)`` pairs recorded for ``job`` (and one run, if given)."""
-    try:
-        log = spark.read.schema(JOURNAL_SCHEMA).parquet(path)
-    except AnalysisException:
-        return set()
-    cond = F.col("job") == job
-    if run_id is not None:
-        cond = cond & (F.col("run_id") == run_id)
-    try:
-        return {(r.run_id, r.step) for r in log.where(cond).select("run_id", "step").collect()}
-    except AnalysisException:
-        return set()
+    """Add one finished step."""
+    files, marker = hadoop_path(spark, f"{path}/{job}/{run_id}.{step}")
+    files.create(marker, True).close()
+
+
+def steps_done(spark: SparkSession, path: str, job: str) -> set[tuple[str, str]]:
+    """``(run_id, step)`` pairs recorded for ``job``."""
+    names = (name.rpartition(".") for name in folder_names(spark, f"{path}/{job}"))
+    return {(run_id, step) for run_id, _, step in names}

@@ -7,7 +7,6 @@ that several deployments (or test runs) can share one Spark session.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 
@@ -43,6 +42,11 @@ class Lake:
     def change_set(self) -> str:
         return self._path("staging", "failures_enriched")
 
+    @property
+    def streamed_failures(self) -> str:
+        """Bronze failures written by the ingest stream, which keeps its own list of files."""
+        return self._path("bronze", "failures_streamed")
+
     @property
     def quarantine_lines(self) -> str:
         return self._path("quarantine", "log_lines")
@@ -67,9 +71,10 @@ class Lake:
         """Folder of a catalog namespace this lake creates."""
         return self._path("warehouse", f"{db}.db")
 
-    def pending(self, publish_id: str) -> str:
-        """Folder holding the prepared days of one serving publish."""
-        return self._path("_journal", "pending", re.sub(r"[^A-Za-z0-9_.-]", "_", publish_id))
+    @property
+    def pending(self) -> str:
+        """The prepared rows of the serving write under way; the next write reuses the folder."""
+        return self._path("_journal", "pending")
 
     def scratch(self, name: str) -> str:
         return self._path("_scratch", name)

@@ -8,23 +8,24 @@ touches:
 
 1. Reload staging with the change set (one ``INSERT OVERWRITE``).
 2. Read the touched days of serving, remove rows whose key is in staging, add the
-   staging rows, and write the result to a pending folder; journal ``prepared``.
+   staging rows, and write the result to the pending folder; journal it as prepared.
 3. Overwrite exactly those days of the serving table from the pending folder;
    journal ``committed``.
 
-A restart after a stop at any point resumes from the journal: before ``prepared``
-it prepares again (serving is untouched until then); after ``prepared`` it applies
-the pending folder again, which is complete whatever part of step 3 had finished;
-after ``committed`` it does nothing. This assumes one writer at a time, and a
+Removing repeated keys and clustering go the same way. A load of all of silver needs no
+copy, since silver itself stays: it is journaled before it starts and when it is done.
+
+Every write to serving first finishes the one before it, if that was stopped. So at
+most one write is ever open, the pending folder is used again and again, and a restart
+never puts older rows over newer ones. This assumes one writer at a time, and a
 reader during step 3 can see some days replaced and others not.
 
-Files are written clustered: rows of a day are grouped by ``equipment_id`` and
-ordered by ``equipment_id`` then ``timestamp`` within each file.
+Files are written clustered: each covers its own range of day, equipment and time,
+and is ordered by them.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -37,7 +38,6 @@ from rigsight.operators.enrich import dedup_by_key
 from rigsight.operators.merge import upsert_rows
 from rigsight.plans import journal
 from rigsight.plans.layout import Lake
-from rigsight.plans.silver import read_silver
 from rigsight.schemas import (
     DAY_COLUMNS,
     KEY_COLUMNS,
@@ -45,12 +45,14 @@ from rigsight.schemas import (
     SERVING_COLUMNS,
     SERVING_DDL,
     SERVING_SCHEMA,
-    SILVER_SCHEMA,
 )
-from rigsight.sinks import rebalance_days
 from rigsight.sources.lake import has_data_files, scan_parquet
 
-UPSERT_JOB = "serving_upsert"
+SERVING_WRITES = "serving_writes"
+# Steps that open a write: a load of all of silver under way, or rows that lie in the
+# pending folder and replace the days they fall on or the whole table.
+LOADING, DAYS_PREPARED, TABLE_PREPARED = "loading", "days_prepared", "table_prepared"
+COMMITTED = "committed"
 # Points at which ``publish_upsert`` can be told to stop, for recovery drills.
 STOP_POINTS = ("staged", "prepared", "partly_applied", "applied")
 
@@ -74,13 +76,13 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
 
 
 def clustered(df: DataFrame) -> DataFrame:
-    """Rows of a day together, each file ordered by equipment then time.
+    """Rows dealt into ranges of day, equipment and time, and ordered by them.
 
-    The rebalance keeps a day's rows in few tasks while adaptive execution splits a
-    day too large for one; the sort inside each task puts an asset's rows together
-    in time order and already satisfies the writer's order on the day columns.
+    However many files a day needs, each holds its own range of equipment. Finding the
+    ranges reads the rows once more than the write does.
     """
-    return rebalance_days(df).sortWithinPartitions(*DAY_COLUMNS, "equipment_id", "timestamp")
+    order = [*DAY_COLUMNS, "equipment_id", "timestamp"]
+    return df.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def with_days(df: DataFrame) -> DataFrame:
@@ -138,9 +140,13 @@ def insert_select(spark: SparkSession, source_table: str, target_table: str) ->
     spark.table(source_table).select(*columns).write.insertInto(target_table)
 
 
-def bulk_load(spark: SparkSession, path: str, table: str) -> None:
-    """Append the seven data columns of a Parquet dataset to a serving-layout table."""
-    write_clustered(spark, scan_parquet(spark, path, SERVING_SCHEMA).select(*SERVING_COLUMNS), table)
+def bulk_load(spark: SparkSession, path: str, table: str, overwrite: bool = False) -> None:
+    """Load the seven data columns of a Parquet dataset into a serving-layout table.
+
+    Appends, or with ``overwrite`` replaces the table's contents.
+    """
+    rows = scan_parquet(spark, path, SERVING_SCHEMA).select(*SERVING_COLUMNS)
+    write_clustered(spark, rows, table, overwrite)
 
 
 def truncate_reload(spark: SparkSession, path: str, table: str) -> None:
@@ -149,150 +155,137 @@ def truncate_reload(spark: SparkSession, path: str, table: str) -> None:
     rows.write.insertInto(table, overwrite=True)
 
 
-def replace_serving(spark: SparkSession, lake: Lake, rows: DataFrame) -> None:
-    """Replace the whole serving table with ``rows`` (seven columns), clustered.
+def open_write(spark: SparkSession, lake: Lake) -> tuple[str, str] | None:
+    """The id and opening step of a serving write that was stopped, if there is one."""
+    steps = journal.steps_done(spark, lake.journal, SERVING_WRITES)
+    done = {write_id for write_id, step in steps if step == COMMITTED}
+    return next(((write_id, step) for write_id, step in steps if write_id not in done), None)
 
-    ``rows`` must not read the serving table itself; stage such rows first.
-    """
-    ensure_tables(spark, lake)
-    write_clustered(spark, rows, lake.serving_table, overwrite=True)
+
+def needs_full_load(spark: SparkSession, lake: Lake) -> bool:
+    """Whether serving has never been loaded, or its last load of all of silver was stopped."""
+    stopped = open_write(spark, lake)
+    return not serving_exists(spark, lake) or (stopped is not None and stopped[1] == LOADING)
+
+
+def _apply(spark: SparkSession, lake: Lake, write_id: str, step: str) -> None:
+    """Carry out an opened write; doing so again gives the same table."""
+    if step == LOADING:
+        bulk_load(spark, lake.silver, lake.serving_table, overwrite=True)
+    elif step == TABLE_PREPARED:
+        bulk_load(spark, lake.pending, lake.serving_table, overwrite=True)
+    else:
+        _overwrite_days(spark, lake, scan_parquet(spark, lake.pending, SERVING_SCHEMA))
+    journal.record(spark, lake.journal, SERVING_WRITES, write_id, COMMITTED)
+
+
+def _overwrite_days(spark: SparkSession, lake: Lake, rows: DataFrame) -> None:
+    with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        clustered(with_days(rows)).write.insertInto(lake.serving_table, overwrite=True)
 
 
-def publish_first(spark: SparkSession, lake: Lake) -> DataFrame:
-    """First publish: create the tables and load silver's seven columns by name."""
+def finish_stopped_write(spark: SparkSession, lake: Lake) -> str | None:
+    """Complete a serving write that was stopped; its opening step, or None without one."""
+    stopped = open_write(spark, lake)
+    if stopped is None:
+        return None
     ensure_tables(spark, lake)
-    bulk_load(spark, lake.silver, lake.serving_table)
-    return read_serving(spark, lake)
+    _apply(spark, lake, *stopped)
+    return stopped[1]
+
+
+def _prepare(spark: SparkSession, lake: Lake, rows: DataFrame, write_id: str, step: str) -> None:
+    """Put the rows that are to replace others into the pending folder and open the write."""
+    rows.select(*SERVING_COLUMNS).write.mode("overwrite").parquet(lake.pending)
+    journal.record(spark, lake.journal, SERVING_WRITES, write_id, step)
+
+
+def _new_write_id() -> str:
+    return uuid.uuid4().hex
 
 
-def publish_full_rebuild(spark: SparkSession, lake: Lake) -> DataFrame:
-    """After a full silver build, replace serving by silver instead of merging a change set."""
-    replace_serving(spark, lake, read_silver(spark, lake))
+def replace_serving(spark: SparkSession, lake: Lake, rows: DataFrame) -> DataFrame:
+    """Replace the whole serving table with ``rows``, which may be read from the table itself."""
+    ensure_tables(spark, lake)
+    finish_stopped_write(spark, lake)
+    write_id = _new_write_id()
+    _prepare(spark, lake, rows, write_id, TABLE_PREPARED)
+    _apply(spark, lake, write_id, TABLE_PREPARED)
     return read_serving(spark, lake)
 
 
-def _overwrite_days_from(spark: SparkSession, lake: Lake, folder: str, only_first_day: bool = False) -> None:
-    prepared = spark.read.schema(SILVER_SCHEMA).parquet(folder)
-    if only_first_day:
-        first = prepared.select(F.min(day_of()).alias("d")).first().d
-        prepared = prepared.where(day_of() == F.lit(first))
-    rows = prepared.select(*SERVING_COLUMNS, *DAY_COLUMNS).sortWithinPartitions(
-        *DAY_COLUMNS, "equipment_id", "timestamp"
-    )
-    with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-        rows.write.insertInto(lake.serving_table, overwrite=True)
+def load_silver(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Replace the serving table with all of silver, creating it if absent."""
+    ensure_tables(spark, lake)
+    if finish_stopped_write(spark, lake) != LOADING:
+        write_id = _new_write_id()
+        journal.record(spark, lake.journal, SERVING_WRITES, write_id, LOADING)
+        _apply(spark, lake, write_id, LOADING)
+    return read_serving(spark, lake)
 
 
 def publish_upsert(
     spark: SparkSession,
     lake: Lake,
-    publish_id: str,
+    publish_id: str | None = None,
     null_safe: bool = True,
     stop_at: str | None = None,
-    steps: set[str] | None = None,
 ) -> DataFrame:
-    """Merge the change set into serving by key, resumable under ``publish_id``.
+    """Merge the change set into serving by key.
 
     Every serving row whose ``(equipment_id, sensor_id, timestamp)`` matches a
     change-set key is removed and every change-set row is inserted. With
     ``null_safe`` a NULL key part matches NULL, so a replay adds nothing; without
     it a NULL key matches nothing, as a plain-equality ``DELETE`` does.
 
+    A ``publish_id`` that was merged before, or whose stopped merge this call finishes, is
+    not merged again; without one, the change set is always merged.
+
     ``stop_at`` (one of ``STOP_POINTS``) raises ``PublishInterrupted`` at that point,
-    to drill recovery; calling again with the same ``publish_id`` finishes the merge.
-    ``steps`` are the journaled steps of ``publish_id`` when the caller has read them.
+    to drill recovery.
     """
     if stop_at is not None and stop_at not in STOP_POINTS:
         raise ValueError(f"unknown stop point {stop_at!r}")
-    if steps is None:
-        steps = {s for _, s in journal.steps_done(spark, lake.journal, UPSERT_JOB, publish_id)}
-    done = steps
-    if "committed" in done:
-        return read_serving(spark, lake)
     ensure_tables(spark, lake)
-    pending = lake.pending(publish_id)
-    if "prepared" not in done:
-        truncate_reload(spark, lake.change_set, lake.staging_table)
-        if stop_at == "staged":
-            raise PublishInterrupted("stopped after loading staging")
-        staging = spark.table(lake.staging_table)
-        # One entry per touched calendar day, never per row.
-        days = [r.d for r in staging.select(event_date().alias("d")).distinct().collect()]
-        current = spark.table(lake.serving_table).where(day_of().isin(days))
-        merged = upsert_rows(current.select(*SERVING_COLUMNS), staging, null_safe=null_safe)
-        clustered(with_days(merged)).write.mode("overwrite").partitionBy(*DAY_COLUMNS).parquet(
-            pending
-        )
-        journal.record(spark, lake.journal, UPSERT_JOB, publish_id, "prepared")
-        if stop_at == "prepared":
-            raise PublishInterrupted("stopped after preparing the merged days")
-    if stop_at == "partly_applied":
-        _overwrite_days_from(spark, lake, pending, only_first_day=True)
-        raise PublishInterrupted("stopped after replacing one day")
-    _overwrite_days_from(spark, lake, pending)
-    if stop_at == "applied":
+    finish_stopped_write(spark, lake)
+    if publish_id is None:
+        publish_id = _new_write_id()
+    elif (publish_id, COMMITTED) in journal.steps_done(spark, lake.journal, SERVING_WRITES):
+        return read_serving(spark, lake)
+    truncate_reload(spark, lake.change_set, lake.staging_table)
+    if stop_at == "staged":
+        raise PublishInterrupted("stopped after loading staging")
+    staging = spark.table(lake.staging_table)
+    # One entry per touched calendar day, never per row.
+    days = [r.d for r in staging.select(event_date().alias("d")).distinct().collect()]
+    current = spark.table(lake.serving_table).where(day_of().isin(days))
+    merged = upsert_rows(current.select(*SERVING_COLUMNS), staging, null_safe=null_safe)
+    _prepare(spark, lake, merged, publish_id, DAYS_PREPARED)
+    if stop_at == "prepared":
+        raise PublishInterrupted("stopped after preparing the merged days")
+    if stop_at in ("partly_applied", "applied"):
+        rows = scan_parquet(spark, lake.pending, SERVING_SCHEMA)
+        _overwrite_days(spark, lake, rows if stop_at == "applied" else rows.where(event_date() == F.lit(min(days))))
         raise PublishInterrupted("stopped before journaling the commit")
-    journal.record(spark, lake.journal, UPSERT_JOB, publish_id, "committed")
+    _apply(spark, lake, publish_id, DAYS_PREPARED)
     return read_serving(spark, lake)
 
 
-def publish_serving(
-    spark: SparkSession,
-    lake: Lake,
-    run_date: dt.date,
-    full_build: bool,
-    null_safe: bool = True,
-) -> DataFrame:
-    """Publish silver to serving: a first load, a full replacement, or a keyed merge.
-
-    A first publish creates the tables and loads silver; after a full silver build
-    the serving contents are replaced; otherwise the change set is merged under the
-    run date's next publish id (resuming an unfinished one).
-    """
-    if not serving_exists(spark, lake):
-        return publish_first(spark, lake)
-    if full_build:
-        return publish_full_rebuild(spark, lake)
-    publishes = committed_publishes(spark, lake)
-    publish_id = next_publish_id(spark, lake, run_date, publishes)
-    return publish_upsert(
-        spark, lake, publish_id, null_safe, steps=publishes.get(publish_id, set())
-    )
-
-
-def committed_publishes(spark: SparkSession, lake: Lake) -> dict[str, set[str]]:
-    """Journaled steps of every upsert, keyed by publish id."""
-    steps: dict[str, set[str]] = {}
-    for run_id, step in journal.steps_done(spark, lake.journal, UPSERT_JOB):
-        steps.setdefault(run_id, set()).add(step)
-    return steps
-
-
-def next_publish_id(
-    spark: SparkSession,
-    lake: Lake,
-    run_date: dt.date,
-    publishes: dict[str, set[str]] | None = None,
-) -> str:
-    """The publish id for a run date: an unfinished attempt to resume, else a new one.
+def publish_serving(spark: SparkSession, lake: Lake, full_build: bool, null_safe: bool = True) -> DataFrame:
+    """Publish silver to serving.
 
-    ``publishes`` is ``committed_publishes`` when the caller has read it.
+    A first publish, and one after a full silver build, loads all of silver; otherwise
+    the change set is merged by key.
     """
-    prefix = f"{run_date.isoformat()}#"
-    if publishes is None:
-        publishes = committed_publishes(spark, lake)
-    attempts = {k: v for k, v in publishes.items() if k.startswith(prefix)}
-    unfinished = sorted(
-        (int(k[len(prefix):]), k) for k, v in attempts.items() if "committed" not in v
-    )
-    if unfinished:
-        return unfinished[-1][1]
-    return f"{prefix}{len(attempts) + 1}"
+    if full_build or needs_full_load(spark, lake):
+        return load_silver(spark, lake)
+    return publish_upsert(spark, lake, null_safe=null_safe)
 
 
 def dedup_serving(spark: SparkSession, lake: Lake) -> DataFrame:
     """Leave one row per key in serving, rewriting only days that hold repeated keys."""
     ensure_tables(spark, lake)
+    finish_stopped_write(spark, lake)
     table = spark.table(lake.serving_table)
     # Keys held by two or more rows, found with one key-only aggregation.
     repeated = (
@@ -300,22 +293,16 @@ def dedup_serving(spark: SparkSession, lake: Lake) -> DataFrame:
     )
     # One entry per affected calendar day, never per row.
     days = [r.d for r in repeated.select(event_date().alias("d")).distinct().collect()]
-    if not days:
-        return read_serving(spark, lake)
-    staged = lake.scratch(f"dedup-{uuid.uuid4().hex[:12]}")
-    affected = table.where(day_of().isin(days)).select(*SERVING_COLUMNS)
-    clustered(with_days(dedup_by_key(affected))).write.mode("overwrite").partitionBy(
-        *DAY_COLUMNS
-    ).parquet(staged)
-    _overwrite_days_from(spark, lake, staged)
+    if days:
+        affected = table.where(day_of().isin(days)).select(*SERVING_COLUMNS)
+        write_id = _new_write_id()
+        _prepare(spark, lake, dedup_by_key(affected), write_id, DAYS_PREPARED)
+        _apply(spark, lake, write_id, DAYS_PREPARED)
     return read_serving(spark, lake)
 
 
 def cluster_serving(spark: SparkSession, lake: Lake) -> DataFrame:
     """Rewrite serving so each asset's rows sit together in time order; contents unchanged."""
     ensure_tables(spark, lake)
-    staged = lake.scratch(f"cluster-{uuid.uuid4().hex[:12]}")
-    table = spark.table(lake.serving_table).select(*SERVING_COLUMNS, *DAY_COLUMNS)
-    clustered(table).write.mode("overwrite").partitionBy(*DAY_COLUMNS).parquet(staged)
-    replace_serving(spark, lake, spark.read.schema(SILVER_SCHEMA).parquet(staged))
-    return read_serving(spark, lake)
+    finish_stopped_write(spark, lake)
+    return replace_serving(spark, lake, read_serving(spark, lake))

@@ -11,8 +11,8 @@
 Scale notes. The event distinct hashes on all four event columns, so a sensor that
 floods the log spreads over every task. The owner join then shuffles events on
 ``sensor_id``; adaptive execution splits the hot sensor's partition. Dimensions are
-deduplicated, persisted once and broadcast only after a bounded row count shows
-they fit. The change set is written once and silver's window days are rebuilt from
+deduplicated and persisted, and broadcast only if their measured bytes are below
+Spark's threshold. The change set is written once and silver's window days are rebuilt from
 that file, so both outputs come from one computation and agree row for row.
 """
 
@@ -31,35 +31,47 @@ from rigsight.operators.enrich import (
     enrich_events,
     measured,
 )
-from rigsight.plans.bronze import read_bronze_equipment, read_bronze_failures, read_bronze_sensors
+from rigsight.plans.bronze import (
+    has_recent_failures,
+    read_bronze_equipment,
+    read_bronze_failures,
+    read_bronze_sensors,
+    read_recent_failures,
+)
 from rigsight.plans.layout import Lake
 from rigsight.schemas import (
-    BRONZE_FAILURES_SCHEMA,
     EVENT_COLUMNS,
     SERVING_COLUMNS,
     SERVING_SCHEMA,
     SILVER_SCHEMA,
 )
 from rigsight.sinks import overwrite_all_days, overwrite_change_set, overwrite_touched_days
-from rigsight.sources.lake import has_data_files, scan_parquet, scan_recent_days
+from rigsight.sources.lake import has_data_files, no_rows, scan_parquet
 
 # Days of the daily lookback.
 DEFAULT_WINDOW_DAYS = 3
 
 
-class _Dimensions:
-    """Distinct links and register, persisted for the joins."""
+class Dimensions:
+    """Distinct links and register of bronze, persisted at their first use until released."""
 
     def __init__(self, spark: SparkSession, lake: Lake):
-        self.links = measured(dedup_rows(read_bronze_sensors(spark, lake)))
-        self.register = measured(dedup_rows(read_bronze_equipment(spark, lake)))
+        self.spark = spark
+        self.lake = lake
+        self._held: tuple[DataFrame, DataFrame] | None = None
 
     def enrich(self, events: DataFrame) -> DataFrame:
-        return enrich_events(events, self.links, self.register)
+        if self._held is None:
+            links = measured(dedup_rows(read_bronze_sensors(self.spark, self.lake)))
+            register = measured(dedup_rows(read_bronze_equipment(self.spark, self.lake)))
+            self._held = links, register
+        return enrich_events(events, *self._held)
 
     def release(self) -> None:
-        self.links.unpersist()
-        self.register.unpersist()
+        """Let go of the rows; the next use reads bronze again."""
+        for held in self._held or ():
+            held.unpersist()
+        self._held = None
 
 
 def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -71,13 +83,13 @@ def read_change_set(spark: SparkSession, lake: Lake) -> DataFrame:
     return scan_parquet(spark, lake.change_set, SERVING_SCHEMA)
 
 
-def enriched_history(spark: SparkSession, lake: Lake) -> tuple[DataFrame, _Dimensions]:
+def enriched_history(spark: SparkSession, lake: Lake) -> tuple[DataFrame, Dimensions]:
     """Distinct bronze events of all days, enriched, with day columns.
 
     The caller releases the returned dimensions after its action.
     """
     events = dedup_events(read_bronze_failures(spark, lake).select(*EVENT_COLUMNS))
-    dims = _Dimensions(spark, lake)
+    dims = Dimensions(spark, lake)
     return add_date_parts(dims.enrich(events)), dims
 
 
@@ -96,13 +108,14 @@ def window_changes(
     lake: Lake,
     run_date: dt.date,
     days: int = DEFAULT_WINDOW_DAYS,
-) -> tuple[DataFrame, _Dimensions]:
+    dims: Dimensions | None = None,
+) -> tuple[DataFrame, Dimensions]:
     """One enriched row per key over the lookback window, without writing anything.
 
     Window events keep their repeats; the key dedup absorbs them.
     """
-    events = scan_recent_days(spark, lake.bronze_failures, BRONZE_FAILURES_SCHEMA, run_date, days)
-    dims = _Dimensions(spark, lake)
+    events = read_recent_failures(spark, lake, run_date, days)
+    dims = dims or Dimensions(spark, lake)
     return dedup_by_key(dims.enrich(events.select(*EVENT_COLUMNS))), dims
 
 
@@ -111,15 +124,16 @@ def _refresh_window(
     lake: Lake,
     run_date: dt.date,
     days: int,
+    dims: Dimensions | None = None,
 ) -> DataFrame | None:
-    window = scan_recent_days(spark, lake.bronze_failures, BRONZE_FAILURES_SCHEMA, run_date, days)
-    if window.isEmpty():
+    if not has_recent_failures(spark, lake, run_date, days):
         return None
-    changes, dims = window_changes(spark, lake, run_date, days)
+    changes, used = window_changes(spark, lake, run_date, days, dims)
     try:
         overwrite_change_set(changes.select(*SERVING_COLUMNS), lake.change_set)
     finally:
-        dims.release()
+        if dims is None:
+            used.release()
     change_set = read_change_set(spark, lake)
     overwrite_touched_days(add_date_parts(change_set), lake.silver)
     return change_set
@@ -138,7 +152,7 @@ def build_silver_incremental(
     """
     change_set = _refresh_window(spark, lake, run_date, days)
     if change_set is None:
-        return spark.createDataFrame([], SERVING_SCHEMA)
+        return no_rows(spark, SERVING_SCHEMA)
     return change_set
 
 
@@ -164,12 +178,16 @@ def refresh_silver(
     run_date: dt.date,
     days: int = DEFAULT_WINDOW_DAYS,
     mode: str = "auto",
+    dims: Dimensions | None = None,
 ) -> SilverRefresh:
-    """Full build when silver is absent (or ``mode="full"``), else the lookback refresh."""
+    """Full build when silver is absent (or ``mode="full"``), else the lookback refresh.
+
+    ``dims`` are dimensions that the caller keeps for several runs.
+    """
     if mode not in ("auto", "full", "incremental"):
         raise ValueError(f"unknown refresh mode {mode!r}")
     if mode == "full" or (mode == "auto" and not silver_exists(spark, lake)):
         build_silver_full(spark, lake)
         return SilverRefresh("full", None)
-    changes = _refresh_window(spark, lake, run_date, days)
+    changes = _refresh_window(spark, lake, run_date, days, dims)
     return SilverRefresh("incremental", changes)

@@ -21,6 +21,7 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rigsight.schemas import (
     EQUIPMENT_DROPS_SCHEMA,
@@ -28,7 +29,7 @@ from rigsight.schemas import (
     RAW_EQUIPMENT_SCHEMA,
     SENSOR_LINKS_SCHEMA,
 )
-from rigsight.sources.lake import has_data_files, path_is_missing
+from rigsight.sources.lake import folder_names, has_data_files, no_rows, path_is_missing
 from rigsight.sources.files import (
     drop_date_of_file,
     scan_csv_header,
@@ -103,17 +104,44 @@ class LandedTables(DropSource):
         )
 
 
-class LandedFolders(LandedTables):
+class LandedFolders(DropSource):
     """Drops landed one folder per drop: ``<root>/<table>/drop_date=<date>/<files>``.
 
-    A table no drop has carried yet reads as empty.
+    A table no drop has carried yet reads as empty. One drop is read from its own folder
+    without listing the others.
     """
 
-    def _table(self, name: str, schema) -> DataFrame:
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+
+    def _rows(self, name: str, schema: StructType, on: dt.date | None, through: dt.date | None) -> DataFrame:
         path = f"{self.folder}/{name}"
-        if not has_data_files(self.spark, path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        part = path if on is None else f"{path}/drop_date={on.isoformat()}"
+        if not has_data_files(self.spark, part):
+            return no_rows(self.spark, schema)
+        rows = self.spark.read.schema(schema).option("basePath", path).parquet(part)
+        return rows.where(_drop_filter(on, through))
+
+    def log_lines(self, on=None, through=None) -> DataFrame:
+        return self._rows("log_lines", LOG_LINES_SCHEMA, on, through)
+
+    def sensor_links(self, on=None, through=None) -> DataFrame:
+        return self._rows("sensor_links", SENSOR_LINKS_SCHEMA, on, through)
+
+    def equipment_rows(self, on=None, through=None) -> DataFrame:
+        return self._rows("equipment_drops", EQUIPMENT_DROPS_SCHEMA, on, through)
+
+    def drop_dates(self, through=None) -> list[dt.date]:
+        """Every arrival date, ascending, from the names of the folders."""
+        names = {
+            name
+            for table in ("log_lines", "sensor_links", "equipment_drops")
+            for name in folder_names(self.spark, f"{self.folder}/{table}")
+            if name.startswith("drop_date=")
+        }
+        dates = sorted(dt.date.fromisoformat(name.partition("=")[2]) for name in names)
+        return [date for date in dates if through is None or date <= through]
 
 
 class RawFiles(DropSource):
@@ -147,7 +175,7 @@ class RawFiles(DropSource):
             if not path_is_missing(error):
                 raise
             # Most drops carry no sensor list.
-            return self.spark.createDataFrame([], SENSOR_LINKS_SCHEMA)
+            return no_rows(self.spark, SENSOR_LINKS_SCHEMA)
         return rows.select(
             drop_date_of_file().alias("drop_date"),
             F.col("sensor_id"),
@@ -163,7 +191,7 @@ class RawFiles(DropSource):
             if not path_is_missing(error):
                 raise
             # Most drops carry no register.
-            return self.spark.createDataFrame([], EQUIPMENT_DROPS_SCHEMA)
+            return no_rows(self.spark, EQUIPMENT_DROPS_SCHEMA)
         return rows.select(
             drop_date_of_file().alias("drop_date"), "equipment_id", "group_name", "name"
         ).where(_drop_filter(on, through))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from py4j.java_gateway import JavaObject
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rigsight.functions.parsing import day_of
@@ -16,11 +18,16 @@ def scan_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that Spark knows to be empty when it plans, so reading it runs nothing."""
+    return spark.range(1).where("false").select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+
+
 def scan_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A whole dataset, or no rows when nothing has been written to ``path`` yet."""
     if has_data_files(spark, path):
         return scan_parquet(spark, path, schema)
-    return spark.createDataFrame([], schema)
+    return no_rows(spark, schema)
 
 
 def window_bounds(run_date: dt.date, days: int) -> tuple[dt.date, dt.date]:
@@ -30,6 +37,13 @@ def window_bounds(run_date: dt.date, days: int) -> tuple[dt.date, dt.date]:
     return run_date - dt.timedelta(days=days - 1), run_date
 
 
+def day_folders(path: str, run_date: dt.date, days: int) -> list[str]:
+    """Folders of the event days in a lookback, whether or not they exist."""
+    first, _ = window_bounds(run_date, days)
+    dates = (first + dt.timedelta(days=n) for n in range(days))
+    return [f"{path}/year={date.year}/month={date.month}/day={date.day}" for date in dates]
+
+
 def scan_recent_days(
     spark: SparkSession, path: str, schema: StructType, run_date: dt.date, days: int = 3
 ) -> DataFrame:
@@ -38,14 +52,13 @@ def scan_recent_days(
     Only the folders of those days are listed; days with no folder are simply absent.
     """
     lo, hi = window_bounds(run_date, days)
-    dates = (lo + dt.timedelta(days=n) for n in range(days))
-    folders = ",".join(f"year={date.year}/month={date.month}/day={date.day}" for date in dates)
+    folders = ",".join(folder[len(path) + 1 :] for folder in day_folders(path, run_date, days))
     try:
         rows = spark.read.schema(schema).option("basePath", path).parquet(f"{path}/{{{folders}}}")
     except AnalysisException as error:
         if not path_is_missing(error):
             raise
-        return spark.createDataFrame([], schema)
+        return no_rows(spark, schema)
     return rows.where(day_of().between(lo, hi))
 
 
@@ -54,13 +67,24 @@ def path_is_missing(error: AnalysisException) -> bool:
     return error.getCondition() == "PATH_NOT_FOUND"
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system that holds ``path``, and ``path`` as it takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in a folder; none if it doesn't exist."""
+    files, folder = hadoop_path(spark, path)
+    return [entry.getPath().getName() for entry in files.listStatus(folder)] if files.exists(folder) else []
+
+
 def has_data_files(spark: SparkSession, path: str) -> bool:
     """Whether a dataset holds committed data files (a bare folder does not count).
 
     The listing stops at the first one.
     """
-    root = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    files, root = hadoop_path(spark, path)
     if not files.exists(root):
         return False
     start = len(files.makeQualified(root).toString())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -11,8 +12,9 @@ from rigsight.operators import reports
 from rigsight.operators.enrich import dedup_by_key
 from rigsight.operators.merge import upsert_rows
 from rigsight.plans import bronze, daily, serving, silver
+from rigsight.schemas import SERVING_COLUMNS
 from rigsight.sources.drops import RawFiles
-from tests.scenario import DROP_1, DROP_2, scenario_lake, write_scenario
+from tests.scenario import DROP_1, DROP_2, log_line, scenario_lake, write_drop, write_scenario
 
 
 def _rows(df):
@@ -68,3 +70,85 @@ def test_lookback_equals_key_dedup_of_full_build(spark, after_first_run):
     full = silver.build_silver_full(spark, lake)
     window = full.where("make_date(year, month, day) BETWEEN DATE'2024-03-09' AND DATE'2024-03-11'")
     assert _rows(dedup_by_key(window.drop("year", "month", "day"))) == changes
+
+
+@pytest.fixture()
+def drops_and_lake(spark, workdir):
+    raw = os.path.join(workdir, "raw")
+    write_scenario(raw)
+    return RawFiles(spark, raw), scenario_lake(os.path.join(workdir, "lake")), raw
+
+
+def _stop_publishing(monkeypatch, stop_at):
+    """Make the next daily runs stop inside their merge."""
+    merge = serving.publish_upsert
+    monkeypatch.setattr(serving, "publish_upsert", lambda *a, **k: merge(*a, **k, stop_at=stop_at))
+
+
+@pytest.mark.parametrize("stop_at", ["prepared", "partly_applied"])
+def test_rerun_keeps_what_later_days_published(spark, drops_and_lake, monkeypatch, stop_at):
+    drops, lake, raw = drops_and_lake
+    daily.run_daily_drop(spark, lake, drops, DROP_1)
+    with monkeypatch.context() as patched:
+        _stop_publishing(patched, stop_at)
+        with pytest.raises(serving.PublishInterrupted):
+            daily.run_daily_drop(spark, lake, drops, DROP_2)
+    next_day = dt.date(2024, 3, 12)
+    write_drop(raw, next_day, [log_line("2024-03-11 22:00:00", 20, "40.0", "0.5")])
+    published = _rows(daily.run_daily_drop(spark, lake, drops, next_day))
+    assert any("40.0" in row for row in published)
+    assert _rows(daily.run_daily_drop(spark, lake, drops, DROP_2)) == published
+
+
+def test_rerun_takes_lines_added_since_the_stop(spark, drops_and_lake, monkeypatch):
+    drops, lake, raw = drops_and_lake
+    daily.run_daily_drop(spark, lake, drops, DROP_1)
+    with monkeypatch.context() as patched:
+        _stop_publishing(patched, "prepared")
+        with pytest.raises(serving.PublishInterrupted):
+            daily.run_daily_drop(spark, lake, drops, DROP_2)
+    write_drop(raw, DROP_2, [log_line("2024-03-11 21:00:00", 20, "41.0", "0.5")])
+    assert daily.run_daily_drop(spark, lake, drops, DROP_2).where("temperature = 41.0").count() == 1
+
+
+def test_first_day_is_built_in_full_until_published(spark, drops_and_lake):
+    drops, lake, _ = drops_and_lake
+    for ingest in (bronze.ingest_equipment, bronze.ingest_log, bronze.ingest_sensors):
+        ingest(spark, lake, drops, DROP_1)
+    silver.build_silver_full(spark, lake)
+    # The run stopped here; the next one starts the date anew.
+    assert daily.run_daily_drop(spark, lake, drops, DROP_1).count() == 10
+
+
+def test_stopped_full_load_is_done_again(spark, drops_and_lake, monkeypatch):
+    drops, lake, _ = drops_and_lake
+    daily.run_daily_drop(spark, lake, drops, DROP_1)
+    full = _rows(serving.read_serving(spark, lake))
+
+    def load_half(spark, path, table, overwrite):
+        half = silver.read_silver(spark, lake).where("day < 10").select(*SERVING_COLUMNS)
+        serving.write_clustered(spark, half, table, overwrite)
+        raise serving.PublishInterrupted("stopped during the load")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(serving, "bulk_load", load_half)
+        with pytest.raises(serving.PublishInterrupted):
+            serving.load_silver(spark, lake)
+    assert _rows(serving.read_serving(spark, lake)) != full
+    assert _rows(daily.run_daily_drop(spark, lake, drops, DROP_1)) == full
+
+
+def test_files_of_a_large_day_hold_separate_equipment(spark, workdir):
+    lake = scenario_lake(os.path.join(workdir, "lake"))
+    rows = spark.range(4000).selectExpr(
+        "CAST(id % 40 AS STRING) AS equipment_id", "CAST(id AS INT) AS sensor_id",
+        "TIMESTAMP'2024-03-10 00:00:00' + make_dt_interval(0, 0, 0, id) AS timestamp",
+        "CAST(1 AS FLOAT) AS temperature", "CAST(1 AS FLOAT) AS vibration", "'G' AS group_name", "'N' AS name",
+    )
+    with serving.session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        table = serving.replace_serving(spark, lake, rows)
+    files = table.select("equipment_id", F.input_file_name().alias("file"))
+    ranges = files.groupBy("file").agg(F.min("equipment_id").alias("first"), F.max("equipment_id").alias("last"))
+    ordered = sorted((r["first"], r["last"]) for r in ranges.collect())
+    assert len(ordered) > 1
+    assert all(before[1] <= after[0] for before, after in zip(ordered, ordered[1:]))
