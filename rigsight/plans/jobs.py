@@ -473,3 +473,13 @@ def backfill_all_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The serving table after every drop is run in date order from an empty lake."""
     drops = _drops(spark, tables_dir)
     return daily.backfill_all_drops(spark, fresh_lake(spark, "backfill_all_drops"), drops)
+
+
+def publish_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The given serving contents after merging every line too late for a daily refresh."""
+    drops = _drops(spark, tables_dir)
+    lake = fresh_lake(spark, "publish_late_lines")
+    bronze.rebuild_bronze_equipment(spark, lake, drops)
+    bronze.rebuild_bronze_sensors(spark, lake, drops)
+    _load_given_serving(spark, lake, tables_dir)
+    return daily.publish_late_lines(spark, lake, drops)

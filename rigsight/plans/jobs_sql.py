@@ -98,7 +98,12 @@ def _change_set(days: int) -> str:
 window_events AS (
   SELECT k.* FROM kept AS k, run
   WHERE CAST(k.ts AS DATE) BETWEEN run.run_date - INTERVAL {days - 1} DAY AND run.run_date),
-window_rows AS ({_enriched('window_events')}),
+{_one_row_per_key('window_events')}"""
+
+
+def _one_row_per_key(events: str) -> str:
+    return f"""
+window_rows AS ({_enriched(events)}),
 change_set AS (
   SELECT equipment_id, sensor_id, timestamp, temperature, vibration, group_name, name, ts
   FROM (
@@ -385,6 +390,16 @@ SERVING_AFTER_LITERAL_UPSERT = _with(
 ) + """
 SELECT * FROM upserted"""
 
+SERVING_AFTER_LATE_LINES = _with(
+    _parsed(),
+    _KEPT,
+    _DIMENSIONS,
+    "late_events AS (SELECT * FROM kept WHERE CAST(ts AS DATE) <= drop_date - INTERVAL 3 DAY)",
+    _one_row_per_key("late_events"),
+    _upserted(True),
+) + """
+SELECT * FROM upserted"""
+
 GROUP_STATS_AFTER_UPSERT = _with(
     _parsed(), _KEPT, _RUN_DATE, _DIMENSIONS, _change_set(3), _upserted(True)
 ) + _group_stats("upserted")

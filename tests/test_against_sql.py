@@ -66,6 +66,7 @@ CHECKS = {
     "resume_interrupted_publish": jobs_sql.SERVING_AFTER_UPSERT,
     "group_failure_stats_after_run": jobs_sql.GROUP_STATS_AFTER_UPSERT,
     "sensor_ranking_after_run": jobs_sql.SENSOR_RANKING_AFTER_UPSERT,
+    "publish_late_lines": jobs_sql.SERVING_AFTER_LATE_LINES,
     "cluster_serving_table": jobs_sql.SERVING_ROWS,
     "dedup_serving_keys": jobs_sql.SERVING_ONE_ROW_PER_KEY,
     "run_daily_drop": jobs_sql.SERVING_AFTER_UPSERT,
@@ -105,6 +106,7 @@ ODD_CHECKS = [
     "publish_serving_upsert",
     "publish_serving_upsert_literal",
     "dedup_serving_keys",
+    "publish_late_lines",
 ]
 
 
