@@ -79,8 +79,8 @@ def test_extra_time_formats(spark, line, expected):
 
 
 def test_ids_written_as_text(spark):
-    texts = [" 12", "012", "12.0", "12 ", "EQ-12", "", None, "n/a", "12.5", "99999999999", "7"]
+    texts = [" 12", "012", "12.0", "12 ", "EQ-12", "", None, "n/a", "12.5", "99999999999", "7", "-5", "+6"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     rows = df.select(read_int_id("t").alias("i"), read_bigint_id("t").alias("b")).collect()
-    assert [r.i for r in rows] == [12, 12, 12, 12, None, None, None, None, 12, None, 7]
-    assert [r.b for r in rows] == [12, 12, 12, 12, None, None, None, None, 12, 99999999999, 7]
+    assert [r.i for r in rows] == [12, 12, 12, 12, None, None, None, None, 12, None, 7, -5, 6]
+    assert [r.b for r in rows] == [12, 12, 12, 12, None, None, None, None, 12, 99999999999, 7, -5, 6]
