@@ -15,10 +15,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rigsight.functions.ids import read_bigint_id
+from rigsight.functions.parsing import event_date
 from rigsight.schemas import EVENT_COLUMNS, KEY_COLUMNS, SERVING_COLUMNS, SURVIVOR_ORDER
 
 def dedup_rows(df: DataFrame) -> DataFrame:
@@ -82,6 +83,47 @@ def enrich_events(
     return attach_equipment(with_owner, register).select(*SERVING_COLUMNS)
 
 
+def _versions(rows: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """What the drops say about each key over time: ``_key``, ``_entries``, ``_since``, ``_until``.
+
+    A drop that repeats the entries of the one before starts no new version. The first
+    version has no start and the last no end. ``_until`` is the day after a version's last.
+    """
+    entries = F.array_sort(F.collect_set(F.struct(*values))).alias("_entries")
+    in_order = Window.partitionBy("_key").orderBy("drop_date")
+    per_drop = rows.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key"), "drop_date").agg(entries)
+    before = per_drop.withColumn("_before", F.lag("_entries").over(in_order))
+    changes = before.where(~F.col("_entries").eqNullSafe(F.col("_before")))
+    return changes.select(
+        "_key",
+        "_entries",
+        F.when(F.col("_before").isNotNull(), F.col("drop_date")).alias("_since"),
+        F.lead("drop_date").over(in_order).alias("_until"),
+    )
+
+
+def _attach_version(df: DataFrame, key: Column, versions: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Left join to the entries in force on each event's day, one row per entry."""
+    day = event_date()
+    in_force = (F.col("_since").isNull() | (day >= F.col("_since"))) & (F.col("_until").isNull() | (day < F.col("_until")))
+    joined = df.join(versions, (key == F.col("_key")) & in_force, "left")
+    return joined.select(*df.columns, F.explode_outer("_entries").alias("_entry")).select(
+        *df.columns, *[F.col(f"_entry.{value}").alias(value) for value in values]
+    )
+
+
+def enrich_as_of_event(events: DataFrame, links: DataFrame, register: DataFrame) -> DataFrame:
+    """Events with the owner their sensor had, and the group and name that owner had, on the event's day.
+
+    ``links`` and ``register`` carry the ``drop_date`` of each entry. The latest drop up to
+    the event's day that names the sensor (or equipment) counts, or the first one if all
+    came later. An event multiplies only where that one drop lists several entries.
+    """
+    owned = _attach_version(events, F.col("sensor_id"), _versions(links, "sensor_id", ["equipment_id"]), ["equipment_id"])
+    described = _versions(register, "equipment_id", ["group_name", "name"])
+    return _attach_version(owned, read_bigint_id("equipment_id"), described, ["group_name", "name"]).select(*SERVING_COLUMNS)
+
+
 def dedup_by_key(
     df: DataFrame,
     keys: Sequence[str] = tuple(KEY_COLUMNS),

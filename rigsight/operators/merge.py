@@ -53,6 +53,16 @@ def upsert_rows(
     return kept.unionByName(changes.select(*target.columns))
 
 
+def subtract_events(events: DataFrame, removed: DataFrame) -> DataFrame:
+    """``events`` without one row for each equal row of ``removed``; further copies stay.
+
+    Readings are compared as text, since grouping would turn a ``-0.0`` into ``0.0``.
+    """
+    readings = ("temperature", "vibration")
+    left, right = (rows.withColumns({c: F.col(c).cast("string") for c in readings}) for rows in (events, removed))
+    return left.exceptAll(right.select(*left.columns)).withColumns({c: F.col(c).cast("float") for c in readings})
+
+
 def union_slices(slices: Iterable[DataFrame]) -> DataFrame:
     """UNION ALL of any number of slices with the same columns; duplicates stay."""
     return reduce(lambda left, right: left.unionByName(right), slices)

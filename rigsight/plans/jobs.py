@@ -20,10 +20,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rigsight.functions.ids import read_int_id
 from rigsight.functions.parsing import EXTRA_TIME_FORMATS, day_of, parse_sensor_log
 from rigsight.operators import audits, reports
-from rigsight.operators.enrich import dedup_by_key, dedup_events, dedup_rows, enrich_events
-from rigsight.plans import bronze, daily, serving, silver
+from rigsight.operators.enrich import dedup_by_key, dedup_events, dedup_rows, enrich_as_of_event, enrich_events
+from rigsight.plans import bronze, corrections, daily, serving, silver, summary
 from rigsight.plans.layout import Lake
 from rigsight.schemas import EVENT_COLUMNS, SERVING_SCHEMA
 from rigsight.session import configure, scratch_dir
@@ -31,6 +32,8 @@ from rigsight.sources.drops import LandedTables
 from rigsight.sources.lake import window_bounds
 
 BACKFILL_WINDOW_DAYS = 10
+# The drop that ``withdraw_faulty_drop`` takes back.
+FAULTY_DROP = dt.date(2024, 6, 17)
 
 
 def serving_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -277,6 +280,13 @@ def sensor_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.sensor_fanout(links, register)
 
 
+def enrich_failures_as_of_event(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct failure with the owner, group and name in force when it happened."""
+    drops = _drops(spark, tables_dir)
+    links = drops.sensor_links().withColumn("sensor_id", read_int_id("sensor_id"))
+    return enrich_as_of_event(dedup_events(_kept_events(drops)), links, drops.equipment_rows())
+
+
 # Silver
 
 
@@ -483,3 +493,37 @@ def publish_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     bronze.rebuild_bronze_sensors(spark, lake, drops)
     _load_given_serving(spark, lake, tables_dir)
     return daily.publish_late_lines(spark, lake, drops)
+
+
+def refresh_failure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily counts per equipment and sensor after the run date's merge."""
+    lake, run_date = _upsert_lake(spark, tables_dir, "refresh_failure_summary")
+    summary.build_summary(spark, lake)
+    serving.publish_upsert(spark, lake, f"{run_date.isoformat()}#1")
+    return summary.refresh_summary(spark, lake)
+
+
+# Corrections
+
+
+def repair_unmapped_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Serving published with only the first lists, then repaired with those of all drops."""
+    drops = _drops(spark, tables_dir)
+    lake = fresh_lake(spark, "repair_unmapped_failures")
+    first = drops.sensor_links().agg(F.min("drop_date").alias("d")).first().d
+    bronze.rebuild_bronze_failures(spark, lake, drops)
+    bronze.rebuild_bronze_sensors(spark, lake, drops, through=first)
+    bronze.rebuild_bronze_equipment(spark, lake, drops, through=first)
+    silver.build_silver_full(spark, lake)
+    serving.load_silver(spark, lake)
+    bronze.rebuild_bronze_sensors(spark, lake, drops)
+    bronze.rebuild_bronze_equipment(spark, lake, drops)
+    return corrections.repair_unmapped(spark, lake, drops.equipment_rows(through=first))
+
+
+def withdraw_faulty_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Serving built from every drop, after the drop of ``FAULTY_DROP`` is taken back."""
+    drops, lake = _bronze_lake(spark, tables_dir, "withdraw_faulty_drop")
+    silver.build_silver_full(spark, lake)
+    serving.load_silver(spark, lake)
+    return corrections.withdraw_drop(spark, lake, drops, FAULTY_DROP)

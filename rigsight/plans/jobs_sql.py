@@ -484,3 +484,65 @@ FROM (
 )
 GROUP BY sensor_id
 """
+
+FAILURES_AS_OF_EVENT = _with(_parsed(), _KEPT) + f"""
+, events AS (
+  SELECT DISTINCT timestamp, sensor_id, temperature, vibration, CAST(ts AS DATE) AS day FROM kept),
+links AS (
+  SELECT DISTINCT drop_date, {_read_int('sensor_id')} AS sensor_id, equipment_id FROM sensor_links),
+link_drops AS (
+  SELECT sensor_id, day, coalesce(max(drop_date) FILTER (WHERE drop_date <= day), min(drop_date)) AS chosen
+  FROM (SELECT DISTINCT sensor_id, day FROM events) AS d JOIN links USING (sensor_id)
+  GROUP BY sensor_id, day),
+owned AS (
+  SELECT e.*, l.equipment_id, {_read_bigint('l.equipment_id')} AS number
+  FROM events AS e
+  LEFT JOIN link_drops AS c ON c.sensor_id = e.sensor_id AND c.day = e.day
+  LEFT JOIN links AS l ON l.sensor_id = e.sensor_id AND l.drop_date = c.chosen),
+register AS (SELECT DISTINCT drop_date, equipment_id AS number, group_name, name FROM equipment_drops),
+register_drops AS (
+  SELECT number, day, coalesce(max(drop_date) FILTER (WHERE drop_date <= day), min(drop_date)) AS chosen
+  FROM (SELECT DISTINCT number, day FROM owned) AS d JOIN register USING (number)
+  GROUP BY number, day)
+SELECT o.equipment_id, o.sensor_id, o.timestamp, o.temperature, o.vibration, r.group_name, r.name
+FROM owned AS o
+LEFT JOIN register_drops AS c ON c.number = o.number AND c.day = o.day
+LEFT JOIN register AS r ON r.number = o.number AND r.drop_date = c.chosen"""
+
+DAILY_COUNTS_AFTER_UPSERT = _with(
+    _parsed(), _KEPT, _RUN_DATE, _DIMENSIONS, _change_set(3), _upserted(True)
+) + """
+SELECT CAST(timezone('UTC', timestamp) AS DATE) AS event_date, equipment_id, sensor_id,
+       count(*) AS failure_count
+FROM upserted GROUP BY ALL"""
+
+SERVING_WITH_LATE_OWNERS = _with(_parsed(), _KEPT, _DIMENSIONS, _SILVER_FULL) + f"""
+, first_drop AS (SELECT min(drop_date) AS day FROM sensor_links),
+first_links AS (
+  SELECT DISTINCT equipment_id, {_read_int('sensor_id')} AS sensor_id
+  FROM sensor_links, first_drop WHERE drop_date = day),
+first_register AS (
+  SELECT DISTINCT equipment_id, group_name, name, true AS known FROM equipment_drops, first_drop WHERE drop_date <= day),
+published AS (
+  SELECT l.equipment_id, e.sensor_id, e.timestamp, e.temperature, e.vibration, r.group_name, r.name, r.known
+  FROM events AS e
+  LEFT JOIN first_links AS l ON l.sensor_id = e.sensor_id
+  LEFT JOIN first_register AS r ON r.equipment_id = {_read_bigint('l.equipment_id')}),
+unmapped AS (
+  SELECT DISTINCT timestamp, sensor_id, coalesce(CAST(temperature AS VARCHAR), '') AS t,
+         coalesce(CAST(vibration AS VARCHAR), '') AS v
+  FROM published WHERE known IS NULL),
+tagged AS (
+  SELECT {_SERVING_COLUMNS}, false AS repaired FROM published
+  UNION ALL SELECT {_SERVING_COLUMNS}, true FROM silver)
+SELECT {_SERVING_COLUMNS} FROM tagged
+WHERE repaired = ((timestamp, sensor_id, coalesce(CAST(temperature AS VARCHAR), ''),
+                   coalesce(CAST(vibration AS VARCHAR), '')) IN (SELECT (timestamp, sensor_id, t, v) FROM unmapped))"""
+
+_WITHOUT_FAULTY_DROP = """
+log_lines AS (SELECT * FROM main.log_lines WHERE drop_date <> DATE '2024-06-17'),
+sensor_links AS (SELECT * FROM main.sensor_links WHERE drop_date <> DATE '2024-06-17'),
+equipment_drops AS (SELECT * FROM main.equipment_drops WHERE drop_date <> DATE '2024-06-17')"""
+
+SERVING_WITHOUT_FAULTY_DROP = _with(_WITHOUT_FAULTY_DROP, _parsed(), _KEPT, _DIMENSIONS, _SILVER_FULL) + f"""
+SELECT {_SERVING_COLUMNS} FROM silver"""

@@ -89,6 +89,15 @@ class Lake:
         """The serving table's seven data columns, the name reports read."""
         return f"{self.serving_db}.{self.table}"
 
+    @property
+    def summary_table(self) -> str:
+        """Daily failure counts per equipment and sensor."""
+        return f"{self.serving_db}.{self.table}_daily"
+
+    @property
+    def summary_location(self) -> str:
+        return self._path("warehouse", self.serving_db, f"{self.table}_daily")
+
     @property
     def staging_table(self) -> str:
         return f"{self.staging_db}.{self.table}"

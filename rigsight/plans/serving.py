@@ -26,8 +26,9 @@ and is ordered by them.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -282,6 +283,23 @@ def publish_serving(spark: SparkSession, lake: Lake, full_build: bool, null_safe
     return publish_upsert(spark, lake, null_safe=null_safe)
 
 
+def replace_days(spark: SparkSession, lake: Lake, rows: DataFrame, days: Iterable[dt.date] = ()) -> None:
+    """Replace the event days that ``rows`` fall on, as one journaled write.
+
+    ``days`` may name further days; those that ``rows`` leave out become empty.
+    """
+    write_id = _new_write_id()
+    _prepare(spark, lake, rows, write_id, DAYS_PREPARED)
+    _apply(spark, lake, write_id, DAYS_PREPARED)
+    if days := set(days):
+        prepared = scan_parquet(spark, lake.pending, SERVING_SCHEMA).select(event_date().alias("d")).distinct()
+        for day in days - {row.d for row in prepared.collect()}:
+            spark.sql(
+                f"INSERT OVERWRITE {lake.serving_table} PARTITION (year = {day.year}, month = {day.month}, day = {day.day}) "
+                f"SELECT {', '.join(SERVING_COLUMNS)} FROM {lake.staging_table} WHERE false"
+            )
+
+
 def dedup_serving(spark: SparkSession, lake: Lake) -> DataFrame:
     """Leave one row per key in serving, rewriting only days that hold repeated keys."""
     ensure_tables(spark, lake)
@@ -295,9 +313,7 @@ def dedup_serving(spark: SparkSession, lake: Lake) -> DataFrame:
     days = [r.d for r in repeated.select(event_date().alias("d")).distinct().collect()]
     if days:
         affected = table.where(day_of().isin(days)).select(*SERVING_COLUMNS)
-        write_id = _new_write_id()
-        _prepare(spark, lake, dedup_by_key(affected), write_id, DAYS_PREPARED)
-        _apply(spark, lake, write_id, DAYS_PREPARED)
+        replace_days(spark, lake, dedup_by_key(affected))
     return read_serving(spark, lake)
 
 

@@ -127,6 +127,7 @@ def _refresh_window(
     dims: Dimensions | None = None,
 ) -> DataFrame | None:
     if not has_recent_failures(spark, lake, run_date, days):
+        overwrite_change_set(no_rows(spark, SERVING_SCHEMA), lake.change_set)
         return None
     changes, used = window_changes(spark, lake, run_date, days, dims)
     try:
@@ -147,13 +148,11 @@ def build_silver_incremental(
 ) -> DataFrame:
     """Rebuild the window's days of silver and write them as the change set.
 
-    Returns the change set. An empty window (no bronze rows on those days) writes
-    nothing and returns no rows.
+    Returns the change set. An empty window (no bronze rows on those days) leaves
+    silver as it is and an empty change set, so a merge that follows changes nothing.
     """
-    change_set = _refresh_window(spark, lake, run_date, days)
-    if change_set is None:
-        return no_rows(spark, SERVING_SCHEMA)
-    return change_set
+    _refresh_window(spark, lake, run_date, days)
+    return read_change_set(spark, lake)
 
 
 def silver_exists(spark: SparkSession, lake: Lake) -> bool:

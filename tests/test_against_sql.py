@@ -71,6 +71,10 @@ CHECKS = {
     "dedup_serving_keys": jobs_sql.SERVING_ONE_ROW_PER_KEY,
     "run_daily_drop": jobs_sql.SERVING_AFTER_UPSERT,
     "replay_daily_drop": jobs_sql.SERVING_AFTER_UPSERT,
+    "enrich_failures_as_of_event": jobs_sql.FAILURES_AS_OF_EVENT,
+    "refresh_failure_summary": jobs_sql.DAILY_COUNTS_AFTER_UPSERT,
+    "repair_unmapped_failures": jobs_sql.SERVING_WITH_LATE_OWNERS,
+    "withdraw_faulty_drop": jobs_sql.SERVING_WITHOUT_FAULTY_DROP,
 }
 
 ORDERED = {
@@ -107,6 +111,10 @@ ODD_CHECKS = [
     "publish_serving_upsert_literal",
     "dedup_serving_keys",
     "publish_late_lines",
+    "enrich_failures_as_of_event",
+    "refresh_failure_summary",
+    "repair_unmapped_failures",
+    "withdraw_faulty_drop",
 ]
 
 
