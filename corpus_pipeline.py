@@ -1,9 +1,9 @@
 """From raw documents to packed tokens: the stages of corpus preparation, in order.
 
 Each stage takes ``(spark, docs, tables_dir)``, works on all that the one before it kept,
-and returns the columns of ``docs``; the last returns tokens. Stages find their documents
-by ``doc_id``: deduplication keeps rows without one, and rows that repeat both id and
-text count once. Null texts have no language and go first.
+and returns the columns of ``docs``; the last returns tokens. Stages that choose among
+documents number the rows first and find them by that number, so a missing or repeated
+``doc_id`` makes no difference. Null texts have no language and go first.
 Every stage turns an empty table into an empty one.
 """
 
@@ -21,11 +21,9 @@ from rigsight.llm.storage import written
 LEAST_LANGUAGE_SCORE = 0.05
 
 
-def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in a table of ids, and all that have none."""
-    # the join has dealt the rows out by id, so dropping repeated ones moves no data
-    named = docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return named.select(docs.columns).unionByName(docs.where("doc_id is null"))
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Each row as ``doc`` with a ``row`` number of its own, written so that the numbers stay."""
+    return written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,20 +34,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    kept = exact_dedup.find_duplicates(docs).where("kept").select("doc_id")
-    return _with_ids(docs, kept)
+    numbered = _numbered(docs)
+    found = exact_dedup.find_duplicates(numbered.select("row", "doc.doc_id", "doc.text"), row_key="row")
+    return numbered.join(found.where("kept").select("row"), "row", "left_semi").select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    linked = near_duplicates.link_documents(docs)
-    return _with_ids(docs, linked.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id"))
+    """Keep one document of each group of near duplicates, the one with the smallest id."""
+    numbered = _numbered(docs)
+    found = near_duplicates.link_documents(numbered.select("row", "doc.doc_id", "doc.text"), row_key="row")
+    return numbered.join(found.where("kept").select("row"), "row", "left_semi").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take each document as often as the mix of sources says: not at all, once, or several times."""
-    copies = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("of")).agg(F.max("copies").alias("copies")).where("copies > 0")
-    taken = docs.select(F.struct("*").alias("doc")).join(copies, F.col("doc.doc_id").eqNullSafe(F.col("of")))
+    numbered = _numbered(docs)
+    mixed = mixing.mix_sources(numbered.select("row", "doc.doc_id", "doc.source", "doc.text"), row_key="row")
+    taken = numbered.join(mixed.where("copies > 0").select("row", "copies"), "row")
     return taken.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 

@@ -188,16 +188,17 @@ def _join_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield from _batches(rows(), pa.schema([("lead", pa.int64()), *BEST, ("content_sha256", pa.string())]))
 
 
-def find_duplicates(docs: DataFrame) -> DataFrame:
+def find_duplicates(docs: DataFrame, row_key: str | None = None) -> DataFrame:
     """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``content_sha256``.
 
     Texts are equal if they are identical without their blanks, tabs and line breaks
     (U+0009 to U+000D). Of equal texts the longest original stays, then the smallest
     ``doc_id`` (missing ids last), then any one of the repeated rows, so exactly one row
     of a group is ``kept``. A null text counts as empty; an empty table gives an empty result.
+    ``row_key`` names a column of distinct whole numbers, which then comes first in the result.
     """
     text = F.coalesce("text", F.lit(""))
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), text.alias("text"))
+    numbered = docs.select((F.col(row_key) if row_key else F.monotonically_increasing_id()).alias("row"), F.col("doc_id").cast("long"), text.alias("text"))
     records = numbered.select(
         "row",
         "doc_id",
@@ -213,5 +214,10 @@ def find_duplicates(docs: DataFrame) -> DataFrame:
     leaders = joined.where("content is not null").select("doc_id", F.col("lead").alias("row"), "rows", "keep_chars", "keep_id", "keep_row", "content")
     groups = leaders.repartition(F.xxhash64("content")).mapInArrow(_join_leaders, f"lead long, {BEST_DDL}, content_sha256 string")
     return joined.select("row", "doc_id", "lead").join(groups, "lead").select(
-        "doc_id", "keep_id", F.col("rows").alias("group_size"), (F.col("row") == F.col("keep_row")).alias("kept"), "content_sha256"
+        *([F.col("row").alias(row_key)] if row_key else []),
+        "doc_id",
+        "keep_id",
+        F.col("rows").alias("group_size"),
+        (F.col("row") == F.col("keep_row")).alias("kept"),
+        "content_sha256",
     )

@@ -95,7 +95,8 @@ def pivot(sizes: list[int], fractions: list[float], random: np.random.Generator)
 
 def _settle(group: pa.Table) -> pa.Table:
     """Settle all documents of one part but one, or all if it is the source's only part."""
-    group = group.sort_by([("size", "descending"), ("doc_id", "ascending")])
+    row = [("row", "ascending")] if "row" in group.column_names else []
+    group = group.sort_by([("size", "descending"), ("doc_id", "ascending"), *row])
     first = group.slice(0, 1).to_pylist()[0]
     seed = xxhash.xxh3_64_intdigest(f"{first['source']}/{first['part']}/{first['parts']}")
     random = np.random.default_rng(seed)
@@ -109,28 +110,30 @@ def _settle(group: pa.Table) -> pa.Table:
     return group.set_column(at("copies"), "copies", pa.array(copies, pa.int32())).set_column(at("fraction"), "fraction", pa.array(left))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_copies: int = MOST_COPIES) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_copies: int = MOST_COPIES, row_key: str | None = None) -> DataFrame:
     """``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies`` of every document.
 
     Sizes count words; a null text has none, and documents without words are never
     taken. Documents without a source form one of their own. Reruns make the same
     choice; repeated rows are rounded one by one. An empty table gives an empty result.
+    ``row_key`` names a column of distinct whole numbers, which then comes first in the result.
     """
-    sized = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), word_count(F.col("text")).alias("size"))
+    row, row_ddl = ([F.col(row_key).cast("long").alias("row")], "row long, ") if row_key else ([], "")
+    sized = docs.select(*row, F.col("doc_id").cast("long"), F.col("source").cast("string"), word_count(F.col("text")).alias("size"))
     sized = written(sized, "sizes")
     targets = source_targets(sized, weights, most_copies).withColumnRenamed("source", "of")
     due = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     parts = F.ceil(F.col("documents") / GROUP_DOCUMENTS)
     rows = sized.join(targets, F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "source", "size", "source_size", "target",
+        *(["row"] if row_key else []), "doc_id", "source", "size", "source_size", "target",
         parts.alias("parts"),
-        F.pmod(F.xxhash64("doc_id", "size"), parts).alias("part"),
+        F.pmod(F.xxhash64(*(["row"] if row_key else []), "doc_id", "size"), parts).alias("part"),
         F.floor(due).cast("int").alias("copies"),
         (due - F.floor(due)).alias("fraction"),
     )
     settled, most_parts = [], math.inf
     while most_parts > 1:
-        rows = written(rows.groupBy("source", "part").applyInArrow(_settle, _ROW), "mixed")
+        rows = written(rows.groupBy("source", "part").applyInArrow(_settle, row_ddl + _ROW), "mixed")
         settled.append(rows.where("fraction = 0"))
         rows = rows.where("fraction > 0")
         most_parts = rows.agg(F.max("parts")).first()[0] or 0
@@ -138,4 +141,4 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_copies
     mixed = settled[0]
     for later in settled[1:]:
         mixed = mixed.union(later)
-    return mixed.select("doc_id", "source", "size", "source_size", "target", "copies")
+    return mixed.select(*([F.col("row").alias(row_key)] if row_key else []), "doc_id", "source", "size", "source_size", "target", "copies")

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rigsight.llm.components import connected_components
@@ -47,7 +47,7 @@ def band_keys(found: np.ndarray) -> np.ndarray:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size, a hash of the whole set (null if empty) and the band keys of each text."""
+    """Size, a hash of the whole set (null if empty) and the band keys of each text, after its other columns."""
     for batch in batches:
         sizes, sets, keys = [], [], []
         for text in batch["text"].to_pylist():
@@ -55,8 +55,9 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes.append(len(found))
             sets.append(int(mix(np.bitwise_xor.reduce(mix(found)) + found.sum()[None]).view(np.int64)[0]) if len(found) else None)
             keys.append(band_keys(found) if len(found) else np.empty(0, np.int64))
-        columns = [batch["doc_id"], batch["key"], pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "n_shingles", "node", "bands"])
+        others = [name for name in batch.schema.names if name != "text"]
+        columns = [*map(batch.column, others), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, [*others, "n_shingles", "node", "bands"])
 
 
 def _join_chunk(group: pa.Table) -> pa.Table:
@@ -93,7 +94,12 @@ def _join_large_blocks(members: DataFrame, links: DataFrame) -> DataFrame:
     return links.union(_links(together))
 
 
-def link_documents(docs: DataFrame) -> DataFrame:
+def _keyed_columns() -> list[Column]:
+    text = F.coalesce("text", F.lit(""))
+    return [F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("key")]
+
+
+def link_documents(docs: DataFrame, row_key: str | None = None) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable by links.
 
     A shingle is five words; words are runs without blank, tab or line break, with A-Z
@@ -101,10 +107,14 @@ def link_documents(docs: DataFrame) -> DataFrame:
     words, or a null text, has no shingle and is linked with nothing. Repeated rows are
     linked with each other. Documents without an id take part; a component of only such
     documents has no id. An empty table gives an empty result.
+
+    ``row_key`` names a column of distinct whole numbers. It then comes first in the result,
+    and ``kept`` last: true for one row of each component, the one with the smallest
+    ``doc_id`` (missing ids last), then the smallest key.
     """
-    text = F.coalesce("text", F.lit(""))
-    keyed = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("key"))
-    sketches = written(keyed.mapInArrow(_sketches, "doc_id long, key long, n_shingles long, node long, bands array<long>"), "sketches")
+    keyed = docs.select(*_keyed_columns())
+    rows, row_ddl = (keyed, "") if row_key is None else (docs.select(F.col(row_key).cast("long").alias("row"), *_keyed_columns()), "row long, ")
+    sketches = written(rows.mapInArrow(_sketches, f"{row_ddl}doc_id long, key long, n_shingles long, node long, bands array<long>"), "sketches")
 
     # one document stands for each distinct set
     sets = sketches.where("node is not null").groupBy("node").agg(F.min(F.struct("key", "doc_id", "n_shingles")).alias("of"))
@@ -125,7 +135,11 @@ def link_documents(docs: DataFrame) -> DataFrame:
         links = connected_components(links).select("node", F.col("root").alias("other"))
 
     linked = sketches.drop("key", "bands").join(links.distinct(), "node", "left").withColumn("root", F.coalesce("other", "node"))
-    names = linked.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return linked.join(names, "root", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
-    )
+    first = [F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")] if row_key else []
+    names = linked.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"), *first)
+    found = linked.join(names, "root", "left")
+    component = F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
+    if row_key is None:
+        return found.select("doc_id", "n_shingles", component)
+    kept = F.col("root").isNull() | (F.col("row") == F.col("first.row"))
+    return found.select(F.col("row").alias(row_key), "doc_id", "n_shingles", component, kept.alias("kept"))

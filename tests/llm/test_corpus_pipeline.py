@@ -51,3 +51,23 @@ def test_whole_run_and_round_trip(spark, small_tables):
 def test_stages_on_an_empty_table(spark):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, spark.createDataFrame([], COLUMNS), "").count() == 0
+
+
+def test_rows_without_or_with_repeated_ids_are_judged_one_by_one(spark):
+    chosen = random.Random(3)
+    first, second, third = (sentences(chosen, 80) for _ in range(3))
+    texts = [(None, first), (None, first), (None, first + " indeed"), (1, first), (None, second), (None, second + " indeed"), (7, third), (7, third + " indeed")]
+    docs = spark.createDataFrame([(doc_id, text, "en", "s", len(text), 1, "x") for doc_id, text in texts], COLUMNS)
+    stages = dict(corpus_pipeline.STAGES)
+    distinct = stages["exact copies"](spark, docs, "")
+    assert sorted(row.text for row in distinct.collect()) == sorted({text for _, text in texts})
+    kept = stages["near duplicates"](spark, distinct, "").collect()
+    assert len(kept) == 3 and {row.text.removesuffix(" indeed") for row in kept} == {first, second, third}
+    assert [row.doc_id for row in kept if row.text.startswith(first)] == [1]
+
+
+def test_mix_hits_its_target_without_ids(spark):
+    chosen = random.Random(4)
+    rows = [(None, sentences(chosen, 50), "en", f"s{n % 3}", 1, 1, "x") for n in range(300)]
+    mixed = dict(corpus_pipeline.STAGES)["mix"](spark, spark.createDataFrame(rows, COLUMNS), "").collect()
+    assert len(mixed) == pytest.approx(300, abs=3)
