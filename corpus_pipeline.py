@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from rigsight.llm import bpe, exact_dedup, language, mixing, near_duplicates
 from rigsight.llm.storage import written
 
-#: Texts whose score is below this resemble no language that was learned.
-LEAST_LANGUAGE_SCORE = 0.05
+#: Texts whose score is below this resemble no language that was learned. It is six standard
+#: deviations of the score of unrelated texts; sentences of a learned language score 0.2 and more.
+LEAST_LANGUAGE_SCORE = 0.1
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -27,8 +28,14 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leave out texts without letters and those that resemble no language of the corpus."""
-    found = language.prediction(F.col("text"), language.learn(docs))
+    """Leave out texts without letters and those that resemble no language of the corpus.
+
+    If no document names its language, there is nothing to compare with and all texts with letters stay.
+    """
+    profiles = language.learn(docs)
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.prediction(F.col("text"), profiles)
     return docs.where((found.lang != language.UNDETERMINED) & (found.score >= LEAST_LANGUAGE_SCORE))
 
 

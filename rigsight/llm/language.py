@@ -4,6 +4,10 @@ Every letter has a fixed random vector of +1 and -1. An n-gram is the product of
 letters' vectors, each rotated by its place in the n-gram; a text is the sum of its
 n-grams, a language the sum of its texts. The language whose vector has the largest
 cosine with that of a text is the prediction.
+
+Sums are linear, so n-grams are counted first and each distinct one is bound only once.
+The vectors of different n-grams are nearly orthogonal: the length of a text's vector is
+that of its counts times the root of the number of dimensions.
 """
 
 from __future__ import annotations
@@ -17,11 +21,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DIMENSIONS = 512
+#: Unrelated texts have a cosine of 0 with a standard deviation of one over the root of this number.
+DIMENSIONS = 4096
 #: Letters whose code points differ by a multiple of this number share a vector; 0 stands for all else.
 LETTERS = 163
 #: Texts are turned into vectors together, up to about so many characters.
 BLOCK_CHARS = 1_000_000
+#: A worker keeps about so many scores of n-grams.
+KEPT_SCORES = 20_000_000
 #: About so many documents of each language are learned from.
 DOCUMENTS_PER_LANGUAGE = 5_000
 UNDETERMINED = "und"
@@ -40,8 +47,8 @@ def _letter_vectors() -> np.ndarray:
     return np.stack([np.roll(vectors, places, axis=1) for places in (2, 1, 0)])
 
 
-def text_vectors(texts: list[str]) -> np.ndarray:
-    """The vector of each text; all zero for a text without a letter."""
+def gram_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams around the letters of some texts, and how often each text has them [text, n-gram]."""
     base = LETTERS + 1
     rows, grams = [], []
     for row, text in enumerate(texts):
@@ -59,11 +66,59 @@ def text_vectors(texts: list[str]) -> np.ndarray:
     place = np.empty(base**3, np.int32)
     place[distinct] = np.arange(len(distinct))
     counts = np.bincount(row * len(distinct) + place[gram], minlength=len(texts) * len(distinct))
+    return distinct, counts.reshape(len(texts), -1).astype(np.float32)
+
+
+def gram_vectors(grams: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """The vectors of n-grams, a slice of them at a time."""
+    base = LETTERS + 1
     first, second, third = _letter_vectors()
-    bound = first[distinct // base**2]
-    bound *= second[distinct // base % base]
-    bound *= third[distinct % base]
-    return counts.reshape(len(texts), -1).astype(np.float32) @ bound
+    for at in range(0, len(grams), 1024):
+        part = slice(at, at + 1024)
+        bound = first[grams[part] // base**2]
+        bound *= second[grams[part] // base % base]
+        bound *= third[grams[part] % base]
+        yield part, bound
+
+
+def summed_vectors(grams: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The sum of n-gram vectors for each row of weights [row, n-gram]."""
+    total = np.zeros((len(weights), DIMENSIONS), np.float32)
+    for part, bound in gram_vectors(grams):
+        total += weights[:, part] @ bound
+    return total
+
+
+def text_vectors(texts: list[str]) -> np.ndarray:
+    """The vector of each text; all zero for a text without a letter."""
+    return summed_vectors(*gram_counts(texts))
+
+
+class GramScores:
+    """What each n-gram adds to the likeness of a text to each prototype, kept once it is known."""
+
+    def __init__(self, prototypes: np.ndarray):
+        self._prototypes = prototypes
+        self._forget()
+
+    def _forget(self) -> None:
+        self._place = np.full((LETTERS + 1) ** 3, -1, np.int32)
+        self._known = np.empty((0, len(self._prototypes)), np.float32)
+
+    def of(self, grams: np.ndarray) -> np.ndarray:
+        """Products with the prototypes [n-gram, language]."""
+        if self._known.size > KEPT_SCORES:
+            self._forget()
+        new = grams[self._place[grams] < 0]
+        if len(new):
+            self._place[new] = np.arange(len(self._known), len(self._known) + len(new))
+            self._known = np.concatenate([self._known, *(bound @ self._prototypes.T for _, bound in gram_vectors(new))])
+        return self._known[self._place[grams]]
+
+
+@lru_cache(maxsize=1)
+def _gram_scores(prototypes: bytes) -> GramScores:
+    return GramScores(np.frombuffer(prototypes, np.float32).reshape(-1, DIMENSIONS))
 
 
 def _blocks(texts: list[str]) -> Iterator[list[str]]:
@@ -93,15 +148,16 @@ class LanguageProfiles:
 
     def predict(self, texts: list[str]) -> Iterator[tuple[str, float]]:
         """Language and cosine (0 to 1) of each text."""
+        if not self.languages:
+            yield from [(UNDETERMINED, 0.0)] * len(texts)
+            return
+        scores = _gram_scores(self.prototypes.tobytes())
         for block in _blocks(texts):
-            vectors = _unit(text_vectors(block))
-            if not self.languages:
-                yield from [(UNDETERMINED, 0.0)] * len(block)
-                continue
-            cosines = vectors @ self.prototypes.T
-            for vector, cosine in zip(vectors, cosines):
+            grams, counts = gram_counts(block)
+            cosines = _unit(counts) @ scores.of(grams) / np.sqrt(DIMENSIONS)
+            for lettered, cosine in zip(counts.any(axis=1), cosines):
                 best = int(cosine.argmax())
-                yield (self.languages[best], float(min(max(cosine[best], 0), 1))) if vector.any() else (UNDETERMINED, 0.0)
+                yield (self.languages[best], float(min(max(cosine[best], 0), 1))) if lettered else (UNDETERMINED, 0.0)
 
 
 def learn(labelled: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> LanguageProfiles:
@@ -117,13 +173,17 @@ def learn(labelled: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> La
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            languages, texts = batch["lang"].to_pylist(), batch["text"].to_pylist()
+            languages, texts = np.array(batch["lang"].to_pylist(), object), batch["text"].to_pylist()
             at = 0
             for block in _blocks(texts):
+                grams, counts = gram_counts(block)
                 # a text counts by its direction, so that long ones don't outweigh the rest
-                for vector in _unit(text_vectors(block)):
-                    totals[languages[at]] = totals.get(languages[at], 0) + vector.astype(np.float64)
-                    at += 1
+                directions, of = _unit(counts), languages[at : at + len(block)]
+                at += len(block)
+                names = sorted(set(of))
+                weights = np.stack([directions[of == name].sum(axis=0) for name in names])
+                for name, vector in zip(names, summed_vectors(grams, weights)):
+                    totals[name] = totals.get(name, 0) + vector.astype(np.float64)
         yield pa.RecordBatch.from_pydict(
             {"lang": pa.array(list(totals), pa.string()), "total": pa.array([v.tolist() for v in totals.values()], pa.list_(pa.float64()))}
         )

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -71,3 +72,23 @@ def test_mix_hits_its_target_without_ids(spark):
     rows = [(None, sentences(chosen, 50), "en", f"s{n % 3}", 1, 1, "x") for n in range(300)]
     mixed = dict(corpus_pipeline.STAGES)["mix"](spark, spark.createDataFrame(rows, COLUMNS), "").collect()
     assert len(mixed) == pytest.approx(300, abs=3)
+
+
+def test_unlabelled_corpus_keeps_all_texts_with_letters(spark):
+    texts = ["plain words", "простые слова", "12 -- 34", "", None]
+    docs = spark.createDataFrame([(n, text, None, "s", 1, 1, "x") for n, text in enumerate(texts)], COLUMNS)
+    assert [row.text for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == texts[:2]
+
+
+def test_language_threshold_parts_held_out_from_foreign_texts(spark, small_tables):
+    docs = spark.read.parquet(f"{small_tables}/documents.parquet").where("length(text) > 100").select("doc_id", "text", "lang")
+    chosen = random.Random(5)
+    # made-up foreign texts: random Russian words, in a script that no document has
+    russian = "и в не на я что он как это по но они мы все она так его за был человек время рука дело жизнь день голова".split()
+    foreign = [(-1 - n, " ".join(chosen.choices(russian, k=60)), None) for n in range(100)]
+    held_out = docs.where("doc_id % 5 = 0")
+    labelled = docs.where("doc_id % 5 > 0")
+    table = labelled.union(held_out.withColumn("lang", F.lit(None).cast("string"))).union(spark.createDataFrame(foreign, docs.schema))
+    kept = {row.doc_id for row in corpus_pipeline.keep_known_languages(spark, table, "").collect()}
+    expected = {row.doc_id for row in held_out.collect()}
+    assert len(expected) > 10 and expected <= kept and min(kept) >= 0
