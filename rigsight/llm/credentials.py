@@ -1,10 +1,10 @@
-"""Find secrets in texts, and link the parts of credentials that stand near each other.
+"""Find secrets in texts, and link the parts of credentials that stand in one paragraph.
 
 Some parts are telling on their own: an assigned password or key, an access key id, a
 long hexadecimal run. Others are everyday text until they meet their counterpart: a
 user name, an endpoint, a bare random-looking string. Each part is an interval of its
-text; the weak ones are joined with the parts of other roles whose intervals lie within
-reach in the same scope (a paragraph), and only those that find a partner are reported.
+text; the weak ones are joined with the parts of other roles in the same scope (a
+paragraph), however far apart, and only those that find a partner are reported.
 """
 
 from __future__ import annotations
@@ -29,8 +29,6 @@ ROLES = {
 STRONG_KINDS = ("assign", "access", "hex")
 #: Roles that complete a weak part: a name or an endpoint needs a secret, a bare string something to unlock.
 COMPLEMENTS = {"identifier": ("secret",), "endpoint": ("secret",), "secret": ("identifier", "endpoint")}
-#: Code points between two parts that may still belong together.
-REACH = 200
 
 ASSIGN = re.compile(
     r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII
@@ -45,7 +43,7 @@ USER_WORDS = ("user", "login", "account", "client")
 ENDPOINT = re.compile(r"""[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]+|(?i:\b(?:host|endpoint|server))\x20*[:=]\x20*[\w.-]+""", re.ASCII)
 ENDPOINT_WORDS = ("://", "host", "endpoint", "server")
 BARE = re.compile(
-    r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[^A-Z\s]*[A-Z])(?=[^a-z\s]*[a-z])[A-Za-z0-9+/_=-]{20,200}(?![A-Za-z0-9+/_=-])"
+    r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[^A-Z\s]*[A-Z])(?=[^a-z\s]*[a-z])[A-Za-z0-9+/_=-]{20,}(?![A-Za-z0-9+/_=-])"
 )
 SCOPE_END = re.compile(r"\n[ \t\r]*\n")
 
@@ -88,7 +86,7 @@ def _meets(interval: Span, others: list[Span]) -> bool:
 
 
 def linked_parts(text: str) -> list[tuple[str, int, int]]:
-    """Every strong part, and every weak part with a complement in reach, by start and kind."""
+    """Every strong part, and every weak part with a complement in its scope, by start and kind."""
     lowered = text.lower()
     strong = strong_parts(text, lowered)
     weak = weak_parts(text, lowered, strong)
@@ -100,7 +98,7 @@ def linked_parts(text: str) -> list[tuple[str, int, int]]:
             partners = [parts[other] for other, role in ROLES.items() if role in COMPLEMENTS[ROLES[kind]]]
             for start, end in spans:
                 scope = bisect_right(ends, start)
-                within = max(ends[scope - 1], start - REACH), min(ends[scope], end + REACH)
+                within = ends[scope - 1], ends[scope]
                 if any(_meets(within, spans) for spans in partners):
                     found.append((kind, start, end))
     order = list(ROLES)

@@ -37,7 +37,7 @@ def test_strong_parts_equal_plain_patterns():
         assert strong == brute_force_strong(text), text
 
 
-def test_weak_parts_need_a_complement_in_reach():
+def test_weak_parts_need_a_complement():
     assert kinds("user=alice") == []
     assert kinds("see https://db.example/x") == []
     assert kinds(BARE) == []
@@ -48,12 +48,17 @@ def test_weak_parts_need_a_complement_in_reach():
     assert kinds("user=alice https://db.example/x") == []
 
 
-def test_links_stay_within_reach_and_scope():
-    assert kinds(f"user=alice {'. ' * 150}{HEX_RUN}") == ["hex"]
+def test_links_span_the_scope_and_stay_within_it():
+    assert kinds(f"user=alice {'. ' * 150}{HEX_RUN}") == ["user", "hex"]
+    assert kinds(f"{ACCESS_ID} {'. ' * 125}{BARE}") == ["access", "bare"]
     assert kinds(f"user=alice\n\n{HEX_RUN}") == ["hex"]
     assert kinds(f"user=alice\n{HEX_RUN}\n\n") == ["user", "hex"]
 
 
+def test_long_bare_secrets_are_found_whole():
+    assert credentials.linked_parts(f"{ACCESS_ID} {BARE * 50}")[1:] == [("bare", 21, 1021)]
+
+
 def test_table_with_null_empty_and_repeated_rows(spark):
     rows = [(1, f"é {HEX_RUN}", "x"), (2, None, "x"), (3, "", "x"), (1, f"é {HEX_RUN}", "x"), (None, "no secret", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, parts string")
