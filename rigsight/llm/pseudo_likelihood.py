@@ -1,20 +1,24 @@
 """Score texts by masked pseudo-likelihood under a small bidirectional network.
 
-Tokens are characters, folded into 32 classes. The network predicts each token from the
-two tokens before and the two after it. The sum of the log-probabilities of all tokens
-scores a text: fluent text in the languages of the corpus scores high per token, noise low.
+Tokens are frequent pieces of words, learned from the corpus; a word's first piece starts
+with a blank, and characters outside the vocabulary are spelled in UTF-8 bytes. The network
+predicts each token from the tokens on both sides. The sum of the log-probabilities of all
+tokens scores a text: fluent text in the languages of the corpus scores high, noise low.
 
-The network is trained on the whole corpus. Five tokens have 2**25 combinations at most,
-so the corpus is first counted into one row per window; workers then train copies of the
-network on windows drawn by their counts, and the copies are averaged after each round.
+The network is trained on every token of the corpus. The texts are dealt into turns; in each
+turn every partition trains a copy of the network on its texts, and the copies are averaged.
+
+A token's probability is that of its class times that within the class, so that the work
+for each token grows with the root of the vocabulary.
 """
 
 from __future__ import annotations
 
-import string
-import unicodedata
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,181 +27,293 @@ from pyspark.sql import functions as F
 
 from rigsight.llm.storage import written
 
-TOKENS = 32
+#: Classes of tokens and tokens in a class.
+CLASSES, MEMBERS = 32, 128
+TOKENS = CLASSES * MEMBERS
+#: Token 0 is the text's edge, the next 256 are bytes, the rest pieces.
+FIRST_PIECE = 257
+#: Most characters of a piece of a word; whole words may be longer.
+PIECE_CHARS, WORD_CHARS = 4, 16
 #: Tokens on either side that a prediction sees.
-REACH = 2
-HIDDEN = 48
-#: Training: rounds of averaging, steps of each worker in a round, windows in a step.
-ROUNDS, STEPS, BATCH = 3, 400, 1024
-#: Copies of the network that are trained side by side.
-WORKERS = 8
+REACH = 4
+INPUTS, HIDDEN = 24, 48
+#: Times that the copies are averaged in a pass over the corpus.
+TURNS = 4
+#: Tokens in a training step.
+BATCH = 4096
+RATE = 0.05
+#: Tokens that are scored together, about.
+SCORED = 16_384
+#: A worker keeps the spelling or the count of so many words at most.
+KEPT_WORDS = 300_000
+#: Values of the network that are averaged together.
+BLOCK = 20_000
 
 Network = dict[str, np.ndarray]
+_PLACES = np.delete(np.arange(2 * REACH + 1), REACH)
 
 
-@lru_cache(maxsize=1)
-def _token_of() -> np.ndarray:
-    """Token of each code point: 1 white space, 2 to 27 a-z, 28 digits, 29 other letters, 30 punctuation, 31 the rest; 0 is the text's edge."""
-    kinds = {"N": 28, "L": 29, "P": 30, "Z": 1}
-    tokens = np.array([kinds.get(unicodedata.category(chr(point))[0], 31) for point in range(0x110000)], np.uint8)
-    tokens[[ord(c) for c in string.whitespace]] = 1
-    for at, letter in enumerate(string.ascii_lowercase):
-        tokens[[ord(letter), ord(letter.upper())]] = 2 + at
-    return tokens
+class Speller(dict):
+    """The tokens of each word, by the longest known piece from left to right."""
 
+    def __init__(self, pieces: Iterable[str]):
+        self._pieces = {piece: FIRST_PIECE + at for at, piece in enumerate(pieces)}
 
-def windows(text: str | None) -> np.ndarray:
-    """The window around each token of a text as one number: five base-32 digits, the token in the middle."""
-    tokens = _token_of()[np.frombuffer((text or "").encode("utf-32-le", "replace"), np.uint32)]
-    padded = np.zeros(len(tokens) + 2 * REACH, np.int32)
-    padded[REACH : len(tokens) + REACH] = tokens
-    found = np.zeros(len(tokens), np.int32)
-    for at in range(2 * REACH + 1):
-        found = found * TOKENS + padded[at : at + len(tokens)]
-    return found
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        if len(self) >= KEPT_WORDS:
+            self.clear()
+        marked, at, found = f" {word}", 0, []
+        while at < len(marked):
+            for end in range(min(len(marked), at + WORD_CHARS), at, -1):
+                if (token := self._pieces.get(marked[at:end])) is not None:
+                    found.append(token)
+                    break
+            else:
+                end = at + 1
+                found += [1 + byte for byte in marked[at].encode("utf-8", "replace")]
+            at = end
+        self[word] = tokens = tuple(found)
+        return tokens
 
+    def tokens(self, text: str | None) -> np.ndarray:
+        return np.fromiter(chain.from_iterable(map(self.__getitem__, (text or "").split())), np.int32)
 
-def _digits(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The neighbours of each window [window, place], and the tokens in the middle."""
-    digits = np.stack([found // TOKENS**power % TOKENS for power in range(2 * REACH, -1, -1)], axis=1)
-    return np.delete(digits, REACH, axis=1), digits[:, REACH]
 
-
-def new_network(seed: int = 7) -> Network:
-    random = np.random.default_rng(seed)
-    return {
-        "neighbours": random.normal(0, 0.3, (2 * REACH, TOKENS, HIDDEN)).astype(np.float32),
-        "hidden_bias": np.zeros(HIDDEN, np.float32),
-        "output": random.normal(0, 0.1, (HIDDEN, TOKENS)).astype(np.float32),
-        "output_bias": np.zeros(TOKENS, np.float32),
-    }
+def _pieces_of(word: str) -> set[str]:
+    marked = f" {word}"
+    found = {marked[at:end] for at in range(len(marked)) for end in range(at + 1, min(len(marked), at + PIECE_CHARS) + 1)}
+    return found | {marked} if len(marked) <= WORD_CHARS else found
 
 
-def _forward(network: Network, neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden values and the log-probability of each token in the middle."""
-    summed = sum(network["neighbours"][place][neighbours[:, place]] for place in range(2 * REACH))
-    hidden = np.tanh(summed + network["hidden_bias"])
-    scores = hidden @ network["output"] + network["output_bias"]
-    scores -= scores.max(axis=1, keepdims=True)
-    return hidden, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
-
-
-def gradients(network: Network, found: np.ndarray) -> Network:
-    """Gradients of the mean negative log-probability of the windows' middle tokens."""
-    neighbours, middle = _digits(found)
-    hidden, log_probabilities = _forward(network, neighbours)
-    wrong = np.exp(log_probabilities)
-    wrong[np.arange(len(found)), middle] -= 1
-    wrong /= len(found)
-    back = (wrong @ network["output"].T) * (1 - hidden**2)
-    by_token = np.zeros_like(network["neighbours"])
-    for place in range(2 * REACH):
-        chosen = np.eye(TOKENS, dtype=np.float32)[neighbours[:, place]]
-        by_token[place] = chosen.T @ back
-    return {"neighbours": by_token, "hidden_bias": back.sum(0), "output": hidden.T @ wrong, "output_bias": wrong.sum(0)}
-
-
-def train_copy(network: Network, found: np.ndarray, counts: np.ndarray, seed: int) -> Network:
-    """Train a copy of the network by Adam on windows drawn in proportion to their counts."""
-    random, upto = np.random.default_rng(seed), np.cumsum(counts)
-    network = {name: values.copy() for name, values in network.items()}
-    mean, square = ({name: np.zeros_like(values) for name, values in network.items()} for _ in range(2))
-    for step in range(1, STEPS + 1):
-        drawn = found[np.searchsorted(upto, random.integers(0, upto[-1], BATCH), side="right")]
-        for name, gradient in gradients(network, drawn).items():
-            mean[name] += 0.1 * (gradient - mean[name])
-            square[name] += 0.01 * (gradient**2 - square[name])
-            change = (mean[name] / (1 - 0.9**step)) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)
-            network[name] -= np.float32(0.005) * change
-    return network
-
-
-def count_windows(docs: DataFrame) -> DataFrame:
-    """``window`` and ``count`` over all texts."""
+def learn_pieces(docs: DataFrame) -> list[str]:
+    """The pieces that cover most characters of all texts, the best first."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts = np.empty(0, np.int32), np.empty(0, np.int64)
+        words: Counter[str] = Counter()
+
+        def pieces() -> pa.RecordBatch:
+            found: Counter[str] = Counter()
+            for word, count in words.items():
+                for piece in _pieces_of(word[:1000]):
+                    found[piece] += count
+            words.clear()
+            return pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["piece", "count"])
+
         for batch in batches:
-            pending, size = [], 0
-            texts = batch["text"].to_pylist()
-            for at, text in enumerate(texts):
-                pending.append(windows(text))
-                size += len(pending[-1])
-                if size > 4_000_000 or at == len(texts) - 1:
-                    new, new_counts = np.unique(np.concatenate(pending), return_counts=True)
-                    pending, size = [], 0
-                    known, place = np.unique(np.concatenate([known, new]), return_inverse=True)
-                    counts = np.bincount(place, np.concatenate([counts, new_counts]), len(known)).astype(np.int64)
-        for at in range(0, len(known), 100_000):
-            part = slice(at, at + 100_000)
-            yield pa.RecordBatch.from_arrays([pa.array(known[part]), pa.array(counts[part])], ["window", "count"])
-
-    return docs.select("text").mapInArrow(counted, "window int, count long").groupBy("window").agg(F.sum("count").alias("count"))
-
-
-def _worker(network: Network, turn: int) -> Callable[[pa.Table], pa.Table]:
-    """What a worker does with its windows in a round: train a copy and return its values with their weight."""
-
-    def trained(group: pa.Table) -> pa.Table:
-        group = group.sort_by("window")
-        weights = group["count"].to_numpy()
-        copy = train_copy(network, group["window"].to_numpy(), weights, seed=turn * WORKERS + group["worker"][0].as_py())
-        return pa.table({"weight": [float(weights.sum())], "values": pa.array([_flat(copy).tolist()], pa.list_(pa.float64()))})
-
-    return trained
-
-
-def train(docs: DataFrame, rounds: int = ROUNDS) -> Network:
-    """A network trained on all texts; without any text it stays as it began."""
-    counts = written(count_windows(docs).withColumn("worker", F.pmod(F.xxhash64("window"), F.lit(WORKERS)).cast("int")), "windows")
-    network = new_network()
-    for turn in range(rounds):
-        # one row per worker
-        copies = sorted(counts.groupBy("worker").applyInArrow(_worker(network, turn), "weight double, values array<double>").collect())
-        if copies:
-            average = np.average([row["values"] for row in copies], axis=0, weights=[row["weight"] for row in copies])
-            network = _shaped(average.astype(np.float32), network)
-    return network
+            for text in batch["text"]:
+                words.update((text.as_py() or "").split())
+                if len(words) > KEPT_WORDS:
+                    yield pieces()
+        yield pieces()
+
+    counts = docs.select("text").mapInArrow(counted, "piece string, count long").groupBy("piece").agg(F.sum("count").alias("count"))
+    best = counts.orderBy((F.col("count") * F.length("piece")).desc(), "piece").limit(TOKENS - FIRST_PIECE)
+    return [row["piece"] for row in best.collect()]
 
 
-def _flat(network: Network) -> np.ndarray:
-    return np.concatenate([network[name].ravel() for name in sorted(network)])
+def new_network(seed: int = 7) -> Network:
+    random = np.random.default_rng(seed)
+    shapes = {
+        "inputs": ((TOKENS, INPUTS), 0.3),
+        "hidden": ((2 * REACH * INPUTS, HIDDEN), 0.1),
+        "hidden_bias": ((HIDDEN,), 0),
+        "classes": ((HIDDEN, CLASSES), 0.1),
+        "class_bias": ((CLASSES,), 0),
+        "members": ((CLASSES, HIDDEN, MEMBERS), 0.1),
+        "member_bias": ((CLASSES, MEMBERS), 0),
+    }
+    return {name: random.normal(0, spread, shape).astype(np.float32) for name, (shape, spread) in shapes.items()}
+
+
+def _chances(scores: np.ndarray, at: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log-probability at the given places, and all probabilities of each row before they are divided by its sum."""
+    np.minimum(scores, 80, out=scores)  # far above what training reaches, below what a float can hold
+    chosen = scores[at]
+    np.exp(scores, out=scores)
+    sums = scores @ np.ones(scores.shape[1], scores.dtype)
+    return chosen - np.log(sums), scores, sums
+
+
+def _errors(raised: np.ndarray, sums: np.ndarray, at: tuple[np.ndarray, np.ndarray], count: int) -> np.ndarray:
+    """Gradient of the mean negative log-probability by the scores."""
+    raised *= (1 / (sums * count))[:, None].astype(raised.dtype)
+    raised[at] -= 1 / count
+    return raised
+
+
+def windows(tokens: np.ndarray) -> np.ndarray:
+    """Each token with its neighbours [token, place]; beyond the text is its edge."""
+    return np.lib.stride_tricks.sliding_window_view(np.pad(tokens, (REACH, REACH + 1)), 2 * REACH + 1)[: len(tokens)]
+
+
+def evaluate(network: Network, found: np.ndarray, learn: bool = False) -> tuple[np.ndarray, Network]:
+    """Log-probability of the middle token of each window; if asked, gradients of the mean negative one."""
+    # windows of one class follow each other
+    order = np.argsort((found[:, REACH] // MEMBERS).astype(np.uint8), kind="stable")
+    found = found[order]
+    middle, neighbours = found[:, REACH], found[:, _PLACES]
+    seen = network["inputs"][neighbours].reshape(len(found), -1)
+    hidden = np.tanh(seen @ network["hidden"] + network["hidden_bias"])
+    rows, classes = np.arange(len(found)), middle // MEMBERS
+    result, raised, sums = _chances(hidden @ network["classes"] + network["class_bias"], (rows, classes))
+    if learn:
+        wrong = _errors(raised, sums, (rows, classes), len(found))
+        gradient = {name: np.zeros_like(network[name]) for name in ("inputs", "members", "member_bias")}
+        gradient |= {"classes": hidden.T @ wrong, "class_bias": wrong.sum(0)}
+        back = wrong @ network["classes"].T
+    edges = np.searchsorted(classes, np.arange(CLASSES + 1))
+    for of in np.flatnonzero(np.diff(edges)):
+        part = slice(edges[of], edges[of + 1])
+        at = rows[: part.stop - part.start], middle[part] % MEMBERS
+        within, raised, sums = _chances(hidden[part] @ network["members"][of] + network["member_bias"][of], at)
+        result[part] += within
+        if learn:
+            wrong = _errors(raised, sums, at, len(found))
+            gradient["members"][of], gradient["member_bias"][of] = hidden[part].T @ wrong, wrong.sum(0)
+            back[part] += wrong @ network["members"][of].T
+    unsorted = np.empty_like(result)
+    unsorted[order] = result
+    if not learn:
+        return unsorted, {}
+    back *= 1 - hidden**2
+    gradient |= {"hidden": seen.T @ back, "hidden_bias": back.sum(0)}
+    flat = neighbours.ravel()
+    by_token = np.argsort(flat.astype(np.uint16), kind="stable")
+    tokens, starts = np.unique(flat[by_token], return_index=True)
+    gradient["inputs"][tokens] = np.add.reduceat((back @ network["hidden"].T).reshape(-1, INPUTS)[by_token], starts)
+    return unsorted, gradient
+
+
+@dataclass
+class Training:
+    """A network and the sums of its squared gradients, which set the length of each step."""
+
+    network: Network
+    squares: Network
+    seen: int = 0
+
+    def step(self, found: np.ndarray) -> None:
+        for name, gradient in evaluate(self.network, found, learn=True)[1].items():
+            self.squares[name] += gradient**2
+            self.network[name] -= np.float32(RATE) * gradient / (np.sqrt(self.squares[name]) + np.float32(1e-6))
+        self.seen += len(found)
+
+    def read(self, texts: Iterable[np.ndarray]) -> None:
+        """Train on every window of some texts, once."""
+        held, size = [], 0
+        for tokens in texts:
+            held.append(windows(tokens))
+            size += len(tokens)
+            if size >= BATCH:
+                together = np.concatenate(held)
+                whole = size - size % BATCH
+                for at in range(0, whole, BATCH):
+                    self.step(together[at : at + BATCH])
+                held, size = [together[whole:]], size - whole
+        if size:
+            self.step(np.concatenate(held))
+
+
+def _flat(*networks: Network) -> np.ndarray:
+    return np.concatenate([network[name].ravel() for network in networks for name in sorted(network)])
 
 
 def _shaped(flat: np.ndarray, like: Network) -> Network:
     names = sorted(like)
-    ends = np.cumsum([like[name].size for name in names])[:-1]
-    return {name: part.reshape(like[name].shape) for name, part in zip(names, np.split(flat, ends))}
+    ends = np.cumsum([like[name].size for name in names])
+    return {name: part.reshape(like[name].shape).copy() for name, part in zip(names, np.split(flat, ends))}
 
 
-def tabulate(network: Network) -> np.ndarray:
-    """The log-probability of the middle token for each of the 2**25 windows."""
-    table = np.empty((TOKENS,) * (2 * REACH + 1), np.float32)
-    rest = np.indices((TOKENS,) * (2 * REACH - 1)).reshape(2 * REACH - 1, -1)
-    for first in range(TOKENS):
-        neighbours = np.concatenate([np.full((1, rest.shape[1]), first), rest]).T
-        found = _forward(network, neighbours)[1].reshape(*(TOKENS,) * (2 * REACH - 1), TOKENS)
-        table[first] = np.moveaxis(found, -1, REACH - 1)
-    return table.ravel()
+def _average(group: pa.Table) -> pa.Table:
+    """The average of one block of values over all copies, weighted by the tokens they have seen."""
+    total, seen = 0, sum(group["seen"].to_pylist())
+    for weight, values in zip(group["seen"].to_pylist(), group["part"]):
+        total = total + np.frombuffer(values.as_py(), np.float32) * (weight / seen)
+    return pa.table({"block": group["block"][:1], "seen": pa.array([seen], pa.int64()), "part": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """The vocabulary, the network and how many tokens it was trained on."""
+
+    pieces: list[str]
+    network: Network
+    seen: int = 0
+
+
+def train(docs: DataFrame, turns: int = TURNS) -> LanguageModel:
+    """A model trained on all texts; without any text the network stays as it began."""
+    pieces = learn_pieces(docs)
+
+    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        speller, turn = Speller(pieces), 0
+        for batch in batches:
+            found = [speller.tokens(text).astype(np.uint16).tobytes() for text in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array((turn + np.arange(len(found))) % turns, pa.int64()), pa.array(found, pa.binary())], ["turn", "tokens"])
+            turn += len(found)
+
+    texts = written(docs.select("text").mapInArrow(spelled, "turn long, tokens binary"), "tokens")
+    network = new_network()
+    squares, all_seen = {name: np.zeros_like(values) for name, values in network.items()}, 0
+    for turn in range(turns):
+
+        def trained(batches: Iterator[pa.RecordBatch], network: Network = network, squares: Network = squares) -> Iterator[pa.RecordBatch]:
+            copy = Training(*({name: values.copy() for name, values in start.items()} for start in (network, squares)))
+            copy.read(np.frombuffer(text.as_py(), np.uint16).astype(np.int32) for batch in batches for text in batch["tokens"])
+            if copy.seen:
+                flat = _flat(copy.network, copy.squares)
+                parts = [flat[at : at + BLOCK].tobytes() for at in range(0, len(flat), BLOCK)]
+                columns = [pa.array(range(len(parts)), pa.int64()), pa.array([copy.seen] * len(parts), pa.int64()), pa.array(parts, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["block", "seen", "part"])
+
+        ddl = "block long, seen long, part binary"
+        # one row per block of the network
+        blocks = sorted(texts.where(F.col("turn") == turn).select("tokens").mapInArrow(trained, ddl).groupBy("block").applyInArrow(_average, ddl).collect())
+        if blocks:
+            flat = np.concatenate([np.frombuffer(row["part"], np.float32) for row in blocks])
+            half = len(flat) // 2
+            network, squares = _shaped(flat[:half], network), _shaped(flat[half:], squares)
+            all_seen += blocks[0]["seen"]
+    return LanguageModel(pieces, network, all_seen)
 
 
 @lru_cache(maxsize=1)
-def _table(flat: bytes) -> np.ndarray:
-    return tabulate(_shaped(np.frombuffer(flat, np.float32), new_network()))
+def _speller(pieces: tuple[str, ...]) -> Speller:
+    return Speller(pieces)
+
+
+def likelihoods(network: Network, texts: Iterable[np.ndarray]) -> Iterator[tuple[int, float]]:
+    """Number of tokens and log-likelihood of each text; short texts are scored together, long ones in pieces."""
+
+    def sums(held: list[np.ndarray]) -> Iterator[tuple[int, float]]:
+        found = np.concatenate([windows(tokens) for tokens in held])
+        each = np.concatenate([evaluate(network, found[at : at + SCORED])[0] for at in range(0, len(found), SCORED)] or [np.empty(0)])
+        ends = np.cumsum([len(tokens) for tokens in held])
+        for tokens, end in zip(held, ends):
+            yield len(tokens), float(each[end - len(tokens) : end].sum(dtype=np.float64))
+
+    held, size = [], 0
+    for tokens in texts:
+        held.append(tokens)
+        size += len(tokens)
+        if size >= SCORED:
+            yield from sums(held)
+            held, size = [], 0
+    if held:
+        yield from sums(held)
 
 
-def score(docs: DataFrame, network: Network) -> DataFrame:
+def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``log_likelihood`` and its ``mean`` per token, of every document.
 
-    A null or empty text has no tokens, log-likelihood 0 and no mean. Each row stands
-    alone: repeated rows repeat, an empty table gives an empty result.
+    A text without words, or a null one, has no tokens, log-likelihood 0 and no mean. Each
+    row stands alone: repeated rows repeat, an empty table gives an empty result.
     """
-    flat = _flat(network).tobytes()
+    pieces, network = tuple(model.pieces), model.network
 
     @F.arrow_udf("struct<n_tokens: bigint, log_likelihood: double>")
     def scored(texts: pa.Array) -> pa.Array:
-        table = _table(flat)
-        found = [(len(seen), float(table[seen].sum(dtype=np.float64))) for seen in map(windows, texts.to_pylist())]
+        found = list(likelihoods(network, map(_speller(pieces).tokens, texts.to_pylist())))
         counts, sums = zip(*found) if found else ((), ())
         return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(sums, pa.float64())], ["n_tokens", "log_likelihood"])
 

@@ -1,4 +1,4 @@
-"""The bidirectional network: gradients, tabulated scores, and telling text from noise."""
+"""The bidirectional network: spelling, gradients, training on every token, and telling text from noise."""
 
 import random
 
@@ -15,19 +15,28 @@ TEXTS = [
 ]
 
 
+def test_words_are_spelled_by_the_longest_pieces_and_else_in_bytes():
+    speller = model.Speller([" the", " t", "he", "é"])
+    first = model.FIRST_PIECE
+    assert speller.tokens("the  thé\n").tolist() == [first, first + 1, 1 + ord("h"), first + 3]
+    assert speller.tokens("я").tolist() == [1 + byte for byte in " я".encode()]
+    assert speller.tokens(None).tolist() == speller.tokens(" ").tolist() == []
+
+
 def test_windows_hold_the_neighbours_of_each_token():
-    neighbours, middle = model._digits(model.windows("Ab1"))
-    assert middle.tolist() == [2, 3, 28]
-    assert neighbours.tolist() == [[0, 0, 3, 28], [0, 2, 28, 0], [2, 3, 0, 0]]
+    assert model.windows(np.array([7, 8])).tolist() == [[0, 0, 0, 0, 7, 8, 0, 0, 0], [0, 0, 0, 7, 8, 0, 0, 0, 0]]
+    assert len(model.windows(np.array([], int))) == 0
 
 
 def test_gradients_equal_finite_differences():
     network = {name: values.astype(np.float64) for name, values in model.new_network().items()}
-    found = model.windows(TEXTS[0])
-    neighbours, middle = model._digits(found)
-    loss = lambda: -model._forward(network, neighbours)[1][np.arange(len(found)), middle].mean()
-    gradients = model.gradients(network, found)
-    for name, place in (("neighbours", (1, 9, 3)), ("hidden_bias", (5,)), ("output", (7, 6)), ("output_bias", (6,))):
+    found = model.windows(model.Speller([]).tokens(TEXTS[0]))
+    loss = lambda: -model.evaluate(network, found)[0].mean()
+    gradients = model.evaluate(network, found, learn=True)[1]
+    token = 1 + ord("o")
+    places = {"inputs": (token, 3), "hidden": (30, 7), "hidden_bias": (5,), "classes": (7, 0), "class_bias": (0,), "members": (0, 6, token), "member_bias": (0, token)}
+    assert set(places) == set(network)
+    for name, place in places.items():
         network[name][place] += 1e-5
         up = loss()
         network[name][place] -= 2e-5
@@ -36,22 +45,22 @@ def test_gradients_equal_finite_differences():
         assert gradients[name][place] == pytest.approx((up - down) / 2e-5, abs=1e-6)
 
 
-def test_table_equals_the_network():
-    network, found = model.new_network(), model.windows(" ".join(TEXTS))
-    neighbours, middle = model._digits(found)
-    expected = model._forward(network, neighbours)[1][np.arange(len(found)), middle]
-    assert np.allclose(model.tabulate(network)[found], expected, atol=1e-5)
+def test_probabilities_of_all_tokens_sum_to_one():
+    found = np.repeat(model.windows(np.arange(300, 309))[4:5], model.TOKENS, axis=0)
+    found[:, model.REACH] = np.arange(model.TOKENS)
+    assert np.exp(model.evaluate(model.new_network(), found)[0]).sum() == pytest.approx(1, abs=1e-4)
 
 
-def test_counts_cover_all_texts(spark):
-    docs = spark.createDataFrame([(text,) for text in [*TEXTS, None, "", TEXTS[0]]], "text string").repartition(3)
-    distinct, counts = np.unique(np.concatenate([model.windows(text) for text in [*TEXTS, TEXTS[0]]]), return_counts=True)
-    assert {r["window"]: r["count"] for r in model.count_windows(docs).collect()} == dict(zip(distinct.tolist(), counts.tolist()))
+def test_training_sees_every_token_of_every_text(spark):
+    docs = spark.createDataFrame([(text,) for text in [*TEXTS, None, ""] * 50], "text string").repartition(3)
+    trained = model.train(docs)
+    speller = model.Speller(trained.pieces)
+    assert trained.seen == 50 * sum(len(speller.tokens(text)) for text in TEXTS)
 
 
 def test_held_out_text_scores_above_its_shuffled_letters(spark, small_tables):
     docs = spark.read.parquet(f"{small_tables}/documents.parquet").where("length(text) > 200")
-    network = model.train(docs.where("doc_id % 5 > 0"), rounds=1)
+    network = model.train(docs.where("doc_id % 5 > 0"), turns=1)
     chosen, rows = random.Random(2), []
     for row in docs.where("doc_id % 5 = 0").collect():
         letters = list(row.text)
@@ -62,13 +71,31 @@ def test_held_out_text_scores_above_its_shuffled_letters(spark, small_tables):
     assert len(above) > 10 and np.mean(above) > 0.95
 
 
+def test_other_scripts_and_word_order_count(spark):
+    # made-up sentences of a fixed order of words, in Russian
+    chosen = random.Random(6)
+    parts = ["старый новый добрый".split(), "человек город учитель".split(), "видит любит знает".split(), "большую тихую белую".split(), "реку книгу дорогу".split()]
+    sentence = lambda: " ".join(chosen.choice(part) for part in parts)
+    texts = [" ".join(sentence() for _ in range(40)) for _ in range(400)]
+    trained = model.train(spark.createDataFrame([(text,) for text in texts[20:]], "text string"))
+    rows = []
+    for at, text in enumerate(texts[:20]):
+        words, letters = text.split(), list(text)
+        chosen.shuffle(words)
+        chosen.shuffle(letters)
+        rows += [(3 * at, text), (3 * at + 1, " ".join(words)), (3 * at + 2, "".join(letters))]
+    found = {r.doc_id: r["mean"] for r in model.score(spark.createDataFrame(rows, "doc_id long, text string"), trained).collect()}
+    assert all(found[3 * at] > found[3 * at + 1] + 0.3 and found[3 * at] > found[3 * at + 2] + 0.3 for at in range(20))
+
+
 def test_odd_rows_and_empty_tables(spark):
-    network = model.new_network()
+    untrained = model.LanguageModel([], model.new_network())
     rows = [(1, TEXTS[3], "x"), (3, None, "x"), (4, "", "x"), (None, TEXTS[3], "x"), (1, TEXTS[3], "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, window string")
-    found = model.score(docs, network).collect()
+    found = model.score(docs, untrained).collect()
     assert [tuple(row)[1:] for row in found[1:3]] == [(0, 0.0, None)] * 2
-    assert found[0] == found[4] and found[0].log_likelihood == found[3].log_likelihood < 0
-    assert model.score(docs.limit(0), network).count() == 0
-    untrained = model.train(docs.limit(0))
-    assert all((untrained[name] == network[name]).all() for name in network)
+    assert found[0].log_likelihood == pytest.approx(found[4].log_likelihood) and found[0].log_likelihood == pytest.approx(found[3].log_likelihood)
+    assert found[0].log_likelihood < 0
+    assert model.score(docs.limit(0), untrained).count() == 0
+    empty = model.train(docs.limit(0))
+    assert empty.seen == 0 and all((empty.network[name] == untrained.network[name]).all() for name in untrained.network)
