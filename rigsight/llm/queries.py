@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigsight.llm import bpe, credentials, exact_dedup, fingerprints, language, mixing, near_duplicates, pseudo_likelihood, repeated_passages, url_filter
+from rigsight.llm import bpe, credentials, exact_dedup, fingerprints, language, mixing, near_duplicates, pseudo_likelihood, repeated_passages, url_filter, whitening
 from rigsight.llm.url_filter import Rule
 
 #: The hosts and paths that the URL report is decided by before the classifier.
@@ -105,3 +105,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return near_duplicates.link_documents(_documents(spark, tables_dir))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the eight directions in which all of them differ most, each with unit variance."""
+    return whitening.whiten(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), components=8)
