@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigsight.llm import bpe, credentials, exact_dedup, fingerprints, language, mixing, near_duplicates, pseudo_likelihood, repeated_passages, url_filter, whitening
+from rigsight.llm import bpe, credentials, exact_dedup, fingerprints, language, manifest, mixing, near_duplicates, pseudo_likelihood, repeated_passages, url_filter, whitening
 from rigsight.llm.url_filter import Rule
 
 #: The hosts and paths that the URL report is decided by before the classifier.
@@ -110,3 +111,17 @@ def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame
 def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding along the eight directions in which all of them differ most, each with unit variance."""
     return whitening.whiten(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), components=8)
+
+
+def document_leaves() -> tuple[Column, Column]:
+    """A document's leaf in the manifest, and what it becomes where its text lost its capital letters (a third of the ids)."""
+    loses = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    text = F.when(loses, F.translate("text", string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.col("text"))
+    others = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    return manifest.leaf_digest(*others, F.col("text")), manifest.leaf_digest(*others, text)
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The manifest of all documents, checked against a copy in which some texts were changed."""
+    leaf, changed = document_leaves()
+    return manifest.build(_documents(spark, tables_dir), "lang", "doc_id", leaf, changed)
