@@ -8,7 +8,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigsight.llm import bpe, credentials, exact_dedup, fingerprints, language, manifest, mixing, near_duplicates, pseudo_likelihood, repeated_passages, url_filter, whitening
+from rigsight.llm import bpe, credentials, exact_dedup, fingerprints, language, manifest, mixing, near_duplicates, pseudo_likelihood, quality, repeated_passages, url_filter, whitening
 from rigsight.llm.url_filter import Rule
 
 #: The hosts and paths that the URL report is decided by before the classifier.
@@ -125,3 +125,12 @@ def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The manifest of all documents, checked against a copy in which some texts were changed."""
     leaf, changed = document_leaves()
     return manifest.build(_documents(spark, tables_dir), "lang", "doc_id", leaf, changed)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document; a fifth of the documents is held out from learning."""
+    docs = _documents(spark, tables_dir).select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    scored = quality.score(docs, quality.train(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
