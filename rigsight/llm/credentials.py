@@ -42,9 +42,9 @@ USER = re.compile(
 USER_WORDS = ("user", "login", "account", "client")
 ENDPOINT = re.compile(r"""[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]+|(?i:\b(?:host|endpoint|server))\x20*[:=]\x20*[\w.-]+""", re.ASCII)
 ENDPOINT_WORDS = ("://", "host", "endpoint", "server")
-BARE = re.compile(
-    r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[^A-Z\s]*[A-Z])(?=[^a-z\s]*[a-z])[A-Za-z0-9+/_=-]{20,}(?![A-Za-z0-9+/_=-])"
-)
+#: A run that is long enough for a secret; it must also hold each of the mixed characters.
+BARE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+MIXED = [re.compile(characters) for characters in ("[0-9]", "[A-Z]", "[a-z]")]
 SCOPE_END = re.compile(r"\n[ \t\r]*\n")
 
 Span = tuple[int, int]
@@ -72,7 +72,8 @@ def weak_parts(text: str, lowered: str, strong: dict[str, list[Span]]) -> dict[s
         "endpoint": _spans(ENDPOINT, text) if any(word in lowered for word in ENDPOINT_WORDS) else [],
     }
     # a bare string needs a partner that is already known
-    weak["bare"] = _spans(BARE, text) if strong["access"] or weak["user"] or weak["endpoint"] else []
+    partnered = strong["access"] or weak["user"] or weak["endpoint"]
+    weak["bare"] = [span for span in _spans(BARE, text) if all(kind.search(text, *span) for kind in MIXED)] if partnered else []
     return {
         kind: [span for span in spans if not any(_meets(span, taken) for taken in strong.values())]
         for kind, spans in weak.items()

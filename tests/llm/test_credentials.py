@@ -1,6 +1,7 @@
 """Parts of credentials in texts. All credentials here are made up for the test."""
 
 import re
+import time
 
 from rigsight.llm import credentials
 
@@ -67,6 +68,17 @@ def test_table_with_null_empty_and_repeated_rows(spark):
     assert credentials.find_credentials(docs.limit(0)).count() == 0
 
 
+def test_bare_secrets_are_judged_by_their_own_characters():
+    assert kinds("user=alice abcdefghijklmnopqrst12345,X") == []
+    assert kinds("user=alice ABCDEFGHIJKLMNOPQRST12345;x") == []
+
+
+def test_long_text_without_blanks_takes_linear_time():
+    started = time.process_time()
+    assert kinds("user=alice " + "a1,b2;" * 170_000) == []
+    assert time.process_time() - started < 2
+
+
 def test_very_long_text():
     text = "word " * 400_000 + f"user=eve {HEX_RUN}"
     assert kinds(text) == ["user", "hex"]
