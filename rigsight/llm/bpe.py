@@ -138,20 +138,25 @@ class Tokenizer:
         with open(tokenizer_file, encoding="utf-8") as file:
             spec = spark.sparkContext.broadcast(file.read())
 
-        @F.arrow_udf("binary")
+        @F.arrow_udf("struct<token_ids: binary, decoded_text: string>")
         def encode(texts: pa.Array) -> pa.Array:
             coder = _coder(spec.value)
-            return pa.array([coder.encode(text or "") for text in texts.to_pylist()], pa.binary())
+            ids = [coder.encode(text.as_py() or "") for text in texts]
+            decoded = pa.array(map(coder.decode, ids), pa.string())
+            return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["token_ids", "decoded_text"])
 
         @F.arrow_udf("string")
         def decode(ids: pa.Array) -> pa.Array:
             coder = _coder(spec.value)
-            return pa.array([coder.decode(packed or b"") for packed in ids.to_pylist()], pa.string())
+            return pa.array((coder.decode(packed.as_py() or b"") for packed in ids), pa.string())
 
         self._encode, self._decode = encode, decode
 
     def encode(self, text: Column) -> Column:
-        """Packed token ids of a text column; a null text has no tokens."""
+        """``token_ids`` (packed) and the ``decoded_text`` they give; a null text has no tokens.
+
+        Both come from one call, so that no text is encoded twice.
+        """
         return self._encode(text)
 
     def decode(self, token_ids: Column) -> Column:
@@ -166,11 +171,11 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer, with_text: bool = Fa
     the result, an empty table gives an empty result.
     """
     texts = ["text"] if with_text else []
-    encoded = docs.select("doc_id", *texts, tokenizer.encode(F.col("text")).alias("token_ids"))
+    encoded = docs.select("doc_id", *texts, tokenizer.encode(F.col("text")).alias("found"))
     return encoded.select(
         "doc_id",
         *texts,
-        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        "token_ids",
-        tokenizer.decode(F.col("token_ids")).alias("decoded_text"),
+        (F.octet_length("found.token_ids") / 4).cast("long").alias("n_tokens"),
+        "found.token_ids",
+        "found.decoded_text",
     )

@@ -59,6 +59,12 @@ def test_every_assigned_character_splits_like_the_library(coder, library):
     assert not different
 
 
+def test_texts_are_encoded_once(spark, tokenizer_file, capfd):
+    docs = spark.createDataFrame([(1, "one two")], "doc_id long, text string")
+    bpe.encode_documents(docs, bpe.Tokenizer(spark, tokenizer_file), with_text=True).explain()
+    assert capfd.readouterr().out.count("encode(") == 1
+
+
 def test_table_with_null_empty_and_repeated_rows(spark, tokenizer_file, library):
     rows = [(1, "one two", 5), (2, None, 6), (3, "", 7), (1, "one two", 5), (None, "three", 8)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, token_ids int")
@@ -66,4 +72,6 @@ def test_table_with_null_empty_and_repeated_rows(spark, tokenizer_file, library)
     assert [(r.doc_id, r.decoded_text) for r in found] == [(i, text or "") for i, text, _ in rows]
     assert [ids(r.token_ids) for r in found] == [library.encode(text or "").ids for _, text, _ in rows]
     assert [r.n_tokens for r in found] == [len(library.encode(text or "").ids) for _, text, _ in rows]
+    again = bpe.encode_documents(docs, bpe.Tokenizer(spark, tokenizer_file)).select(bpe.Tokenizer(spark, tokenizer_file).decode("token_ids"))
+    assert [r[0] for r in again.collect()] == [text or "" for _, text, _ in rows]
     assert bpe.encode_documents(docs.limit(0), bpe.Tokenizer(spark, tokenizer_file)).count() == 0
