@@ -62,7 +62,7 @@ def read_back(fingerprint: str) -> np.ndarray:
 @F.arrow_udf(StringType())
 def fingerprint(texts: pa.Array) -> pa.Array:
     """Fingerprint of each text; empty for a text without words."""
-    return pa.array([written_out(sketch(text)) for text in texts.to_pylist()], pa.string())
+    return pa.array((written_out(sketch(text.as_py())) for text in texts), pa.string())
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
@@ -106,11 +106,14 @@ COMPARED = (
 
 @F.arrow_udf(COMPARED)
 def compared(texts: pa.Array, edited_texts: pa.Array, next_texts: pa.Array) -> pa.Array:
-    """Fingerprints of a text and its edited version, and how near it is to that and to the next text."""
-    rows = []
-    for text, changed, following in zip(texts.to_pylist(), edited_texts.to_pylist(), next_texts.to_pylist()):
-        own, other = sketch(text), sketch(changed)
-        rows.append((written_out(own), written_out(other), resemblance(own, other), resemblance(own, sketch(following))))
-    columns = zip(*rows) if rows else [()] * 4
-    kinds = pa.string(), pa.string(), pa.float64(), pa.float64()
-    return pa.StructArray.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds)], COMPARED.names)
+    """Fingerprints of a text and its edited version, and how near it is to that and to the next text.
+
+    Texts leave the batch one by one, and only their sketches stay.
+    """
+    own, other = (np.empty(len(texts), object) for _ in range(2))
+    near = np.empty((2, len(texts)))
+    for at, row in enumerate(zip(texts, edited_texts, next_texts)):
+        own[at], other[at], following = (sketch(text.as_py()) for text in row)
+        near[:, at] = resemblance(own[at], other[at]), resemblance(own[at], following)
+    written = [pa.array(map(written_out, sketches), pa.string()) for sketches in (own, other)]
+    return pa.StructArray.from_arrays([*written, *map(pa.array, near)], COMPARED.names)

@@ -5,17 +5,19 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-#: A worker keeps the hashes of so many words at most.
-KEPT_WORDS = 200_000
+#: A worker keeps the hashes of so many words at most, none of them longer than this many bytes.
+KEPT_WORDS, KEPT_BYTES = 200_000, 64
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
+        value = xxhash.xxh3_64_intdigest(word)
+        if len(word) <= KEPT_BYTES:
+            if len(self) >= KEPT_WORDS:
+                self.clear()
+            self[word] = value
         return value
 
 
