@@ -78,7 +78,6 @@ def repair_unmapped(spark: SparkSession, lake: Lake, published_register: DataFra
     All rows of an event that has an unmapped row are replaced by what the full build gives
     for it; other events stay as they are, and so do days on which nothing changes.
     """
-    serving.ensure_tables(spark, lake)
     serving.finish_stopped_write(spark, lake)
     table = spark.table(lake.serving_table)
     events = dedup_events(unmapped_rows(table, published_register))
@@ -93,7 +92,7 @@ def repair_unmapped(spark: SparkSession, lake: Lake, published_register: DataFra
         current = table.where(day_of().isin(days)).select(*SERVING_COLUMNS)
         repaired = repaired.where(event_date().isin(days))
         kept = remove_matching_keys(current, repaired, EVENT_COLUMNS)
-        serving.replace_days(spark, lake, kept.unionByName(repaired))
+        serving.replace_days(spark, lake, kept.unionByName(repaired), days)
     return serving.read_serving(spark, lake)
 
 
@@ -149,7 +148,6 @@ def withdraw_drop(spark: SparkSession, lake: Lake, drops: DropSource, drop_date:
     """
     if has_data_files(spark, lake.streamed_failures):
         raise ValueError("bronze holds streamed lines, which can't be withdrawn")
-    serving.ensure_tables(spark, lake)
     serving.finish_stopped_write(spark, lake)
     own_days = bronze_failure_rows(drops.log_lines(on=drop_date)).select(day_of().alias("d")).distinct()
     days = [row.d for row in own_days.collect()]

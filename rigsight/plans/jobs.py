@@ -377,7 +377,7 @@ def upsert_key_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _load_given_serving(spark: SparkSession, lake: Lake, tables_dir: str) -> None:
     """Start a fresh lake's serving table from the given contents."""
     serving.ensure_tables(spark, lake)
-    serving.write_clustered(spark, serving_contents(spark, tables_dir), lake.serving_table)
+    serving.write_clustered(spark, lake, serving_contents(spark, tables_dir))
 
 
 def publish_serving_first(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -416,11 +416,11 @@ def publish_serving_upsert_literal(spark: SparkSession, tables_dir: str) -> Data
 
 
 def resume_interrupted_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The merge stopped after replacing one of its days, then restarted to completion."""
+    """The merge stopped after writing one of its days, then restarted to completion."""
     lake, run_date = _upsert_lake(spark, tables_dir, "resume_interrupted_publish")
     publish_id = f"{run_date.isoformat()}#1"
     try:
-        serving.publish_upsert(spark, lake, publish_id, stop_at="partly_applied")
+        serving.publish_upsert(spark, lake, publish_id, stop_at="partly_written")
     except serving.PublishInterrupted:
         pass
     return serving.publish_upsert(spark, lake, publish_id)

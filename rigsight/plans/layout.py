@@ -72,16 +72,21 @@ class Lake:
         return self._path("warehouse", f"{db}.db")
 
     @property
-    def pending(self) -> str:
-        """The prepared rows of the serving write under way; the next write reuses the folder."""
-        return self._path("_journal", "pending")
+    def live_days(self) -> str:
+        """Notes of which files of the serving table count."""
+        return self._path("_journal", "live_days")
 
     def scratch(self, name: str) -> str:
         return self._path("_scratch", name)
 
+    @property
+    def serving_files(self) -> str:
+        """The table behind the serving table: two slots for each event day, one of them live."""
+        return f"{self.serving_db}.{self.table}_files"
+
     @property
     def serving_table(self) -> str:
-        """The day-partitioned serving table (seven columns plus year, month, day)."""
+        """The serving table with its day columns (seven columns plus year, month, day)."""
         return f"{self.serving_db}.{self.table}_by_day"
 
     @property

@@ -1,24 +1,19 @@
 """The serving layer: catalog tables that the reports read, and their maintenance.
 
-The serving table is a Parquet catalog table partitioned by event day, exposed with
-its seven data columns through a view. Parquet tables accept no ``DELETE`` or
-``MERGE``, but a key includes its timestamp, so a row and its replacement always
-fall on the same day. A merge therefore rewrites only the days the change set
-touches:
+Rows are stored in a Parquet table with two slots for each event day, one of them live
+(see ``snapshots``). Readers query views of the live slots. Parquet tables accept no
+``DELETE`` or ``MERGE``, but a key includes its timestamp, so a row and its replacement
+always fall on the same day. A merge therefore writes only the days the change set touches:
 
 1. Reload staging with the change set (one ``INSERT OVERWRITE``).
 2. Read the touched days of serving, remove rows whose key is in staging, add the
-   staging rows, and write the result to the pending folder; journal it as prepared.
-3. Overwrite exactly those days of the serving table from the pending folder;
-   journal ``committed``.
+   staging rows, and write the result to the spare slots of those days; journal ``written``.
+3. Journal ``committed``, which makes those slots live all at once.
 
-Removing repeated keys and clustering go the same way. A load of all of silver needs no
-copy, since silver itself stays: it is journaled before it starts and when it is done.
-
-Every write to serving first finishes the one before it, if that was stopped. So at
-most one write is ever open, the pending folder is used again and again, and a restart
-never puts older rows over newer ones. This assumes one writer at a time, and a
-reader during step 3 can see some days replaced and others not.
+Every other write goes the same way: loads, appends, removing repeated keys, clustering.
+A reader sees the table before or after a write, never part of it. Every write first
+finishes one that was stopped after step 2; one stopped earlier has changed nothing. This
+assumes one writer at a time.
 
 Files are written clustered: each covers its own range of day, equipment and time,
 and is ordered by them.
@@ -34,11 +29,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigsight.functions.parsing import add_date_parts, day_of, event_date
+from rigsight.functions.parsing import add_date_parts, event_date
 from rigsight.operators.enrich import dedup_by_key
 from rigsight.operators.merge import upsert_rows
-from rigsight.plans import journal
+from rigsight.plans import journal, snapshots
 from rigsight.plans.layout import Lake
+from rigsight.plans.snapshots import COMMITTED, SERVING_WRITES
 from rigsight.schemas import (
     DAY_COLUMNS,
     KEY_COLUMNS,
@@ -49,13 +45,10 @@ from rigsight.schemas import (
 )
 from rigsight.sources.lake import has_data_files, scan_parquet
 
-SERVING_WRITES = "serving_writes"
-# Steps that open a write: a load of all of silver under way, or rows that lie in the
-# pending folder and replace the days they fall on or the whole table.
-LOADING, DAYS_PREPARED, TABLE_PREPARED = "loading", "days_prepared", "table_prepared"
-COMMITTED = "committed"
+# Steps before ``committed``: a load of all of silver has begun, or a write's rows lie in spare slots.
+LOADING, WRITTEN = "loading", "written"
 # Points at which ``publish_upsert`` can be told to stop, for recovery drills.
-STOP_POINTS = ("staged", "prepared", "partly_applied", "applied")
+STOP_POINTS = ("staged", "partly_written", "written", "committed")
 
 
 class PublishInterrupted(RuntimeError):
@@ -91,18 +84,29 @@ def with_days(df: DataFrame) -> DataFrame:
     return add_date_parts(df.select(*SERVING_COLUMNS)).select(*SERVING_COLUMNS, *DAY_COLUMNS)
 
 
+def _show_live(spark: SparkSession, lake: Lake) -> None:
+    """Point the serving table at the live slots, in one change to the catalog."""
+    live = snapshots.is_live(snapshots.live_days(spark, lake))
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {lake.serving_table} AS "
+        f"SELECT {', '.join([*SERVING_COLUMNS, *DAY_COLUMNS])} FROM {lake.serving_files} WHERE {live}"
+    )
+
+
 def ensure_tables(spark: SparkSession, lake: Lake) -> None:
-    """Create the namespaces, the typed serving and staging tables and the view if absent."""
+    """Create the namespaces, the typed serving and staging tables and the views if absent."""
     for db in (lake.serving_db, lake.staging_db):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{lake.namespace_location(db)}'")
-    if not spark.catalog.tableExists(lake.serving_table):
+    if not spark.catalog.tableExists(lake.serving_files):
         spark.sql(
-            f"CREATE TABLE {lake.serving_table} ({SERVING_BY_DAY_DDL}) USING parquet "
-            f"PARTITIONED BY (year, month, day) LOCATION '{lake.serving_location}'"
+            f"CREATE TABLE {lake.serving_files} ({SERVING_BY_DAY_DDL}, slot INT) USING parquet "
+            f"PARTITIONED BY (slot, year, month, day) LOCATION '{lake.serving_location}'"
         )
         if has_data_files(spark, lake.serving_location):
             # Day folders left by an earlier session become visible partitions.
-            spark.catalog.recoverPartitions(lake.serving_table)
+            spark.catalog.recoverPartitions(lake.serving_files)
+    if not spark.catalog.tableExists(lake.serving_table):
+        _show_live(spark, lake)
     if not spark.catalog.tableExists(lake.serving_view):
         spark.sql(
             f"CREATE VIEW {lake.serving_view} AS "
@@ -116,8 +120,8 @@ def ensure_tables(spark: SparkSession, lake: Lake) -> None:
 
 
 def serving_exists(spark: SparkSession, lake: Lake) -> bool:
-    """Whether the serving table exists and holds data files (a listing, no job)."""
-    return spark.catalog.tableExists(lake.serving_table) and has_data_files(spark, lake.serving_location)
+    """Whether the serving table exists and holds rows (a note of its days, no job)."""
+    return spark.catalog.tableExists(lake.serving_table) and bool(snapshots.live_days(spark, lake))
 
 
 def read_serving(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -125,14 +129,72 @@ def read_serving(spark: SparkSession, lake: Lake) -> DataFrame:
     return spark.table(lake.serving_view)
 
 
-def write_clustered(spark: SparkSession, rows: DataFrame, table: str, overwrite: bool = False) -> None:
-    """Write ``rows`` (seven columns) into a day-partitioned table, clustered.
+def days_of(rows: DataFrame) -> set[dt.date]:
+    """The event days of rows: one entry per calendar day, never per row."""
+    return {row.d for row in rows.select(event_date().alias("d")).distinct().collect()}
+
+
+def _fill_spare_slots(spark: SparkSession, lake: Lake, rows: DataFrame, live: snapshots.LiveDays) -> None:
+    """Write rows where no reader looks; ``rows`` may be read from the live slots."""
+    placed = with_days(rows).withColumn("slot", F.expr(f"IF({snapshots.in_slot(live, 0)}, 1, 0)"))
+    columns = spark.table(lake.serving_files).columns
+    with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        clustered(placed).select(*columns).write.insertInto(lake.serving_files, overwrite=True)
+
+
+def _commit(spark: SparkSession, lake: Lake, write_id: str) -> None:
+    """Make a written write live."""
+    journal.record(spark, lake.journal, SERVING_WRITES, write_id, COMMITTED)
+    _show_live(spark, lake)
+
 
-    Appends, or with ``overwrite`` replaces the whole table; ``rows`` must then not
-    read the table itself.
+def _write(
+    spark: SparkSession,
+    lake: Lake,
+    rows: DataFrame,
+    filled: Iterable[dt.date],
+    emptied: Iterable[dt.date] = (),
+    write_id: str | None = None,
+    stop_at: str | None = None,
+) -> None:
+    """Replace event days at once: those of ``rows``, which are exactly ``filled``, and ``emptied`` ones."""
+    write_id = write_id or _new_write_id()
+    live = snapshots.live_days(spark, lake)
+    filled = set(filled)
+    if stop_at == "partly_written":
+        _fill_spare_slots(spark, lake, rows.where(event_date() == F.lit(min(filled))), live)
+        raise PublishInterrupted("stopped while writing the merged days")
+    if filled:
+        _fill_spare_slots(spark, lake, rows, live)
+    number = snapshots.next_number(spark, lake)
+    after = snapshots.switched(live, filled, number)
+    snapshots.note(spark, lake, write_id, number, {day: found for day, found in after.items() if day not in set(emptied)})
+    journal.record(spark, lake.journal, SERVING_WRITES, write_id, WRITTEN)
+    if stop_at == "written":
+        raise PublishInterrupted("stopped before the commit")
+    if stop_at == "committed":
+        journal.record(spark, lake.journal, SERVING_WRITES, write_id, COMMITTED)
+        raise PublishInterrupted("stopped before showing readers what was committed")
+    _commit(spark, lake, write_id)
+
+
+def write_clustered(spark: SparkSession, lake: Lake, rows: DataFrame, overwrite: bool = False) -> None:
+    """Write ``rows`` (seven columns) into the serving table, clustered.
+
+    Appends, or with ``overwrite`` replaces the whole table.
     """
-    with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
-        clustered(with_days(rows)).write.insertInto(table, overwrite=overwrite)
+    days, live = days_of(rows), set(snapshots.live_days(spark, lake))
+    if overwrite:
+        _write(spark, lake, rows, days, emptied=live - days)
+        return
+    if shared := days & live:
+        rows = rows.select(*SERVING_COLUMNS).unionByName(_days_of_serving(spark, lake, shared))
+    _write(spark, lake, rows, days)
+
+
+def _days_of_serving(spark: SparkSession, lake: Lake, days: Iterable[dt.date]) -> DataFrame:
+    """The seven columns of some days of the serving table."""
+    return spark.table(lake.serving_table).where(snapshots.on_days(days)).select(*SERVING_COLUMNS)
 
 
 def insert_select(spark: SparkSession, source_table: str, target_table: str) -> None:
@@ -141,13 +203,12 @@ def insert_select(spark: SparkSession, source_table: str, target_table: str) ->
     spark.table(source_table).select(*columns).write.insertInto(target_table)
 
 
-def bulk_load(spark: SparkSession, path: str, table: str, overwrite: bool = False) -> None:
-    """Load the seven data columns of a Parquet dataset into a serving-layout table.
+def bulk_load(spark: SparkSession, lake: Lake, path: str, overwrite: bool = False) -> None:
+    """Load the seven data columns of a Parquet dataset into the serving table.
 
     Appends, or with ``overwrite`` replaces the table's contents.
     """
-    rows = scan_parquet(spark, path, SERVING_SCHEMA).select(*SERVING_COLUMNS)
-    write_clustered(spark, rows, table, overwrite)
+    write_clustered(spark, lake, scan_parquet(spark, path, SERVING_SCHEMA).select(*SERVING_COLUMNS), overwrite)
 
 
 def truncate_reload(spark: SparkSession, path: str, table: str) -> None:
@@ -156,49 +217,23 @@ def truncate_reload(spark: SparkSession, path: str, table: str) -> None:
     rows.write.insertInto(table, overwrite=True)
 
 
-def open_write(spark: SparkSession, lake: Lake) -> tuple[str, str] | None:
-    """The id and opening step of a serving write that was stopped, if there is one."""
+def _stopped_writes(spark: SparkSession, lake: Lake, step: str) -> list[str]:
+    """Ids of writes that reached ``step`` but were never committed."""
     steps = journal.steps_done(spark, lake.journal, SERVING_WRITES)
-    done = {write_id for write_id, step in steps if step == COMMITTED}
-    return next(((write_id, step) for write_id, step in steps if write_id not in done), None)
+    return [write_id for write_id, done in steps if done == step and (write_id, COMMITTED) not in steps]
 
 
 def needs_full_load(spark: SparkSession, lake: Lake) -> bool:
     """Whether serving has never been loaded, or its last load of all of silver was stopped."""
-    stopped = open_write(spark, lake)
-    return not serving_exists(spark, lake) or (stopped is not None and stopped[1] == LOADING)
-
-
-def _apply(spark: SparkSession, lake: Lake, write_id: str, step: str) -> None:
-    """Carry out an opened write; doing so again gives the same table."""
-    if step == LOADING:
-        bulk_load(spark, lake.silver, lake.serving_table, overwrite=True)
-    elif step == TABLE_PREPARED:
-        bulk_load(spark, lake.pending, lake.serving_table, overwrite=True)
-    else:
-        _overwrite_days(spark, lake, scan_parquet(spark, lake.pending, SERVING_SCHEMA))
-    journal.record(spark, lake.journal, SERVING_WRITES, write_id, COMMITTED)
-
-
-def _overwrite_days(spark: SparkSession, lake: Lake, rows: DataFrame) -> None:
-    with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-        clustered(with_days(rows)).write.insertInto(lake.serving_table, overwrite=True)
+    return not serving_exists(spark, lake) or bool(_stopped_writes(spark, lake, LOADING))
 
 
-def finish_stopped_write(spark: SparkSession, lake: Lake) -> str | None:
-    """Complete a serving write that was stopped; its opening step, or None without one."""
-    stopped = open_write(spark, lake)
-    if stopped is None:
-        return None
+def finish_stopped_write(spark: SparkSession, lake: Lake) -> None:
+    """Commit a write that was stopped once its rows were written, and show readers what is live."""
     ensure_tables(spark, lake)
-    _apply(spark, lake, *stopped)
-    return stopped[1]
-
-
-def _prepare(spark: SparkSession, lake: Lake, rows: DataFrame, write_id: str, step: str) -> None:
-    """Put the rows that are to replace others into the pending folder and open the write."""
-    rows.select(*SERVING_COLUMNS).write.mode("overwrite").parquet(lake.pending)
-    journal.record(spark, lake.journal, SERVING_WRITES, write_id, step)
+    for write_id in _stopped_writes(spark, lake, WRITTEN):
+        journal.record(spark, lake.journal, SERVING_WRITES, write_id, COMMITTED)
+    _show_live(spark, lake)
 
 
 def _new_write_id() -> str:
@@ -207,21 +242,24 @@ def _new_write_id() -> str:
 
 def replace_serving(spark: SparkSession, lake: Lake, rows: DataFrame) -> DataFrame:
     """Replace the whole serving table with ``rows``, which may be read from the table itself."""
-    ensure_tables(spark, lake)
     finish_stopped_write(spark, lake)
-    write_id = _new_write_id()
-    _prepare(spark, lake, rows, write_id, TABLE_PREPARED)
-    _apply(spark, lake, write_id, TABLE_PREPARED)
+    write_clustered(spark, lake, rows, overwrite=True)
     return read_serving(spark, lake)
 
 
 def load_silver(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Replace the serving table with all of silver, creating it if absent."""
-    ensure_tables(spark, lake)
-    if finish_stopped_write(spark, lake) != LOADING:
-        write_id = _new_write_id()
-        journal.record(spark, lake.journal, SERVING_WRITES, write_id, LOADING)
-        _apply(spark, lake, write_id, LOADING)
+    """Replace the serving table with all of silver, creating it if absent.
+
+    The load is journaled before it starts: until one is complete, a daily run builds and
+    loads everything anew.
+    """
+    finish_stopped_write(spark, lake)
+    write_id = _new_write_id()
+    journal.record(spark, lake.journal, SERVING_WRITES, write_id, LOADING)
+    stopped = _stopped_writes(spark, lake, LOADING)
+    bulk_load(spark, lake, lake.silver, overwrite=True)
+    for write_id in stopped:
+        journal.record(spark, lake.journal, SERVING_WRITES, write_id, COMMITTED)
     return read_serving(spark, lake)
 
 
@@ -247,7 +285,6 @@ def publish_upsert(
     """
     if stop_at is not None and stop_at not in STOP_POINTS:
         raise ValueError(f"unknown stop point {stop_at!r}")
-    ensure_tables(spark, lake)
     finish_stopped_write(spark, lake)
     if publish_id is None:
         publish_id = _new_write_id()
@@ -257,18 +294,10 @@ def publish_upsert(
     if stop_at == "staged":
         raise PublishInterrupted("stopped after loading staging")
     staging = spark.table(lake.staging_table)
-    # One entry per touched calendar day, never per row.
-    days = [r.d for r in staging.select(event_date().alias("d")).distinct().collect()]
-    current = spark.table(lake.serving_table).where(day_of().isin(days))
-    merged = upsert_rows(current.select(*SERVING_COLUMNS), staging, null_safe=null_safe)
-    _prepare(spark, lake, merged, publish_id, DAYS_PREPARED)
-    if stop_at == "prepared":
-        raise PublishInterrupted("stopped after preparing the merged days")
-    if stop_at in ("partly_applied", "applied"):
-        rows = scan_parquet(spark, lake.pending, SERVING_SCHEMA)
-        _overwrite_days(spark, lake, rows if stop_at == "applied" else rows.where(event_date() == F.lit(min(days))))
-        raise PublishInterrupted("stopped before journaling the commit")
-    _apply(spark, lake, publish_id, DAYS_PREPARED)
+    days = days_of(staging)
+    if days:
+        merged = upsert_rows(_days_of_serving(spark, lake, days), staging, null_safe=null_safe)
+        _write(spark, lake, merged, days, write_id=publish_id, stop_at=stop_at)
     return read_serving(spark, lake)
 
 
@@ -283,42 +312,23 @@ def publish_serving(spark: SparkSession, lake: Lake, full_build: bool, null_safe
     return publish_upsert(spark, lake, null_safe=null_safe)
 
 
-def replace_days(spark: SparkSession, lake: Lake, rows: DataFrame, days: Iterable[dt.date] = ()) -> None:
-    """Replace the event days that ``rows`` fall on, as one journaled write.
-
-    ``days`` may name further days; those that ``rows`` leave out become empty.
-    """
-    write_id = _new_write_id()
-    _prepare(spark, lake, rows, write_id, DAYS_PREPARED)
-    _apply(spark, lake, write_id, DAYS_PREPARED)
-    if days := set(days):
-        prepared = scan_parquet(spark, lake.pending, SERVING_SCHEMA).select(event_date().alias("d")).distinct()
-        for day in days - {row.d for row in prepared.collect()}:
-            spark.sql(
-                f"INSERT OVERWRITE {lake.serving_table} PARTITION (year = {day.year}, month = {day.month}, day = {day.day}) "
-                f"SELECT {', '.join(SERVING_COLUMNS)} FROM {lake.staging_table} WHERE false"
-            )
+def replace_days(spark: SparkSession, lake: Lake, rows: DataFrame, days: Iterable[dt.date]) -> None:
+    """Replace event days by ``rows``, at once; those that ``rows`` leave out become empty."""
+    filled = days_of(rows)
+    _write(spark, lake, rows, filled, emptied=set(days) - filled)
 
 
 def dedup_serving(spark: SparkSession, lake: Lake) -> DataFrame:
     """Leave one row per key in serving, rewriting only days that hold repeated keys."""
-    ensure_tables(spark, lake)
     finish_stopped_write(spark, lake)
-    table = spark.table(lake.serving_table)
     # Keys held by two or more rows, found with one key-only aggregation.
-    repeated = (
-        table.groupBy(*KEY_COLUMNS).agg(F.count(F.lit(1)).alias("_rows")).where("_rows >= 2")
-    )
-    # One entry per affected calendar day, never per row.
-    days = [r.d for r in repeated.select(event_date().alias("d")).distinct().collect()]
-    if days:
-        affected = table.where(day_of().isin(days)).select(*SERVING_COLUMNS)
-        replace_days(spark, lake, dedup_by_key(affected))
+    counted = spark.table(lake.serving_table).groupBy(*KEY_COLUMNS).agg(F.count(F.lit(1)).alias("_rows"))
+    if days := days_of(counted.where("_rows >= 2")):
+        _write(spark, lake, dedup_by_key(_days_of_serving(spark, lake, days)), days)
     return read_serving(spark, lake)
 
 
 def cluster_serving(spark: SparkSession, lake: Lake) -> DataFrame:
     """Rewrite serving so each asset's rows sit together in time order; contents unchanged."""
-    ensure_tables(spark, lake)
     finish_stopped_write(spark, lake)
     return replace_serving(spark, lake, read_serving(spark, lake))

@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigsight.functions.parsing import day_of, event_date
+from rigsight.functions.parsing import event_date
+from rigsight.plans import journal, snapshots
 from rigsight.plans.layout import Lake
 from rigsight.plans.serving import session_setting
 from rigsight.sources.lake import has_data_files
 
+SUMMARY = "summary"
 SUMMARY_COLUMNS = ["event_date", "equipment_id", "sensor_id", "failure_count"]
 
 
@@ -40,21 +42,43 @@ def _write_days(spark: SparkSession, lake: Lake, rows: DataFrame, mode: str) ->
         counts.hint("rebalance", "event_date").write.insertInto(lake.summary_table, overwrite=True)
 
 
+def _counted(spark: SparkSession, lake: Lake, number: int) -> None:
+    """Note the last write to serving that the summary takes in."""
+    journal.record(spark, lake.journal, SUMMARY, str(number), "counted")
+
+
+def _latest(live: snapshots.LiveDays) -> int:
+    return max((found.written for found in live.values()), default=0)
+
+
 def build_summary(spark: SparkSession, lake: Lake) -> DataFrame:
     """Count all of serving anew."""
+    live = snapshots.live_days(spark, lake)
     _write_days(spark, lake, spark.table(lake.serving_table), "static")
+    _counted(spark, lake, _latest(live))
     return read_summary(spark, lake)
 
 
 def refresh_summary(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Bring the summary up to date after ``publish_upsert``; doing so again changes nothing.
+    """Bring the summary up to date with serving, however many writes came since it was counted.
 
-    The days are those of the merged change set. After any other write to serving, or when
-    a merge went by without a refresh, use ``build_summary``.
+    Only days written since then are counted again, and days that became empty are dropped.
+    Doing so again changes nothing.
     """
-    merged = spark.table(lake.staging_table).select(event_date().alias("d")).distinct()
+    numbers = [int(number) for number, _ in journal.steps_done(spark, lake.journal, SUMMARY)]
+    if not numbers or not spark.catalog.tableExists(lake.summary_table):
+        return build_summary(spark, lake)
+    live = snapshots.live_days(spark, lake)
+    changed = [day for day, found in live.items() if found.written > max(numbers)]
+    if changed:
+        _write_days(spark, lake, spark.table(lake.serving_table).where(snapshots.on_days(changed)), "dynamic")
     # one entry per event day
-    days = [row.d for row in merged.collect()]
-    if days:
-        _write_days(spark, lake, spark.table(lake.serving_table).where(day_of().isin(days)), "dynamic")
+    summed = spark.table(lake.summary_table).select("event_date").distinct().collect()
+    for row in summed:
+        if row.event_date not in live:
+            spark.sql(
+                f"INSERT OVERWRITE {lake.summary_table} PARTITION (event_date = DATE'{row.event_date}') "
+                f"SELECT equipment_id, sensor_id, failure_count FROM {lake.summary_table} WHERE false"
+            )
+    _counted(spark, lake, max(numbers + [_latest(live)]))
     return read_summary(spark, lake)

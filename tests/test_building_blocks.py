@@ -85,7 +85,11 @@ def test_bulk_load_and_insert_select(spark, workdir):
     serving.truncate_reload(spark, staged, lake.staging_table)
     serving.truncate_reload(spark, staged, lake.staging_table)
     assert spark.table(lake.staging_table).count() == 2
-    serving.bulk_load(spark, staged, lake.serving_table)
+    serving.bulk_load(spark, lake, staged)
+    assert serving.read_serving(spark, lake).count() == 2
+    serving.bulk_load(spark, lake, staged)
+    assert serving.read_serving(spark, lake).count() == 4
+    serving.bulk_load(spark, lake, staged, overwrite=True)
     assert serving.read_serving(spark, lake).count() == 2
     assert serving.read_serving(spark, lake).columns == SERVING_COLUMNS
     spark.sql(f"CREATE TABLE {lake.staging_db}.copy ({', '.join(c + ' ' + t for c, t in STAGING_TYPES)}) USING parquet")

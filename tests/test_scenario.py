@@ -34,14 +34,14 @@ def test_two_runs(spark, scenario):
     assert silver.read_silver(spark, lake).count() == 10
     assert first.count() == 10
 
-    old_day = glob.glob(os.path.join(lake.serving_location, "year=2024/month=3/day=1/*.parquet"))
+    old_day = glob.glob(os.path.join(lake.serving_location, "slot=*/year=2024/month=3/day=1/*.parquet"))
     after = daily.run_daily_drop(spark, lake, drops, DROP_2)
     assert bronze.read_bronze_failures(spark, lake).count() == 14
     assert silver.read_change_set(spark, lake).count() == 9
     assert silver.read_silver(spark, lake).count() == 10
     assert after.count() == 10
     # The day outside the window keeps its files untouched.
-    assert glob.glob(os.path.join(lake.serving_location, "year=2024/month=3/day=1/*.parquet")) == old_day
+    assert old_day and glob.glob(os.path.join(lake.serving_location, "slot=*/year=2024/month=3/day=1/*.parquet")) == old_day
 
     assert reports.total_failures(after).first().total_failures == 10
     top = reports.top_equipment(after).first()

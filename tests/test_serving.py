@@ -42,10 +42,15 @@ def test_uninterrupted_merge(spark, after_first_run):
 @pytest.mark.parametrize("stop_at", serving.STOP_POINTS)
 def test_resume_after_any_stop(spark, after_first_run, stop_at):
     lake = after_first_run
-    expected = _rows(upsert_rows(serving.read_serving(spark, lake), silver.read_change_set(spark, lake)))
+    before = serving.read_serving(spark, lake)
+    old = _rows(before)
+    expected = _rows(upsert_rows(before, silver.read_change_set(spark, lake)))
     with pytest.raises(serving.PublishInterrupted):
         serving.publish_upsert(spark, lake, "run#1", stop_at=stop_at)
+    # A reader sees the old table as a whole, whether it began before the merge or during it.
+    assert _rows(before) == _rows(serving.read_serving(spark, lake)) == old != expected
     assert _rows(serving.publish_upsert(spark, lake, "run#1")) == expected
+    assert _rows(before) == old
     # A further call with the same id is a no-op.
     assert _rows(serving.publish_upsert(spark, lake, "run#1")) == expected
 
@@ -85,7 +90,7 @@ def _stop_publishing(monkeypatch, stop_at):
     monkeypatch.setattr(serving, "publish_upsert", lambda *a, **k: merge(*a, **k, stop_at=stop_at))
 
 
-@pytest.mark.parametrize("stop_at", ["prepared", "partly_applied"])
+@pytest.mark.parametrize("stop_at", ["written", "committed"])
 def test_rerun_keeps_what_later_days_published(spark, drops_and_lake, monkeypatch, stop_at):
     drops, lake, raw = drops_and_lake
     daily.run_daily_drop(spark, lake, drops, DROP_1)
@@ -104,7 +109,7 @@ def test_rerun_takes_lines_added_since_the_stop(spark, drops_and_lake, monkeypat
     drops, lake, raw = drops_and_lake
     daily.run_daily_drop(spark, lake, drops, DROP_1)
     with monkeypatch.context() as patched:
-        _stop_publishing(patched, "prepared")
+        _stop_publishing(patched, "written")
         with pytest.raises(serving.PublishInterrupted):
             daily.run_daily_drop(spark, lake, drops, DROP_2)
     write_drop(raw, DROP_2, [log_line("2024-03-11 21:00:00", 20, "41.0", "0.5")])
@@ -124,20 +129,40 @@ def test_stopped_full_load_is_done_again(spark, drops_and_lake, monkeypatch):
     drops, lake, _ = drops_and_lake
     daily.run_daily_drop(spark, lake, drops, DROP_1)
     full = _rows(serving.read_serving(spark, lake))
+    half = silver.read_silver(spark, lake).where("day < 10").select(*SERVING_COLUMNS)
+    serving.replace_serving(spark, lake, half)
 
-    def load_half(spark, path, table, overwrite):
-        half = silver.read_silver(spark, lake).where("day < 10").select(*SERVING_COLUMNS)
-        serving.write_clustered(spark, half, table, overwrite)
+    def fill_half_and_stop(spark, lake, rows, live):
+        fill(spark, lake, rows.where("day(timestamp) = 10"), live)
         raise serving.PublishInterrupted("stopped during the load")
 
+    fill = serving._fill_spare_slots
     with monkeypatch.context() as patched:
-        patched.setattr(serving, "bulk_load", load_half)
+        patched.setattr(serving, "_fill_spare_slots", fill_half_and_stop)
         with pytest.raises(serving.PublishInterrupted):
             serving.load_silver(spark, lake)
-    assert _rows(serving.read_serving(spark, lake)) != full
+    assert _rows(serving.read_serving(spark, lake)) == _rows(half) != full
     assert _rows(daily.run_daily_drop(spark, lake, drops, DROP_1)) == full
 
 
+def test_a_new_catalog_finds_what_was_committed(spark, drops_and_lake):
+    drops, lake, _ = drops_and_lake
+    daily.run_daily_drop(spark, lake, drops, DROP_1)
+    published = _rows(daily.run_daily_drop(spark, lake, drops, DROP_2))
+    for view in (lake.serving_view, lake.serving_table):
+        spark.sql(f"DROP VIEW {view}")
+    spark.sql(f"DROP TABLE {lake.serving_files}")
+    serving.ensure_tables(spark, lake)
+    assert _rows(serving.read_serving(spark, lake)) == published
+
+
+def test_readers_scan_only_the_days_they_ask_for(spark, after_first_run):
+    serving.publish_upsert(spark, after_first_run)
+    day = spark.table(after_first_run.serving_table).where("year = 2024 AND month = 3 AND day = 9")
+    files = {name.split("/slot=")[1].split("/", 1)[1].rsplit("/", 1)[0] for name in day.inputFiles()}
+    assert files == {"year=2024/month=3/day=9"}
+
+
 def test_files_of_a_large_day_hold_separate_equipment(spark, workdir):
     lake = scenario_lake(os.path.join(workdir, "lake"))
     rows = spark.range(4000).selectExpr(
