@@ -64,6 +64,28 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
+def line_pattern(line: Column) -> Column:
+    """The format of a log line: its marks, with ``0`` for each number, ``a`` for each word and single blanks."""
+    blank = r"[ \t\n\r]"
+    line = F.regexp_replace(line, f"(?<={blank})[+-](?=[0-9])", "")
+    line = F.regexp_replace(F.regexp_replace(line, "[0-9]+", "0"), r"\p{L}+", "a")
+    return F.trim(F.regexp_replace(line, f"{blank}+", " "))
+
+
+def rejected_line_patterns(rejected: DataFrame) -> DataFrame:
+    """Rejected lines by reason and format, with how many there are, since when, and one of them.
+
+    Formats that many lines share are the ones a parser should learn next. Lines are counted
+    before they are shuffled, so a format that floods the log costs no more than others.
+    """
+    return rejected.groupBy("reason", line_pattern(F.col("value")).alias("pattern")).agg(
+        F.count("*").alias("lines"),
+        F.min("drop_date").alias("first_drop"),
+        F.max("drop_date").alias("last_drop"),
+        F.min("value").alias("example"),
+    )
+
+
 def orphan_log_sensors(events: DataFrame, links: DataFrame) -> DataFrame:
     """Sensors of kept lines that no sensor-list row carries.
 

@@ -22,6 +22,7 @@ from rigsight.functions.parsing import (
 )
 from rigsight.operators.audits import rejected_lines
 from rigsight.operators.merge import union_slices
+from rigsight.plans import removals
 from rigsight.plans.layout import Lake
 from rigsight.schemas import (
     BRONZE_EQUIPMENT_SCHEMA,
@@ -122,6 +123,7 @@ def ingest_log(
     Returns the appended rows, computed from the same drop (not a re-read of
     bronze, which also holds earlier drops).
     """
+    removals.before_ingest(spark, lake, on=run_date)
     rows = bronze_failure_rows(drops.log_lines(on=run_date), extra_formats)
     append_by_day(rows, lake.bronze_failures)
     return rows
@@ -140,6 +142,7 @@ def ingest_sensors(spark: SparkSession, lake: Lake, drops: DropSource, run_date:
 
     Most drops carry no sensor list; then nothing is written.
     """
+    removals.before_ingest(spark, lake, on=run_date)
     rows = bronze_sensor_rows(drops.sensor_links(on=run_date))
     _append_if_any(rows, lake.bronze_sensors)
     return rows
@@ -150,6 +153,7 @@ def ingest_equipment(spark: SparkSession, lake: Lake, drops: DropSource, run_dat
 
     Most drops carry no register; then nothing is written.
     """
+    removals.before_ingest(spark, lake, on=run_date)
     rows = bronze_equipment_rows(drops.equipment_rows(on=run_date))
     _append_if_any(rows, lake.bronze_equipment)
     return rows
@@ -157,6 +161,7 @@ def ingest_equipment(spark: SparkSession, lake: Lake, drops: DropSource, run_dat
 
 def ingest_lists(spark: SparkSession, lake: Lake, drops: DropSource, run_date: dt.date) -> bool:
     """Ingest one drop's register and sensor list; whether it carried either."""
+    removals.before_ingest(spark, lake, on=run_date)
     register = _append_if_any(bronze_equipment_rows(drops.equipment_rows(on=run_date)), lake.bronze_equipment)
     links = _append_if_any(bronze_sensor_rows(drops.sensor_links(on=run_date)), lake.bronze_sensors)
     return register or links
@@ -169,6 +174,7 @@ def rebuild_bronze_failures(
 
     Equals appending each drop once with ``ingest_log``, in one job.
     """
+    removals.before_ingest(spark, lake, through=through)
     overwrite_all_days(bronze_failure_rows(drops.log_lines(through=through)), lake.bronze_failures)
     return read_bronze_failures(spark, lake)
 
@@ -177,6 +183,7 @@ def rebuild_bronze_sensors(
     spark: SparkSession, lake: Lake, drops: DropSource, through: dt.date | None = None
 ) -> DataFrame:
     """Replace bronze sensors with every sensor list received (up to ``through``)."""
+    removals.before_ingest(spark, lake, through=through)
     overwrite_parquet(bronze_sensor_rows(drops.sensor_links(through=through)), lake.bronze_sensors)
     return read_bronze_sensors(spark, lake)
 
@@ -185,6 +192,7 @@ def rebuild_bronze_equipment(
     spark: SparkSession, lake: Lake, drops: DropSource, through: dt.date | None = None
 ) -> DataFrame:
     """Replace bronze equipment with every register received (up to ``through``)."""
+    removals.before_ingest(spark, lake, through=through)
     overwrite_parquet(
         bronze_equipment_rows(drops.equipment_rows(through=through)), lake.bronze_equipment
     )

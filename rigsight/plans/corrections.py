@@ -16,7 +16,7 @@ from rigsight.functions.parsing import add_date_parts, day_of, event_date
 from rigsight.operators.audits import reconcile
 from rigsight.operators.enrich import dedup_events
 from rigsight.operators.merge import remove_matching_keys, subtract_events
-from rigsight.plans import journal, serving
+from rigsight.plans import removals, serving
 from rigsight.plans.bronze import (
     bronze_equipment_rows,
     bronze_failure_rows,
@@ -27,20 +27,10 @@ from rigsight.plans.bronze import (
 )
 from rigsight.plans.layout import Lake
 from rigsight.plans.silver import Dimensions, read_silver
-from rigsight.schemas import (
-    BRONZE_EQUIPMENT_SCHEMA,
-    BRONZE_FAILURES_SCHEMA,
-    BRONZE_SENSORS_SCHEMA,
-    DAY_COLUMNS,
-    EVENT_COLUMNS,
-    SERVING_COLUMNS,
-    SERVING_SCHEMA,
-)
-from rigsight.sinks import overwrite_parquet, overwrite_touched_days
+from rigsight.schemas import EVENT_COLUMNS, SERVING_COLUMNS, SERVING_SCHEMA
+from rigsight.sinks import overwrite_parquet
 from rigsight.sources.drops import DropSource
-from rigsight.sources.lake import day_folders, has_data_files, scan_parquet
-
-WITHDRAWALS = "withdrawals"
+from rigsight.sources.lake import has_data_files, scan_parquet
 
 
 def _changed_days(current: DataFrame, target: DataFrame) -> list[dt.date]:
@@ -96,35 +86,23 @@ def repair_unmapped(spark: SparkSession, lake: Lake, published_register: DataFra
     return serving.read_serving(spark, lake)
 
 
-def _put_days(spark: SparkSession, rows: DataFrame, days: list[dt.date], path: str) -> None:
-    """Replace ``days`` of a day-partitioned dataset; those without rows become empty."""
-    overwrite_touched_days(rows, path)
-    filled = {row.d for row in rows.select(day_of().alias("d")).distinct().collect()}
-    for day in set(days) - filled:
-        rows.drop(*DAY_COLUMNS).limit(0).write.mode("overwrite").parquet(*day_folders(path, day, 1))
-
-
 def _withdraw_from_bronze(spark: SparkSession, lake: Lake, drops: DropSource, drop_date: dt.date, days: list[dt.date]) -> None:
-    """Take a drop's rows out of bronze, once; equal rows of other drops stay.
-
-    What remains is written aside first, so that a restart never subtracts twice.
-    """
-    run = drop_date.isoformat()
-    done = {step for run_id, step in journal.steps_done(spark, lake.journal, WITHDRAWALS) if run_id == run}
-    failures, links, register = (lake.scratch(f"withdrawn-{run}/{name}") for name in ("failures", "sensors", "equipment"))
-    if "prepared" not in done:
-        touched = read_bronze_failures(spark, lake).where(day_of().isin(days))
-        overwrite_parquet(subtract_events(touched, bronze_failure_rows(drops.log_lines(on=drop_date))), failures)
-        overwrite_parquet(read_bronze_sensors(spark, lake).exceptAll(bronze_sensor_rows(drops.sensor_links(on=drop_date))), links)
-        overwrite_parquet(
-            read_bronze_equipment(spark, lake).exceptAll(bronze_equipment_rows(drops.equipment_rows(on=drop_date))), register
-        )
-        journal.record(spark, lake.journal, WITHDRAWALS, run, "prepared")
-    if "removed" not in done:
-        _put_days(spark, scan_parquet(spark, failures, BRONZE_FAILURES_SCHEMA), days, lake.bronze_failures)
-        overwrite_parquet(scan_parquet(spark, links, BRONZE_SENSORS_SCHEMA), lake.bronze_sensors)
-        overwrite_parquet(scan_parquet(spark, register, BRONZE_EQUIPMENT_SCHEMA), lake.bronze_equipment)
-        journal.record(spark, lake.journal, WITHDRAWALS, run, "removed")
+    """Take a drop's rows out of bronze, once; equal rows of other drops stay."""
+    removals.finish_removal(spark, lake)
+    removal = removals.next_removal(spark, lake, drop_date)
+    if removal is None:
+        return
+    touched = read_bronze_failures(spark, lake).where(day_of().isin(days))
+    removals.prepare_removal(
+        spark,
+        lake,
+        removal,
+        subtract_events(touched, bronze_failure_rows(drops.log_lines(on=drop_date))),
+        read_bronze_sensors(spark, lake).exceptAll(bronze_sensor_rows(drops.sensor_links(on=drop_date))),
+        read_bronze_equipment(spark, lake).exceptAll(bronze_equipment_rows(drops.equipment_rows(on=drop_date))),
+        days,
+    )
+    removals.finish_removal(spark, lake)
 
 
 def _days_with_lost_owners(spark: SparkSession, lake: Lake, drops: DropSource, drop_date: dt.date) -> DataFrame:
@@ -143,7 +121,7 @@ def withdraw_drop(spark: SparkSession, lake: Lake, drops: DropSource, drop_date:
 
     The days that the drop can have affected are built anew from what is left in bronze, as
     a full build does. Those that come out as they were keep their files. A second call for
-    the same drop removes nothing more. Streamed lines can't be withdrawn, as the stream
+    the same drop removes nothing more, unless the drop was ingested again in between. Streamed lines can't be withdrawn, as the stream
     keeps its own list of files.
     """
     if has_data_files(spark, lake.streamed_failures):
@@ -159,7 +137,7 @@ def withdraw_drop(spark: SparkSession, lake: Lake, drops: DropSource, drop_date:
     rebuilt = _enriched_copy(spark, lake, events, "rebuilt")
     changed = _changed_days(read_silver(spark, lake).where(day_of().isin(days)), rebuilt)
     if changed:
-        _put_days(spark, add_date_parts(rebuilt.where(event_date().isin(changed))), changed, lake.silver)
+        removals.put_days(add_date_parts(rebuilt.where(event_date().isin(changed))), changed, lake.silver)
     changed = _changed_days(spark.table(lake.serving_table).where(day_of().isin(days)), rebuilt)
     if changed:
         serving.replace_days(spark, lake, rebuilt.where(event_date().isin(changed)), changed)

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from rigsight.functions.ids import read_int_id
 from rigsight.functions.parsing import EXTRA_TIME_FORMATS, day_of, parse_sensor_log
-from rigsight.operators import audits, reports
+from rigsight.operators import audits, reliability, reports
 from rigsight.operators.enrich import dedup_by_key, dedup_events, dedup_rows, enrich_as_of_event, enrich_events
-from rigsight.plans import bronze, corrections, daily, serving, silver, summary
+from rigsight.plans import bronze, corrections, daily, readings, serving, silver, summary
 from rigsight.plans.layout import Lake
 from rigsight.schemas import EVENT_COLUMNS, SERVING_SCHEMA
 from rigsight.session import configure, scratch_dir
@@ -32,6 +32,8 @@ from rigsight.sources.drops import LandedTables
 from rigsight.sources.lake import window_bounds
 
 BACKFILL_WINDOW_DAYS = 10
+# The last event day that the given serving contents cover as a whole.
+LAST_LOADED_DAY = dt.date(2024, 6, 29)
 # The drop that ``withdraw_faulty_drop`` takes back.
 FAULTY_DROP = dt.date(2024, 6, 17)
 
@@ -105,6 +107,12 @@ def quarantine_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame
     return bronze.quarantine_rejected_lines(spark, fresh_lake(spark, "quarantine_lines"), drops)
 
 
+def rejected_line_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The formats of all rejected log lines, to find those that the parser should learn."""
+    parsed = parse_sensor_log(_drops(spark, tables_dir).log_lines(), keep=("line_id", "drop_date", "value"))
+    return audits.rejected_line_patterns(audits.rejected_lines(parsed))
+
+
 def drop_ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per drop: lines received, kept, rejected, too late and dated ahead."""
     return audits.drop_ingest_audit(_parsed_lines(_drops(spark, tables_dir)))
@@ -238,6 +246,38 @@ def sensor_failure_recurrence(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.sensor_failure_recurrence(serving_contents(spark, tables_dir))
 
 
+def alarm_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Separate incidents behind the alarms of each sensor, and how long they lasted."""
+    configure(spark)
+    return reliability.alarm_episodes(serving_contents(spark, tables_dir))
+
+
+def failure_cascades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Equipment whose failures are followed by failures of other equipment within an hour."""
+    configure(spark)
+    return reliability.failure_cascades(serving_contents(spark, tables_dir))
+
+
+def time_to_next_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per group, the chance that a sensor runs another n days without failing."""
+    configure(spark)
+    return reliability.time_to_next_failure(serving_contents(spark, tables_dir), LAST_LOADED_DAY)
+
+
+def failure_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per equipment, the failures to expect in the week after the last day loaded."""
+    configure(spark)
+    return reliability.failure_forecast(serving_contents(spark, tables_dir), LAST_LOADED_DAY + dt.timedelta(days=1))
+
+
+def reading_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical and extreme readings of each sensor and month, from daily summaries written first."""
+    configure(spark)
+    lake = fresh_lake(spark, "reading_percentiles")
+    summaries = readings.summarize_readings(spark, lake, serving_contents(spark, tables_dir))
+    return readings.reading_percentiles(summaries, [F.trunc("event_date", "month").alias("month")])
+
+
 def idle_equipment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registered equipment with no failure rows, named as its latest drop gives it."""
     drops = _drops(spark, tables_dir)

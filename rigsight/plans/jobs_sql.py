@@ -546,3 +546,59 @@ equipment_drops AS (SELECT * FROM main.equipment_drops WHERE drop_date <> DATE '
 
 SERVING_WITHOUT_FAULTY_DROP = _with(_WITHOUT_FAULTY_DROP, _parsed(), _KEPT, _DIMENSIONS, _SILVER_FULL) + f"""
 SELECT {_SERVING_COLUMNS} FROM silver"""
+
+SENSOR_ALARM_EPISODES = """
+SELECT sensor_id, min(t) AS started, max(t) AS ended, count(*) AS failures
+FROM (
+    SELECT *, sum(CASE WHEN t - before <= INTERVAL 1 HOUR THEN 0 ELSE 1 END) OVER (PARTITION BY sensor_id ORDER BY t) AS episode
+    FROM (
+        SELECT sensor_id, "timestamp" AS t, lag("timestamp") OVER (PARTITION BY sensor_id ORDER BY "timestamp") AS before
+        FROM (SELECT DISTINCT sensor_id, "timestamp" FROM failure_events)
+    )
+)
+GROUP BY sensor_id, episode"""
+
+_EQUIPMENT_FAILURES = f"""
+failures AS (
+    SELECT DISTINCT {_read_bigint('equipment_id')} AS id, epoch_us("timestamp") AS t
+    FROM failure_events WHERE {_read_bigint('equipment_id')} IS NOT NULL)"""
+
+# Seconds before a follower's failures: each failure adds those that its predecessor has not covered.
+EQUIPMENT_FAILURE_CASCADES = f"""
+WITH {_EQUIPMENT_FAILURES},
+ends AS (SELECT min(t) AS first, max(t) AS last FROM failures),
+shares AS (
+    SELECT id, sum(greatest(0, t - greatest(t - 3600000000, coalesce(before, first), first))) / max(last - first) AS share
+    FROM (SELECT id, t, lag(t) OVER (PARTITION BY id ORDER BY t) AS before FROM failures), ends
+    GROUP BY id),
+pairs AS (
+    SELECT a.id AS leader_id, b.id AS follower_id, count(DISTINCT a.t) AS followed
+    FROM failures a JOIN failures b ON b.t > a.t AND b.t <= a.t + 3600000000 AND a.id <> b.id
+    GROUP BY ALL),
+totals AS (SELECT id, count(*) AS leader_failures FROM failures GROUP BY id)
+SELECT leader_id, follower_id, leader_failures, followed, leader_failures * share AS by_chance
+FROM pairs JOIN totals ON leader_id = totals.id JOIN shares ON follower_id = shares.id"""
+
+SENSOR_SURVIVAL_BY_GROUP = """
+WITH days AS (
+    SELECT DISTINCT group_name, sensor_id, CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day FROM failure_events
+    WHERE CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) <= DATE '2024-06-29'),
+runs AS (
+    SELECT group_name, lead(day) OVER w IS NOT NULL AS ended, coalesce(lead(day) OVER w, DATE '2024-06-29') - day AS length
+    FROM days WINDOW w AS (PARTITION BY group_name, sensor_id ORDER BY day)),
+lengths AS (SELECT DISTINCT group_name, length FROM runs WHERE ended),
+risks AS (
+    SELECT l.group_name, l.length, count(*) AS at_risk, count(*) FILTER (WHERE r.ended AND r.length = l.length) AS ended
+    FROM lengths l JOIN runs r ON r.group_name IS NOT DISTINCT FROM l.group_name AND r.length >= l.length
+    GROUP BY ALL)
+SELECT group_name, CAST(length AS INTEGER) AS days, at_risk, ended,
+       product(1 - ended / at_risk) OVER (PARTITION BY group_name ORDER BY length) AS survival
+FROM risks"""
+
+REJECTED_LINE_FORMATS = _with(_parsed()) + r"""
+SELECT CASE WHEN ts IS NULL THEN 'no_timestamp' ELSE 'no_sensor' END AS reason,
+       trim(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+           value, '([ \t\n\r])[+-]([0-9])', '\1\2', 'g'), '[0-9]+', '0', 'g'), '\p{L}+', 'a', 'g'), '[ \t\n\r]+', ' ', 'g'), ' ') AS pattern,
+       count(*) AS lines, min(drop_date) AS first_drop, max(drop_date) AS last_drop, min(value) AS example
+FROM parsed WHERE ts IS NULL OR sensor_id IS NULL
+GROUP BY ALL"""

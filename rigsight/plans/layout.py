@@ -76,6 +76,11 @@ class Lake:
         """Notes of which files of the serving table count."""
         return self._path("_journal", "live_days")
 
+    @property
+    def reading_summaries(self) -> str:
+        """Sketches of the readings of each sensor and event day."""
+        return self._path("warehouse", "reading_summaries")
+
     def scratch(self, name: str) -> str:
         return self._path("_scratch", name)
 

@@ -44,6 +44,10 @@ CHECKS = {
     "equipment_failure_streaks": jobs_sql.EQUIPMENT_LONGEST_FAILURE_RUNS,
     "group_failure_share": jobs_sql.WEEKLY_GROUP_SHARE,
     "sensor_failure_recurrence": jobs_sql.SENSOR_REPEAT_ALARMS,
+    "alarm_episodes": jobs_sql.SENSOR_ALARM_EPISODES,
+    "failure_cascades": jobs_sql.EQUIPMENT_FAILURE_CASCADES,
+    "time_to_next_failure": jobs_sql.SENSOR_SURVIVAL_BY_GROUP,
+    "rejected_line_patterns": jobs_sql.REJECTED_LINE_FORMATS,
     "idle_equipment": jobs_sql.IDLE_REGISTERED_EQUIPMENT,
     "equipment_versions": jobs_sql.REGISTER_VERSIONS,
     "sensor_owner_conflicts": jobs_sql.SENSOR_OWNER_CONFLICTS,

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from rigsight.plans import bronze, corrections, journal, serving, silver, summary
+from rigsight.plans import bronze, corrections, daily, journal, serving, silver, summary
 from rigsight.sinks import overwrite_parquet
 from rigsight.sources.drops import RawFiles
 from rigsight.sources.lake import day_folders
@@ -76,6 +76,37 @@ def test_withdrawal_resumes_after_a_stop(spark, published, workdir, monkeypatch,
     assert _rows(corrections.withdraw_drop(spark, lake, drops, DROP_2)) == _full_build_of_first_drop(spark, drops, workdir)
 
 
+def test_stopped_withdrawal_keeps_what_came_later(spark, published, workdir, monkeypatch):
+    drops, lake = published
+    record = journal.record
+
+    def record_and_stop(spark, path, job, run_id, done):
+        record(spark, path, job, run_id, done)
+        if done == "prepared":
+            raise InterruptedError(done)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(journal, "record", record_and_stop)
+        with pytest.raises(InterruptedError):
+            corrections.withdraw_drop(spark, lake, drops, DROP_2)
+    next_day = dt.date(2024, 3, 12)
+    write_drop(os.path.join(workdir, "raw"), next_day, [log_line("2024-03-11 22:00:00", 77, "40.0", "0.5")], sensors=[("1", "77")])
+    daily.run_daily_drop(spark, lake, drops, next_day)
+    found = corrections.withdraw_drop(spark, lake, drops, DROP_2)
+    assert [row.equipment_id for row in found.where("temperature = 40.0").collect()] == ["1"]
+    assert found.where("temperature IN (30.0, 31.0, 32.0)").count() == 0
+
+
+def test_corrected_drop_can_be_withdrawn_again(spark, published, workdir):
+    drops, lake = published
+    withdrawn = _rows(corrections.withdraw_drop(spark, lake, drops, DROP_2))
+    write_drop(os.path.join(workdir, "raw"), DROP_2, [log_line("2024-03-11 21:00:00", 20, "41.0", "0.5")])
+    assert daily.run_daily_drop(spark, lake, drops, DROP_2).where("temperature = 41.0").count() == 1
+    again = corrections.withdraw_drop(spark, lake, drops, DROP_2)
+    assert again.where("temperature = 41.0").count() == 0
+    assert _rows(again) == withdrawn
+
+
 def test_repair_finds_late_owners_once(spark, published):
     drops, lake = published
     complete = _rows(serving.read_serving(spark, lake))
