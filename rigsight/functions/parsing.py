@@ -32,6 +32,8 @@ EVENT_TIME_TOKEN = r"\[([^\]]*)\]"
 SENSOR_TOKEN = r"sensor\[(\d+)\]"
 TEMPERATURE_TOKEN = r"temperature\s+([0-9.]+)"
 VIBRATION_TOKEN = r"vibration\s+([-\d.]+)"
+# The same readings with the name in any letter case and one sign before the number.
+SIGNED_READINGS = {"temperature": r"(?i)temperature\s+([+-]?[0-9.]+)", "vibration": r"(?i)vibration\s+([+-]?[-\d.]+)"}
 
 
 @dataclass(frozen=True)

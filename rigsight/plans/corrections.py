@@ -1,6 +1,7 @@
-"""Corrections of what was published: late owners for unmapped failures, and faulty drops taken back.
+"""Corrections of what was published.
 
-Both jobs find the event days whose rows change and replace only those. They can be
+Late owners for unmapped failures, faulty drops taken back, one name for each asset, and
+readings that the parser lost. The jobs find the event days whose rows change and replace only those. They can be
 stopped at any point and run again.
 """
 
@@ -12,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigsight.functions.ids import read_bigint_id
-from rigsight.functions.parsing import add_date_parts, day_of, event_date
+from rigsight.functions.parsing import SIGNED_READINGS, add_date_parts, cast_numeric, day_of, event_date, keep_valid_events, parse_sensor_log
 from rigsight.operators.audits import reconcile
-from rigsight.operators.enrich import dedup_events
+from rigsight.operators.enrich import dedup_by_key, dedup_events
 from rigsight.operators.merge import remove_matching_keys, subtract_events
 from rigsight.plans import removals, serving
 from rigsight.plans.bronze import (
@@ -27,7 +28,7 @@ from rigsight.plans.bronze import (
 )
 from rigsight.plans.layout import Lake
 from rigsight.plans.silver import Dimensions, read_silver
-from rigsight.schemas import EVENT_COLUMNS, SERVING_COLUMNS, SERVING_SCHEMA
+from rigsight.schemas import EVENT_COLUMNS, SERVING_COLUMNS
 from rigsight.sinks import overwrite_parquet
 from rigsight.sources.drops import DropSource
 from rigsight.sources.lake import has_data_files, scan_parquet
@@ -39,15 +40,19 @@ def _changed_days(current: DataFrame, target: DataFrame) -> list[dt.date]:
     return [row.event_date for row in differing.select("event_date").collect()]
 
 
+def _kept_aside(spark: SparkSession, lake: Lake, rows: DataFrame, name: str) -> DataFrame:
+    """Rows written once for several reads."""
+    overwrite_parquet(rows, lake.scratch(name))
+    return scan_parquet(spark, lake.scratch(name), rows.schema)
+
+
 def _enriched_copy(spark: SparkSession, lake: Lake, events: DataFrame, name: str) -> DataFrame:
     """Distinct events joined to the lists and registers in bronze, written once for several reads."""
-    path = lake.scratch(name)
     dims = Dimensions(spark, lake)
     try:
-        overwrite_parquet(dims.enrich(dedup_events(events)), path)
+        return _kept_aside(spark, lake, dims.enrich(dedup_events(events)).select(*SERVING_COLUMNS), name)
     finally:
         dims.release()
-    return scan_parquet(spark, path, SERVING_SCHEMA)
 
 
 def unmapped_rows(rows: DataFrame, register: DataFrame) -> DataFrame:
@@ -142,3 +147,73 @@ def withdraw_drop(spark: SparkSession, lake: Lake, drops: DropSource, drop_date:
     if changed:
         serving.replace_days(spark, lake, rebuilt.where(event_date().isin(changed)), changed)
     return serving.read_serving(spark, lake)
+
+
+def latest_entries(register: DataFrame) -> DataFrame:
+    """One ``group_name`` and ``name`` for each equipment id: those of the latest drop that carries it.
+
+    Of several pairs in that drop, the first by group, then name, counts, NULL last.
+    """
+    newest = F.struct(
+        (-F.unix_date("drop_date")).alias("age"),
+        F.col("group_name").isNull().alias("no_group"),
+        "group_name",
+        F.col("name").isNull().alias("no_name"),
+        "name",
+    )
+    found = register.where("equipment_id IS NOT NULL").groupBy("equipment_id").agg(F.min(newest).alias("_entry"))
+    return found.select(F.col("equipment_id").alias("_id"), F.col("_entry.group_name").alias("_group"), F.col("_entry.name").alias("_name"))
+
+
+def conformed(rows: DataFrame, register: DataFrame) -> DataFrame:
+    """Serving rows with one spelling of id, group and name for each registered asset, one row per key.
+
+    Rows of unregistered equipment keep their id and have no group and name.
+    """
+    joined = rows.join(latest_entries(register), read_bigint_id("equipment_id") == F.col("_id"), "left")
+    named = joined.withColumns(
+        {"equipment_id": F.coalesce(F.col("_id").cast("string"), "equipment_id"), "group_name": F.col("_group"), "name": F.col("_name")}
+    )
+    return dedup_by_key(named.select(*SERVING_COLUMNS))
+
+
+def conform_equipment(spark: SparkSession, lake: Lake, register: DataFrame) -> DataFrame:
+    """Rewrite the serving table so that each registered asset appears under one id, group and name.
+
+    ``register`` carries the ``drop_date`` of each entry. No failure is lost; a second run
+    changes nothing.
+    """
+    return serving.rewrite_serving(spark, lake, lambda rows: conformed(rows, register))
+
+
+def _reread_lines(lines: DataFrame) -> DataFrame:
+    """Events whose lines gave no temperature or vibration, with what a more lenient reading finds.
+
+    ``_temperature`` and ``_vibration`` are NULL if the event's lines give nothing or disagree.
+    """
+    lost = keep_valid_events(parse_sensor_log(lines, keep=("value",))).where("temperature IS NULL OR vibration IS NULL")
+    again = {name: cast_numeric(F.regexp_extract("value", pattern, 1), "float") for name, pattern in SIGNED_READINGS.items()}
+    found = lost.select(*EVENT_COLUMNS, *(value.alias(f"_{name}") for name, value in again.items())).groupBy(*EVENT_COLUMNS)
+    return found.agg(*(F.when(F.min(f"_{name}") == F.max(f"_{name}"), F.min(f"_{name}")).alias(f"_{name}") for name in again))
+
+
+def restore_readings(spark: SparkSession, lake: Lake, lines: DataFrame) -> DataFrame:
+    """Fill in published readings that the parser lost, such as temperatures below zero, from the raw ``lines``.
+
+    A reading that is there stays as it is, and so do all other columns and repeated rows.
+    Only event days with a restored reading are rewritten, all at once.
+    """
+    serving.finish_stopped_write(spark, lake)
+    table = spark.table(lake.serving_table)
+    reread = _kept_aside(spark, lake, _reread_lines(lines).where("_temperature IS NOT NULL OR _vibration IS NOT NULL"), "reread")
+    found = reread.select(*(F.col(c).alias(f"_of_{c}") for c in EVENT_COLUMNS), "_temperature", "_vibration")
+    same_event = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in EVENT_COLUMNS]
+    gains = "(temperature IS NULL AND _temperature IS NOT NULL) OR (vibration IS NULL AND _vibration IS NOT NULL)"
+    days = serving.days_of(table.join(found, same_event).where(gains))
+    if days:
+        affected = table.where(day_of().isin(list(days))).select(*SERVING_COLUMNS)
+        restored = affected.join(found, same_event, "left").withColumns(
+            {reading: F.coalesce(reading, f"_{reading}") for reading in ("temperature", "vibration")}
+        )
+        serving.replace_days(spark, lake, restored.select(*SERVING_COLUMNS), days)
+    return serving.read_serving(spark, lake)

@@ -24,7 +24,7 @@ from rigsight.functions.ids import read_int_id
 from rigsight.functions.parsing import EXTRA_TIME_FORMATS, day_of, parse_sensor_log
 from rigsight.operators import audits, reliability, reports
 from rigsight.operators.enrich import dedup_by_key, dedup_events, dedup_rows, enrich_as_of_event, enrich_events
-from rigsight.plans import bronze, corrections, daily, readings, serving, silver, summary
+from rigsight.plans import bronze, corrections, daily, drift, readings, serving, silver, summary
 from rigsight.plans.layout import Lake
 from rigsight.schemas import EVENT_COLUMNS, SERVING_SCHEMA
 from rigsight.session import configure, scratch_dir
@@ -278,6 +278,16 @@ def reading_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readings.reading_percentiles(summaries, [F.trunc("event_date", "month").alias("month")])
 
 
+def sensor_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensors whose readings shift slowly away from their normal level, and since when."""
+    configure(spark)
+    fact = serving_contents(spark, tables_dir)
+    days = fact.agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last")).first()
+    first, last = ((day or dt.datetime.min).date() for day in days)
+    known = drift.track_drift(spark, fresh_lake(spark, "sensor_drift"), fact, first, last)
+    return known.where("direction IS NOT NULL").select("sensor_id", "reading", "direction", "drift_date")
+
+
 def idle_equipment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registered equipment with no failure rows, named as its latest drop gives it."""
     drops = _drops(spark, tables_dir)
@@ -567,3 +577,19 @@ def withdraw_faulty_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
     silver.build_silver_full(spark, lake)
     serving.load_silver(spark, lake)
     return corrections.withdraw_drop(spark, lake, drops, FAULTY_DROP)
+
+
+def conform_serving_equipment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The given serving contents with one id, group and name for each registered asset."""
+    drops = _drops(spark, tables_dir)
+    lake = fresh_lake(spark, "conform_serving_equipment")
+    _load_given_serving(spark, lake, tables_dir)
+    return corrections.conform_equipment(spark, lake, drops.equipment_rows())
+
+
+def restore_lost_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The given serving contents with the readings that a second look at the log finds."""
+    drops = _drops(spark, tables_dir)
+    lake = fresh_lake(spark, "restore_lost_readings")
+    _load_given_serving(spark, lake, tables_dir)
+    return corrections.restore_readings(spark, lake, drops.log_lines())

@@ -602,3 +602,32 @@ SELECT CASE WHEN ts IS NULL THEN 'no_timestamp' ELSE 'no_sensor' END AS reason,
        count(*) AS lines, min(drop_date) AS first_drop, max(drop_date) AS last_drop, min(value) AS example
 FROM parsed WHERE ts IS NULL OR sensor_id IS NULL
 GROUP BY ALL"""
+
+SERVING_WITH_ONE_NAME_PER_ASSET = f"""
+WITH latest AS (
+    SELECT equipment_id AS id, group_name, name FROM equipment_drops WHERE equipment_id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY equipment_id ORDER BY drop_date DESC, group_name ASC NULLS LAST, name ASC NULLS LAST) = 1),
+named AS (
+    SELECT coalesce(CAST(l.id AS VARCHAR), f.equipment_id) AS equipment_id, sensor_id, "timestamp", temperature, vibration,
+           l.group_name, l.name
+    FROM failure_events f LEFT JOIN latest l ON l.id = {_read_bigint('f.equipment_id')})
+SELECT * FROM named
+QUALIFY row_number() OVER (
+    PARTITION BY equipment_id, sensor_id, "timestamp"
+    ORDER BY temperature ASC NULLS LAST, vibration ASC NULLS LAST, group_name ASC NULLS LAST, name ASC NULLS LAST) = 1"""
+
+SERVING_WITH_RESTORED_READINGS = _with(_parsed(), _KEPT) + r"""
+, again AS (
+    SELECT "timestamp", sensor_id, temperature, vibration,
+           TRY_CAST(NULLIF(regexp_extract(value, '(?i)temperature\s+([+-]?[0-9.]+)', 1), '') AS FLOAT) AS t,
+           TRY_CAST(NULLIF(regexp_extract(value, '(?i)vibration\s+([+-]?[-0-9.]+)', 1), '') AS FLOAT) AS v
+    FROM kept),
+agreed AS (
+    SELECT "timestamp", sensor_id, temperature, vibration,
+           CASE WHEN count(DISTINCT t) = 1 THEN min(t) END AS t, CASE WHEN count(DISTINCT v) = 1 THEN min(v) END AS v
+    FROM again GROUP BY "timestamp", sensor_id, temperature, vibration)
+SELECT equipment_id, f.sensor_id, f."timestamp", coalesce(f.temperature, t) AS temperature, coalesce(f.vibration, v) AS vibration, group_name, name
+FROM failure_events f LEFT JOIN agreed a
+  ON a.sensor_id = f.sensor_id AND a."timestamp" = f."timestamp"
+ AND a.temperature IS NOT DISTINCT FROM f.temperature AND a.vibration IS NOT DISTINCT FROM f.vibration"""

@@ -81,6 +81,11 @@ class Lake:
         """Sketches of the readings of each sensor and event day."""
         return self._path("warehouse", "reading_summaries")
 
+    @property
+    def drift_states(self) -> str:
+        """What is known of each sensor's level, one folder for each day it was brought up to."""
+        return self._path("warehouse", "drift_states")
+
     def scratch(self, name: str) -> str:
         return self._path("_scratch", name)
 

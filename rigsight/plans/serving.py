@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -178,12 +178,15 @@ def _write(
     _commit(spark, lake, write_id)
 
 
-def write_clustered(spark: SparkSession, lake: Lake, rows: DataFrame, overwrite: bool = False) -> None:
+def write_clustered(
+    spark: SparkSession, lake: Lake, rows: DataFrame, overwrite: bool = False, days: Iterable[dt.date] | None = None
+) -> None:
     """Write ``rows`` (seven columns) into the serving table, clustered.
 
-    Appends, or with ``overwrite`` replaces the whole table.
+    Appends, or with ``overwrite`` replaces the whole table. A caller that knows exactly which
+    ``days`` the rows fall on saves finding out.
     """
-    days, live = days_of(rows), set(snapshots.live_days(spark, lake))
+    days, live = set(days_of(rows) if days is None else days), set(snapshots.live_days(spark, lake))
     if overwrite:
         _write(spark, lake, rows, days, emptied=live - days)
         return
@@ -241,12 +244,19 @@ def _new_write_id() -> str:
 
 
 def replace_serving(spark: SparkSession, lake: Lake, rows: DataFrame) -> DataFrame:
-    """Replace the whole serving table with ``rows``, which may be read from the table itself."""
+    """Replace the whole serving table with ``rows``."""
     finish_stopped_write(spark, lake)
     write_clustered(spark, lake, rows, overwrite=True)
     return read_serving(spark, lake)
 
 
+def rewrite_serving(spark: SparkSession, lake: Lake, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replace the whole serving table with what ``rewrite`` makes of it; every event day must keep rows."""
+    finish_stopped_write(spark, lake)
+    write_clustered(spark, lake, rewrite(read_serving(spark, lake)), overwrite=True, days=snapshots.live_days(spark, lake))
+    return read_serving(spark, lake)
+
+
 def load_silver(spark: SparkSession, lake: Lake) -> DataFrame:
     """Replace the serving table with all of silver, creating it if absent.
 
@@ -330,5 +340,4 @@ def dedup_serving(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def cluster_serving(spark: SparkSession, lake: Lake) -> DataFrame:
     """Rewrite serving so each asset's rows sit together in time order; contents unchanged."""
-    finish_stopped_write(spark, lake)
-    return replace_serving(spark, lake, read_serving(spark, lake))
+    return rewrite_serving(spark, lake, lambda rows: rows)

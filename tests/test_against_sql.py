@@ -44,6 +44,8 @@ CHECKS = {
     "equipment_failure_streaks": jobs_sql.EQUIPMENT_LONGEST_FAILURE_RUNS,
     "group_failure_share": jobs_sql.WEEKLY_GROUP_SHARE,
     "sensor_failure_recurrence": jobs_sql.SENSOR_REPEAT_ALARMS,
+    "conform_serving_equipment": jobs_sql.SERVING_WITH_ONE_NAME_PER_ASSET,
+    "restore_lost_readings": jobs_sql.SERVING_WITH_RESTORED_READINGS,
     "alarm_episodes": jobs_sql.SENSOR_ALARM_EPISODES,
     "failure_cascades": jobs_sql.EQUIPMENT_FAILURE_CASCADES,
     "time_to_next_failure": jobs_sql.SENSOR_SURVIVAL_BY_GROUP,

@@ -2,12 +2,13 @@
 
 import datetime as dt
 import os
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
 from rigsight.operators import reliability
-from rigsight.plans import jobs, readings
+from rigsight.plans import drift, jobs, readings
 from tests.scenario import scenario_lake
 
 
@@ -55,6 +56,36 @@ def test_percentiles_of_any_range(spark, tables_root, workdir, days):
                 assert sum(v <= value for v in known) >= (share - 0.01) * len(known)
 
 
+def drifts(values):
+    """Direction and date of the first drift in a list of (day, mean), in plain Python."""
+    if len(values) <= 28:
+        return None
+    level = statistics.mean(value for _, value in values[:28])
+    spread = statistics.stdev(value for _, value in values[:28])
+    up = down = 0.0
+    for day, value in values[28:] if spread >= 0.0001 else []:
+        z = (value - level) / spread
+        up, down = max(0.0, up + z - 0.5), max(0.0, down - z - 0.5)
+        if up > 5 or down > 5:
+            return "up" if up > 5 else "down", day
+    return None
+
+
+def test_drift_day_by_day_equals_plain_python(spark, tables_root, workdir):
+    tables = os.path.join(tables_root, "sf0.01")
+    fact = jobs.serving_contents(spark, tables)
+    means: dict = {}
+    for row in drift.daily_means(fact).orderBy("day").collect():
+        means.setdefault((row.sensor_id, row.reading), []).append((row.day, row.value))
+    expected = {key: found for key, values in means.items() if (found := drifts(values))}
+    at_once = {(r.sensor_id, r.reading): (r.direction, r.drift_date) for r in jobs.sensor_drift(spark, tables).collect()}
+    assert expected and at_once == expected
+    lake = scenario_lake(os.path.join(workdir, "lake"))
+    for since, through in (("2024-01-01", "2024-05-20"), ("2024-05-21", "2024-06-10"), ("2024-05-21", "2024-06-10"), ("2024-06-11", "2024-12-31")):
+        known = drift.track_drift(spark, lake, fact, dt.date.fromisoformat(since), dt.date.fromisoformat(through))
+    assert {(r.sensor_id, r.reading): (r.direction, r.drift_date) for r in known.where("direction IS NOT NULL").collect()} == expected
+
+
 def test_empty_table(spark):
     nothing = spark.createDataFrame([], "equipment_id string, sensor_id int, timestamp timestamp, temperature float, vibration float, group_name string, name string")
     day = dt.date(2024, 6, 29)
