@@ -50,6 +50,40 @@ def alarm_episodes(fact: DataFrame) -> DataFrame:
     return episodes(fact, ["sensor_id"])
 
 
+def alarm_storms(hourly: DataFrame, baseline_hours: int = 168) -> DataFrame:
+    """When each group alarmed unusually often: ``group_name``, ``started``, ``ended`` and ``failures`` of each storm.
+
+    ``hourly`` holds ``group_name``, ``hour`` and ``failures``; hours without a row had none, and
+    NULL is a group. An hour is stormy if it has at least two failures and more than the mean and
+    three standard deviations of the ``baseline_hours`` before it. A storm is an unbroken run of
+    stormy hours. A group's first ``baseline_hours`` are never stormy. Sums are exact, so a count
+    on the threshold is never stormy.
+    """
+    group = Window.partitionBy("group_name")
+    before = group.orderBy("_hour").rangeBetween(-baseline_hours, -1)
+    count = F.col("failures").cast("decimal(38,0)")
+    counted = hourly.withColumn("_hour", F.floor(F.unix_seconds("hour") / HOUR)).withColumns(
+        {
+            "_first": F.min("_hour").over(group),
+            "_sum": F.coalesce(F.sum(count).over(before), F.lit(0)),
+            "_squares": F.coalesce(F.sum(count * count).over(before), F.lit(0)),
+        }
+    )
+    above = count * baseline_hours - F.col("_sum")
+    spread = F.col("_squares") * baseline_hours - F.col("_sum") * F.col("_sum")
+    stormy = counted.where(
+        (F.col("failures") >= 2) & (F.col("_hour") >= F.col("_first") + baseline_hours) & (above > 0) & (above * above > spread * 9)
+    )
+    # hours of one unbroken run are as far apart as their numbers
+    numbered = stormy.withColumn("_run", F.col("_hour") - F.row_number().over(group.orderBy("_hour")))
+    storms = numbered.groupBy("group_name", "_run").agg(
+        F.min("hour").alias("started"),
+        (F.max("hour") + F.expr("interval 1 hour")).alias("ended"),
+        F.sum("failures").alias("failures"),
+    )
+    return storms.drop("_run")
+
+
 def time_to_next_failure(fact: DataFrame, through: dt.date) -> DataFrame:
     """Per group: the chance that a sensor which failed on a day runs another ``days`` without failing.
 

@@ -86,6 +86,16 @@ class Lake:
         """What is known of each sensor's level, one folder for each day it was brought up to."""
         return self._path("warehouse", "drift_states")
 
+    @property
+    def alarms(self) -> str:
+        """Distinct failures of each equipment group that the storm stream has seen, by event day."""
+        return self._path("silver", "group_alarms")
+
+    @property
+    def hourly_alarms(self) -> str:
+        """Failures of each equipment group and hour, by event day."""
+        return self._path("warehouse", "hourly_group_alarms")
+
     def scratch(self, name: str) -> str:
         return self._path("_scratch", name)
 
