@@ -31,6 +31,8 @@ BLOCK_CHARS = 1_000_000
 KEPT_SCORES = 20_000_000
 #: About so many documents of each language are learned from.
 DOCUMENTS_PER_LANGUAGE = 5_000
+#: Tasks that share the documents to learn from, whose number is bounded.
+LEARNING_TASKS = 32
 UNDETERMINED = "und"
 
 
@@ -160,15 +162,25 @@ class LanguageProfiles:
                 yield (self.languages[best], float(min(max(cosine[best], 0), 1))) if lettered else (UNDETERMINED, 0.0)
 
 
-def learn(labelled: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> LanguageProfiles:
-    """Profiles from documents with a known ``lang``.
+def choose_examples(labelled: DataFrame, per_language: int) -> DataFrame:
+    """``lang`` and ``text`` of about ``per_language`` documents of each language, or of all if there are fewer.
 
-    Learns from about ``per_language`` documents of each language, chosen by a hash of
-    ``doc_id``, or from all if there are fewer. Rows without text or language teach nothing.
+    They are chosen by a hash of ``doc_id``, or of the row's place if it is null. Rows without
+    text or language are left out.
     """
-    known = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    share = known.groupBy("lang").agg((F.lit(per_language) / F.count("*")).alias("share"))
-    chosen = known.join(share, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    place = F.coalesce(F.col("doc_id").cast("long"), F.monotonically_increasing_id())
+    known = labelled.where("text is not null and lang is not null").select(
+        "lang", "text", F.pmod(F.xxhash64(place), F.lit(1_000_000)).alias("pick")
+    )
+    # one short row for each language, of which the driver holds a whole vector later on
+    share = F.broadcast(known.groupBy("lang").agg((F.lit(per_language) / F.count("*")).alias("share")))
+    return known.join(share, "lang").where(F.col("pick") < F.col("share") * 1_000_000).select("lang", "text")
+
+
+def learn(labelled: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> LanguageProfiles:
+    """Profiles from documents with a known ``lang``: about ``per_language`` of each, see ``choose_examples``."""
+    # only the chosen texts are dealt out, over tasks whose number doesn't grow with the corpus
+    chosen = choose_examples(labelled, per_language).repartition(LEARNING_TASKS)
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -190,7 +202,7 @@ def learn(labelled: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> La
 
     # one row for each task and language, of a sample whose size is bounded
     totals: dict[str, np.ndarray] = {}
-    for row in sorted(chosen.select("lang", "text").mapInArrow(sums, "lang string, total array<double>").collect()):
+    for row in sorted(chosen.mapInArrow(sums, "lang string, total array<double>").collect()):
         totals[row["lang"]] = totals.get(row["lang"], 0) + np.array(row["total"])
     prototypes = _unit(np.array([totals[language] for language in totals])) if totals else np.zeros((0, DIMENSIONS))
     return LanguageProfiles(list(totals), prototypes.astype(np.float32))

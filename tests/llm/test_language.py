@@ -32,6 +32,16 @@ def test_nothing_to_learn_from_leaves_all_undetermined(spark):
     assert list(profiles.predict(["any text"])) == [("und", 0.0)]
 
 
+def test_examples_are_a_share_of_each_language_with_or_without_ids(spark):
+    docs = spark.range(6000).selectExpr("if(id % 2 = 0, id, null) as doc_id", "string(id) as text", "if(id < 4000, 'en', 'fr') as lang")
+    docs = docs.union(spark.createDataFrame([(1, "selten", "de"), (None, None, "de"), (2, "ohne", None)], "doc_id long, text string, lang string"))
+    chosen = language.choose_examples(docs, 500).collect()
+    counts = {lang: sum(row.lang == lang for row in chosen) for lang in ("en", "fr", "de")}
+    assert 400 < counts["en"] < 600 and 400 < counts["fr"] < 600 and counts["de"] == 1
+    odd = sum(int(row.text) % 2 for row in chosen if row.lang != "de")
+    assert 400 < odd < 600
+
+
 def test_text_vector_is_the_sum_of_bound_rotated_letters():
     vectors = language._letter_vectors()[2]
     number = {c: 1 + ord(c) % language.LETTERS for c in "abc"} | {" ": 0}
