@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 
 from rigsight.llm.storage import written
 
-#: Content bytes that a task holds in memory before it spills.
+#: Bytes that a task's table takes before further contents go to spill files.
 TABLE_BYTES = 64 << 20
+#: What a group and a member take beside the content.
+GROUP_BYTES, MEMBER_BYTES = 500, 150
 #: Parts that an oversized part is split into.
 FAN_OUT = 16
 
@@ -106,7 +108,7 @@ def _spilled(file: BinaryIO) -> Iterator[Record]:
 
 
 def equal_groups(records: Iterable[Record], table_bytes: int = TABLE_BYTES, level: int = 0) -> Iterator[Group]:
-    """Groups of records with equal content, with about ``table_bytes`` of distinct contents in memory.
+    """Groups of records with equal content, with about ``table_bytes`` of them in memory.
 
     Once the table is full, records of other contents go to spill files by a hash that
     changes with the level, and each file is then treated in the same way.
@@ -123,8 +125,9 @@ def equal_groups(records: Iterable[Record], table_bytes: int = TABLE_BYTES, leve
             if group is None:
                 group = Group(record.content, record.best)
                 table.put(group, digest)
-                held += len(record.content)
+                held += GROUP_BYTES + len(record.content)
             group.add(record)
+            held += MEMBER_BYTES
         yield from table.groups
         del table
         for spill in spills:

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
 from rigsight.llm import exact_dedup
 
@@ -54,6 +55,21 @@ def test_spilling_gives_the_same_groups():
     assert sum(group.rows for group in groups) == 3000
 
 
+def test_many_short_texts_stay_near_the_limit():
+    def records():
+        for n in range(100_000):
+            yield exact_dedup.Record(n, n, 1, (-6, False, n, n), b"%06d" % (n // 2))
+
+    tracemalloc.start()
+    try:
+        groups = sum(1 for _ in exact_dedup.equal_groups(records(), table_bytes=8 << 20))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert groups == 50_000
+    assert peak < 16 << 20
+
+
 def test_table_tells_contents_of_equal_hash_apart():
     table = exact_dedup.ContentTable()
     for n in range(1500):
