@@ -9,7 +9,9 @@ The network is trained on every token of the corpus. The texts are dealt into tu
 turn every partition trains a copy of the network on its texts, and the copies are averaged.
 
 A token's probability is that of its class times that within the class, so that the work
-for each token grows with the root of the vocabulary.
+for each token grows with the root of the vocabulary. Texts follow each other in one stream
+with edges between them: neighbouring tokens share most of their neighbours, so each token's
+inputs are looked up once and not once for each place.
 """
 
 from __future__ import annotations
@@ -17,7 +19,6 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -34,23 +35,27 @@ TOKENS = CLASSES * MEMBERS
 FIRST_PIECE = 257
 #: Most characters of a piece of a word; whole words may be longer.
 PIECE_CHARS, WORD_CHARS = 4, 16
+#: Pieces that compete for each place in the vocabulary.
+CANDIDATES = 3
 #: Tokens on either side that a prediction sees.
 REACH = 4
-INPUTS, HIDDEN = 24, 48
+INPUTS, HIDDEN = 16, 31
+#: Bound of the weights of outputs, which keeps their exponentials within what a float can hold.
+MOST_WEIGHT = np.float32(2.5)
 #: Times that the copies are averaged in a pass over the corpus.
 TURNS = 4
-#: Tokens in a training step.
-BATCH = 4096
-RATE = 0.05
+#: Tokens in a training step, edges included.
+BATCH = 2048
+RATE = 0.1
 #: Tokens that are scored together, about.
 SCORED = 16_384
-#: A worker keeps the spelling or the count of so many words at most.
-KEPT_WORDS = 300_000
-#: Values of the network that are averaged together.
-BLOCK = 20_000
+#: A worker keeps the spelling or the count of so many words at most, none of them longer than this.
+KEPT_WORDS, KEPT_CHARS = 300_000, 64
+#: Values of the network that are averaged together, and groups of copies that are averaged first.
+BLOCK, GROUPS = 20_000, 256
 
 Network = dict[str, np.ndarray]
-_PLACES = np.delete(np.arange(2 * REACH + 1), REACH)
+_EDGE = np.zeros(REACH, np.int32)
 
 
 class Speller(dict):
@@ -60,8 +65,6 @@ class Speller(dict):
         self._pieces = {piece: FIRST_PIECE + at for at, piece in enumerate(pieces)}
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
         marked, at, found = f" {word}", 0, []
         while at < len(marked):
             for end in range(min(len(marked), at + WORD_CHARS), at, -1):
@@ -72,43 +75,74 @@ class Speller(dict):
                 end = at + 1
                 found += [1 + byte for byte in marked[at].encode("utf-8", "replace")]
             at = end
-        self[word] = tokens = tuple(found)
+        tokens = tuple(found)
+        if len(word) <= KEPT_CHARS:
+            if len(self) >= KEPT_WORDS:
+                self.clear()
+            self[word] = tokens
         return tokens
 
     def tokens(self, text: str | None) -> np.ndarray:
         return np.fromiter(chain.from_iterable(map(self.__getitem__, (text or "").split())), np.int32)
 
 
-def _pieces_of(word: str) -> set[str]:
-    marked = f" {word}"
-    found = {marked[at:end] for at in range(len(marked)) for end in range(at + 1, min(len(marked), at + PIECE_CHARS) + 1)}
-    return found | {marked} if len(marked) <= WORD_CHARS else found
-
-
-def learn_pieces(docs: DataFrame) -> list[str]:
-    """The pieces that cover most characters of all texts, the best first."""
+def _word_counts(docs: DataFrame) -> DataFrame:
+    """How often each ``word`` occurs in all texts."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: Counter[str] = Counter()
-
-        def pieces() -> pa.RecordBatch:
-            found: Counter[str] = Counter()
-            for word, count in words.items():
-                for piece in _pieces_of(word[:1000]):
-                    found[piece] += count
-            words.clear()
-            return pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["piece", "count"])
-
         for batch in batches:
             for text in batch["text"]:
                 words.update((text.as_py() or "").split())
                 if len(words) > KEPT_WORDS:
-                    yield pieces()
-        yield pieces()
+                    yield _counts(words)
+                    words.clear()
+        yield _counts(words)
+
+    return docs.select("text").mapInArrow(counted, "piece string, count long").groupBy(F.col("piece").alias("word")).agg(F.sum("count").alias("count"))
 
-    counts = docs.select("text").mapInArrow(counted, "piece string, count long").groupBy("piece").agg(F.sum("count").alias("count"))
-    best = counts.orderBy((F.col("count") * F.length("piece")).desc(), "piece").limit(TOKENS - FIRST_PIECE)
-    return [row["piece"] for row in best.collect()]
+
+def _counts(found: Counter[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["piece", "count"])
+
+
+def _short_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of the pieces of words up to ``PIECE_CHARS``; a word counts each piece once."""
+    found: Counter[str] = Counter()
+    for batch in batches:
+        for word, count in zip(batch["word"], batch["count"].to_pylist()):
+            marked = f" {word.as_py()}"
+            for piece in {marked[at : at + size] for size in range(1, PIECE_CHARS + 1) for at in range(len(marked) - size + 1)}:
+                found[piece] += count
+            if len(found) > KEPT_WORDS:
+                yield _counts(found)
+                found.clear()
+    yield _counts(found)
+
+
+def learn_pieces(docs: DataFrame) -> list[str]:
+    """The pieces that spell the words of all texts with few tokens, the most used first.
+
+    Pieces that cover many characters are candidates. All words are spelled with them, and
+    those that are used most often stay.
+    """
+    words = written(_word_counts(docs), "words")
+    places, ddl = TOKENS - FIRST_PIECE, "piece string, count long"
+    whole = words.where(F.length("word").between(PIECE_CHARS, WORD_CHARS - 1)).select(F.concat(F.lit(" "), "word").alias("piece"), "count")
+    counts = words.mapInArrow(_short_pieces, ddl).groupBy("piece").agg(F.sum("count").alias("count")).union(whole)
+    best = counts.orderBy((F.col("count") * F.length("piece")).desc(), "piece").limit(CANDIDATES * places)
+    candidates = [row["piece"] for row in best.collect()]
+
+    def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        speller, uses = Speller(candidates), np.zeros(FIRST_PIECE + len(candidates), np.int64)
+        for batch in batches:
+            for word, count in zip(batch["word"], batch["count"].to_pylist()):
+                for token in speller.__missing__(word.as_py()):
+                    uses[token] += count
+        yield _counts(Counter(dict(zip(candidates, uses[FIRST_PIECE:].tolist()))))
+
+    chosen = words.mapInArrow(used, ddl).groupBy("piece").agg(F.sum("count").alias("count")).where("count > 0")
+    return [row["piece"] for row in chosen.orderBy(F.col("count").desc(), "piece").limit(places).collect()]
 
 
 def new_network(seed: int = 7) -> Network:
@@ -117,71 +151,84 @@ def new_network(seed: int = 7) -> Network:
         "inputs": ((TOKENS, INPUTS), 0.3),
         "hidden": ((2 * REACH * INPUTS, HIDDEN), 0.1),
         "hidden_bias": ((HIDDEN,), 0),
-        "classes": ((HIDDEN, CLASSES), 0.1),
-        "class_bias": ((CLASSES,), 0),
-        "members": ((CLASSES, HIDDEN, MEMBERS), 0.1),
-        "member_bias": ((CLASSES, MEMBERS), 0),
+        # the last weight of each output is its bias
+        "classes": ((CLASSES, HIDDEN + 1), 0.1),
+        "members": ((CLASSES, MEMBERS, HIDDEN + 1), 0.1),
     }
     return {name: random.normal(0, spread, shape).astype(np.float32) for name, (shape, spread) in shapes.items()}
 
 
-def _chances(scores: np.ndarray, at: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Log-probability at the given places, and all probabilities of each row before they are divided by its sum."""
-    np.minimum(scores, 80, out=scores)  # far above what training reaches, below what a float can hold
-    chosen = scores[at]
-    np.exp(scores, out=scores)
-    sums = scores @ np.ones(scores.shape[1], scores.dtype)
-    return chosen - np.log(sums), scores, sums
-
-
-def _errors(raised: np.ndarray, sums: np.ndarray, at: tuple[np.ndarray, np.ndarray], count: int) -> np.ndarray:
-    """Gradient of the mean negative log-probability by the scores."""
-    raised *= (1 / (sums * count))[:, None].astype(raised.dtype)
-    raised[at] -= 1 / count
-    return raised
-
-
-def windows(tokens: np.ndarray) -> np.ndarray:
-    """Each token with its neighbours [token, place]; beyond the text is its edge."""
-    return np.lib.stride_tricks.sliding_window_view(np.pad(tokens, (REACH, REACH + 1)), 2 * REACH + 1)[: len(tokens)]
-
-
-def evaluate(network: Network, found: np.ndarray, learn: bool = False) -> tuple[np.ndarray, Network]:
-    """Log-probability of the middle token of each window; if asked, gradients of the mean negative one."""
-    # windows of one class follow each other
-    order = np.argsort((found[:, REACH] // MEMBERS).astype(np.uint8), kind="stable")
-    found = found[order]
-    middle, neighbours = found[:, REACH], found[:, _PLACES]
-    seen = network["inputs"][neighbours].reshape(len(found), -1)
-    hidden = np.tanh(seen @ network["hidden"] + network["hidden_bias"])
-    rows, classes = np.arange(len(found)), middle // MEMBERS
-    result, raised, sums = _chances(hidden @ network["classes"] + network["class_bias"], (rows, classes))
-    if learn:
-        wrong = _errors(raised, sums, (rows, classes), len(found))
-        gradient = {name: np.zeros_like(network[name]) for name in ("inputs", "members", "member_bias")}
-        gradient |= {"classes": hidden.T @ wrong, "class_bias": wrong.sum(0)}
-        back = wrong @ network["classes"].T
+def _log_sums(weights: np.ndarray, hidden: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray | None, np.ndarray | None]:
+    """Log of the summed exponentials of all outputs in each row; if asked, its gradients by weights and by hidden values."""
+    raised = hidden @ weights.T
+    np.exp(raised, out=raised)
+    sums = raised @ np.ones(len(weights), raised.dtype)
+    if not learn:
+        return np.log(sums), None, None
+    share = (1 / sums)[:, None]
+    return np.log(sums), raised.T @ (hidden * share), (raised @ weights) * share
+
+
+def stream(texts: Iterable[np.ndarray]) -> np.ndarray:
+    """The tokens of all texts in a row, with edges before, between and after them."""
+    return np.concatenate([_EDGE, *chain.from_iterable((tokens, _EDGE) for tokens in texts)])
+
+
+def evaluate(network: Network, tokens: np.ndarray, learn: bool = False) -> tuple[np.ndarray, Network]:
+    """Log-probability of each token of a stream but the first and last ``REACH``, which are neighbours only.
+
+    Edges have 0. If asked, also gradients of the mean negative log-probability.
+    """
+    size = len(tokens) - 2 * REACH
+    inputs = network["inputs"][tokens]
+    width = REACH * INPUTS
+    around = np.lib.stride_tricks.sliding_window_view(inputs.ravel(), width)[::INPUTS]
+    seen = np.concatenate([around[:size], around[REACH + 1 :]], axis=1)
+    all_hidden = np.ones((size, HIDDEN + 1), inputs.dtype)
+    np.tanh(seen @ network["hidden"] + network["hidden_bias"], out=all_hidden[:, :HIDDEN])
+    # equal tokens follow each other, and so do those of a class
+    middle = tokens[REACH : REACH + size]
+    order = np.argsort(middle.astype(np.uint16), kind="stable")[size - np.count_nonzero(middle) :]
+    middle, hidden = middle[order], all_hidden[order]
+    classes = middle // MEMBERS
+    chosen = network["classes"][classes] + network["members"].reshape(TOKENS, -1)[middle]
+    found = np.einsum("ij,ij->i", hidden, chosen)
+    log_sums, by_classes, back = _log_sums(network["classes"], hidden, learn)
+    found -= log_sums
+    by_members = np.zeros_like(network["members"]) if learn else None
     edges = np.searchsorted(classes, np.arange(CLASSES + 1))
     for of in np.flatnonzero(np.diff(edges)):
         part = slice(edges[of], edges[of + 1])
-        at = rows[: part.stop - part.start], middle[part] % MEMBERS
-        within, raised, sums = _chances(hidden[part] @ network["members"][of] + network["member_bias"][of], at)
-        result[part] += within
+        log_sums, by_weights, by_hidden = _log_sums(network["members"][of], hidden[part], learn)
+        found[part] -= log_sums
         if learn:
-            wrong = _errors(raised, sums, at, len(found))
-            gradient["members"][of], gradient["member_bias"][of] = hidden[part].T @ wrong, wrong.sum(0)
-            back[part] += wrong @ network["members"][of].T
-    unsorted = np.empty_like(result)
-    unsorted[order] = result
+            by_members[of] = by_weights
+            back[part] += by_hidden
+    result = np.zeros(size, found.dtype)
+    result[order] = found
     if not learn:
-        return unsorted, {}
-    back *= 1 - hidden**2
-    gradient |= {"hidden": seen.T @ back, "hidden_bias": back.sum(0)}
-    flat = neighbours.ravel()
-    by_token = np.argsort(flat.astype(np.uint16), kind="stable")
-    tokens, starts = np.unique(flat[by_token], return_index=True)
-    gradient["inputs"][tokens] = np.add.reduceat((back @ network["hidden"].T).reshape(-1, INPUTS)[by_token], starts)
-    return unsorted, gradient
+        return result, {}
+    distinct, starts = np.unique(middle, return_index=True)
+    of_tokens = np.add.reduceat(hidden, starts)
+    by_members.reshape(TOKENS, -1)[distinct] -= of_tokens
+    present, starts = np.unique(distinct // MEMBERS, return_index=True)
+    by_classes[present] -= np.add.reduceat(of_tokens, starts)
+    back -= chosen
+    all_back = np.zeros((size, HIDDEN), inputs.dtype)
+    all_back[order] = back[:, :HIDDEN] * (1 - hidden[:, :HIDDEN] ** 2)
+    to_places = all_back @ network["hidden"].T
+    to_inputs = np.zeros_like(inputs)
+    for place in range(2 * REACH):
+        start = place + (place >= REACH)
+        to_inputs[start : start + size] += to_places[:, place * INPUTS : (place + 1) * INPUTS]
+    by_token = np.argsort(tokens.astype(np.uint16), kind="stable")
+    distinct, starts = np.unique(tokens[by_token], return_index=True)
+    by_inputs = np.zeros_like(network["inputs"])
+    by_inputs[distinct] = np.add.reduceat(to_inputs[by_token], starts)
+    gradient = {"inputs": by_inputs, "hidden": seen.T @ all_back, "hidden_bias": all_back.sum(0), "classes": by_classes, "members": by_members}
+    for values in gradient.values():
+        values /= len(order)
+    return result, gradient
 
 
 @dataclass
@@ -192,26 +239,36 @@ class Training:
     squares: Network
     seen: int = 0
 
-    def step(self, found: np.ndarray) -> None:
-        for name, gradient in evaluate(self.network, found, learn=True)[1].items():
+    def step(self, tokens: np.ndarray) -> None:
+        count = int(np.count_nonzero(tokens[REACH:-REACH]))
+        if not count:
+            return
+        for name, gradient in evaluate(self.network, tokens, learn=True)[1].items():
             self.squares[name] += gradient**2
-            self.network[name] -= np.float32(RATE) * gradient / (np.sqrt(self.squares[name]) + np.float32(1e-6))
-        self.seen += len(found)
+            gradient *= np.float32(RATE)
+            gradient /= np.sqrt(self.squares[name]) + np.float32(1e-6)
+            self.network[name] -= gradient
+        for name in ("classes", "members"):
+            np.clip(self.network[name], -MOST_WEIGHT, MOST_WEIGHT, out=self.network[name])
+        self.seen += count
 
     def read(self, texts: Iterable[np.ndarray]) -> None:
-        """Train on every window of some texts, once."""
+        """Train on every token of some texts, once."""
         held, size = [], 0
         for tokens in texts:
-            held.append(windows(tokens))
-            size += len(tokens)
+            held.append(tokens)
+            size += len(tokens) + REACH
             if size >= BATCH:
-                together = np.concatenate(held)
-                whole = size - size % BATCH
-                for at in range(0, whole, BATCH):
-                    self.step(together[at : at + BATCH])
-                held, size = [together[whole:]], size - whole
-        if size:
-            self.step(np.concatenate(held))
+                self._read_together(held)
+                held, size = [], 0
+        self._read_together(held)
+
+    def _read_together(self, texts: list[np.ndarray]) -> None:
+        together = stream(texts)
+        size = len(together) - 2 * REACH
+        steps = max(1, round(size / BATCH))
+        for step in range(steps):
+            self.step(together[size * step // steps : size * (step + 1) // steps + 2 * REACH])
 
 
 def _flat(*networks: Network) -> np.ndarray:
@@ -241,25 +298,31 @@ class LanguageModel:
     seen: int = 0
 
 
-def train(docs: DataFrame, turns: int = TURNS) -> LanguageModel:
-    """A model trained on all texts; without any text the network stays as it began."""
-    pieces = learn_pieces(docs)
+def _spelled(docs: DataFrame, pieces: list[str]) -> DataFrame:
+    """``doc_id`` and ``tokens`` of every text, two bytes each."""
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        speller, turn = Speller(pieces), 0
+        speller = Speller(pieces)
         for batch in batches:
-            found = [speller.tokens(text).astype(np.uint16).tobytes() for text in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array((turn + np.arange(len(found))) % turns, pa.int64()), pa.array(found, pa.binary())], ["turn", "tokens"])
-            turn += len(found)
+            found = [speller.tokens(text.as_py()).astype(np.uint16).tobytes() for text in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.binary())], ["doc_id", "tokens"])
+
+    return docs.select("doc_id", "text").mapInArrow(spelled, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, tokens binary")
+
+
+def _unpacked(texts: pa.Array) -> Iterator[np.ndarray]:
+    return (np.frombuffer(text.as_py(), np.uint16).astype(np.int32) for text in texts)
+
 
-    texts = written(docs.select("text").mapInArrow(spelled, "turn long, tokens binary"), "tokens")
+def _train(texts: DataFrame, pieces: list[str], turns: int) -> LanguageModel:
     network = new_network()
     squares, all_seen = {name: np.zeros_like(values) for name, values in network.items()}, 0
     for turn in range(turns):
 
-        def trained(batches: Iterator[pa.RecordBatch], network: Network = network, squares: Network = squares) -> Iterator[pa.RecordBatch]:
+        def trained(batches: Iterator[pa.RecordBatch], turn: int = turn, network: Network = network, squares: Network = squares) -> Iterator[pa.RecordBatch]:
             copy = Training(*({name: values.copy() for name, values in start.items()} for start in (network, squares)))
-            copy.read(np.frombuffer(text.as_py(), np.uint16).astype(np.int32) for batch in batches for text in batch["tokens"])
+            rows = chain.from_iterable(batch["tokens"] for batch in batches)
+            copy.read(_unpacked(text for number, text in enumerate(rows) if number % turns == turn))
             if copy.seen:
                 flat = _flat(copy.network, copy.squares)
                 parts = [flat[at : at + BLOCK].tobytes() for at in range(0, len(flat), BLOCK)]
@@ -267,8 +330,10 @@ def train(docs: DataFrame, turns: int = TURNS) -> LanguageModel:
                 yield pa.RecordBatch.from_arrays(columns, ["block", "seen", "part"])
 
         ddl = "block long, seen long, part binary"
+        copies = texts.select("tokens").mapInArrow(trained, ddl)
+        some = copies.groupBy("block", F.pmod(F.spark_partition_id(), F.lit(GROUPS)).alias("group")).applyInArrow(_average, ddl)
         # one row per block of the network
-        blocks = sorted(texts.where(F.col("turn") == turn).select("tokens").mapInArrow(trained, ddl).groupBy("block").applyInArrow(_average, ddl).collect())
+        blocks = sorted(some.groupBy("block").applyInArrow(_average, ddl).collect())
         if blocks:
             flat = np.concatenate([np.frombuffer(row["part"], np.float32) for row in blocks])
             half = len(flat) // 2
@@ -277,25 +342,27 @@ def train(docs: DataFrame, turns: int = TURNS) -> LanguageModel:
     return LanguageModel(pieces, network, all_seen)
 
 
-@lru_cache(maxsize=1)
-def _speller(pieces: tuple[str, ...]) -> Speller:
-    return Speller(pieces)
+def train(docs: DataFrame, turns: int = TURNS) -> LanguageModel:
+    """A model trained on all texts; without any text the network stays as it began."""
+    pieces = learn_pieces(docs)
+    return _train(written(_spelled(docs, pieces), "tokens"), pieces, turns)
 
 
 def likelihoods(network: Network, texts: Iterable[np.ndarray]) -> Iterator[tuple[int, float]]:
     """Number of tokens and log-likelihood of each text; short texts are scored together, long ones in pieces."""
 
     def sums(held: list[np.ndarray]) -> Iterator[tuple[int, float]]:
-        found = np.concatenate([windows(tokens) for tokens in held])
-        each = np.concatenate([evaluate(network, found[at : at + SCORED])[0] for at in range(0, len(found), SCORED)] or [np.empty(0)])
-        ends = np.cumsum([len(tokens) for tokens in held])
-        for tokens, end in zip(held, ends):
-            yield len(tokens), float(each[end - len(tokens) : end].sum(dtype=np.float64))
+        together = stream(held)
+        each = np.concatenate([evaluate(network, together[at : at + SCORED + 2 * REACH])[0] for at in range(0, len(together) - 2 * REACH, SCORED)] or [np.empty(0)])
+        start = 0
+        for tokens in held:
+            yield len(tokens), float(each[start : start + len(tokens)].sum(dtype=np.float64))
+            start += len(tokens) + REACH
 
     held, size = [], 0
     for tokens in texts:
         held.append(tokens)
-        size += len(tokens)
+        size += len(tokens) + REACH
         if size >= SCORED:
             yield from sums(held)
             held, size = [], 0
@@ -303,19 +370,28 @@ def likelihoods(network: Network, texts: Iterable[np.ndarray]) -> Iterator[tuple
         yield from sums(held)
 
 
+def _scored(texts: DataFrame, network: Network) -> DataFrame:
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = list(likelihoods(network, _unpacked(batch["tokens"])))
+            counts, sums = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts, pa.int64()), pa.array(sums, pa.float64())], ["doc_id", "n_tokens", "log_likelihood"])
+
+    rows = texts.mapInArrow(scored, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_tokens long, log_likelihood double")
+    return rows.withColumn("mean", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")))
+
+
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``log_likelihood`` and its ``mean`` per token, of every document.
 
     A text without words, or a null one, has no tokens, log-likelihood 0 and no mean. Each
     row stands alone: repeated rows repeat, an empty table gives an empty result.
     """
-    pieces, network = tuple(model.pieces), model.network
+    return _scored(_spelled(docs, model.pieces), model.network)
 
-    @F.arrow_udf("struct<n_tokens: bigint, log_likelihood: double>")
-    def scored(texts: pa.Array) -> pa.Array:
-        found = list(likelihoods(network, map(_speller(pieces).tokens, texts.to_pylist())))
-        counts, sums = zip(*found) if found else ((), ())
-        return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(sums, pa.float64())], ["n_tokens", "log_likelihood"])
 
-    rows = docs.select("doc_id", scored("text").alias("found")).select("doc_id", "found.*")
-    return rows.withColumn("mean", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")))
+def score_corpus(docs: DataFrame, turns: int = TURNS) -> DataFrame:
+    """``score`` of every document by a model trained on the same documents, which are spelled only once."""
+    pieces = learn_pieces(docs)
+    texts = written(_spelled(docs, pieces), "tokens")
+    return _scored(texts, _train(texts, pieces, turns).network)

@@ -99,8 +99,7 @@ def unrepeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pseudo-likelihood of every document under a network trained on all of them."""
-    docs = _documents(spark, tables_dir)
-    return pseudo_likelihood.score(docs, pseudo_likelihood.train(docs))
+    return pseudo_likelihood.score_corpus(_documents(spark, tables_dir))
 
 
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:

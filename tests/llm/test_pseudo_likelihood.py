@@ -23,36 +23,57 @@ def test_words_are_spelled_by_the_longest_pieces_and_else_in_bytes():
     assert speller.tokens(None).tolist() == speller.tokens(" ").tolist() == []
 
 
-def test_windows_hold_the_neighbours_of_each_token():
-    assert model.windows(np.array([7, 8])).tolist() == [[0, 0, 0, 0, 7, 8, 0, 0, 0], [0, 0, 0, 7, 8, 0, 0, 0, 0]]
-    assert len(model.windows(np.array([], int))) == 0
+def test_texts_in_a_stream_do_not_see_each_other():
+    network, speller = model.new_network(), model.Speller([])
+    texts = [speller.tokens(text) for text in ["", *TEXTS, "a"]]
+    together = list(model.likelihoods(network, texts))
+    for text, found in zip(texts, together):
+        assert found == pytest.approx(next(model.likelihoods(network, [text])), rel=1e-5)
+
+
+def test_long_texts_are_scored_whole():
+    network, tokens = model.new_network(), np.random.default_rng(3).integers(1, model.TOKENS, 3 * model.SCORED + 5)
+    count, found = next(model.likelihoods(network, [tokens]))
+    assert count == len(tokens)
+    assert found == pytest.approx(model.evaluate(network, model.stream([tokens]))[0].sum(dtype=float), rel=1e-5)
 
 
 def test_gradients_equal_finite_differences():
     network = {name: values.astype(np.float64) for name, values in model.new_network().items()}
-    found = model.windows(model.Speller([]).tokens(TEXTS[0]))
-    loss = lambda: -model.evaluate(network, found)[0].mean()
+    speller = model.Speller([])
+    found = model.stream([speller.tokens(text) for text in TEXTS[:2]])
+    count = np.count_nonzero(found)
+    loss = lambda: -model.evaluate(network, found)[0].sum() / count
     gradients = model.evaluate(network, found, learn=True)[1]
     token = 1 + ord("o")
-    places = {"inputs": (token, 3), "hidden": (30, 7), "hidden_bias": (5,), "classes": (7, 0), "class_bias": (0,), "members": (0, 6, token), "member_bias": (0, token)}
+    places = {"inputs": [(token, 3), (0, 2)], "hidden": [(30, 7), (100, 2)], "hidden_bias": [(5,)], "classes": [(0, 7), (9, 31)], "members": [(0, token, 6), (0, token, 31), (0, 3, 1)]}
     assert set(places) == set(network)
-    for name, place in places.items():
-        network[name][place] += 1e-5
-        up = loss()
-        network[name][place] -= 2e-5
-        down = loss()
-        network[name][place] += 1e-5
-        assert gradients[name][place] == pytest.approx((up - down) / 2e-5, abs=1e-6)
+    for name, chosen in places.items():
+        for place in chosen:
+            network[name][place] += 1e-5
+            up = loss()
+            network[name][place] -= 2e-5
+            down = loss()
+            network[name][place] += 1e-5
+            assert gradients[name][place] == pytest.approx((up - down) / 2e-5, abs=1e-6)
 
 
 def test_probabilities_of_all_tokens_sum_to_one():
-    found = np.repeat(model.windows(np.arange(300, 309))[4:5], model.TOKENS, axis=0)
-    found[:, model.REACH] = np.arange(model.TOKENS)
-    assert np.exp(model.evaluate(model.new_network(), found)[0]).sum() == pytest.approx(1, abs=1e-4)
+    around = np.tile(np.arange(300, 300 + model.REACH), (model.TOKENS - 1, 1))
+    tokens = np.hstack([around, np.arange(1, model.TOKENS)[:, None], around])
+    found = model.evaluate(model.new_network(), tokens.ravel())[0][:: tokens.shape[1]]
+    edge = 1 / model.TOKENS  # the only token that is never predicted
+    assert np.exp(found).sum() == pytest.approx(1 - edge, abs=edge)
+
+
+def test_vocabulary_spells_frequent_words_whole_and_reads_long_words_to_their_end(spark):
+    rows = [("lighthouse keeper",)] * 30 + [("x" * 5000 + "qz" * 200,), (None,)]
+    pieces = model.learn_pieces(spark.createDataFrame(rows, "text string"))
+    assert " lighthouse" in pieces and " keeper" in pieces and {"qzqz", "zqzq"} & set(pieces)
 
 
 def test_training_sees_every_token_of_every_text(spark):
-    docs = spark.createDataFrame([(text,) for text in [*TEXTS, None, ""] * 50], "text string").repartition(3)
+    docs = spark.createDataFrame([(1, text) for text in [*TEXTS, None, ""] * 50], "doc_id long, text string").repartition(3)
     trained = model.train(docs)
     speller = model.Speller(trained.pieces)
     assert trained.seen == 50 * sum(len(speller.tokens(text)) for text in TEXTS)
@@ -77,7 +98,7 @@ def test_other_scripts_and_word_order_count(spark):
     parts = ["старый новый добрый".split(), "человек город учитель".split(), "видит любит знает".split(), "большую тихую белую".split(), "реку книгу дорогу".split()]
     sentence = lambda: " ".join(chosen.choice(part) for part in parts)
     texts = [" ".join(sentence() for _ in range(40)) for _ in range(400)]
-    trained = model.train(spark.createDataFrame([(text,) for text in texts[20:]], "text string"))
+    trained = model.train(spark.createDataFrame(list(enumerate(texts[20:])), "doc_id long, text string"))
     rows = []
     for at, text in enumerate(texts[:20]):
         words, letters = text.split(), list(text)
@@ -99,3 +120,11 @@ def test_odd_rows_and_empty_tables(spark):
     assert model.score(docs.limit(0), untrained).count() == 0
     empty = model.train(docs.limit(0))
     assert empty.seen == 0 and all((empty.network[name] == untrained.network[name]).all() for name in untrained.network)
+
+
+def test_scoring_the_training_corpus_equals_training_and_scoring_apart(spark):
+    docs = spark.createDataFrame([(at, text) for at, text in enumerate([*TEXTS, None, ""])], "doc_id int, text string").coalesce(1)
+    together = model.score_corpus(docs)
+    assert dict(together.dtypes)["doc_id"] == "int"
+    assert sorted(together.collect()) == sorted(model.score(docs, model.train(docs)).collect())
+    assert model.score_corpus(docs.limit(0)).count() == 0
