@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,28 +19,41 @@ from pyspark.sql import functions as F
 BUCKETS = 4096
 #: Lengths of the character n-grams.
 GRAM_LENGTHS = (3, 4, 5)
-
-#: Made-up URLs to start from, by whether to block them.
-STARTER_URLS = {
-    True: [
-        "http://www.best-casino.example/en/1", "https://online-casino-bonus.example/de/22?ref=x", "http://casino777.example/play.html",
-        "http://m.sports-bets.example/fr/31", "https://free-betting-tips.example/en/40/", "http://bets-today.example/es/5",
-        "http://www.cheap-meds.example/en/61", "https://buy-pills-online.example/de/7", "http://pills4u.example/shop/8.html",
-        "http://adult-videos.example/en/9", "https://www.adult-cams.example/fr/101", "http://xxx-adult.example/es/11#top",
-        "http://spam-links.example/en/12", "https://link-farm.example/de/133/", "http://www.farm-of-spam.example/fr/14",
-        "http://ads-server.example/en/15", "https://click-track-ads.example/de/16?utm_source=feed", "http://ad-track.example/es/177",
-        "http://free-win-prizes.example/en/18", "https://win-big-money.example/fr/199", "http://cheap-replica-shop.example/en/20",
-    ],
-    False: [
-        "http://www.city-library.example/en/1", "https://blog.northwind.example/de/22?ref=x", "http://m.university.example/course.html",
-        "http://weather.example/fr/31", "https://www.museum-guide.example/en/40/", "http://gardening.example/es/5",
-        "http://www.daily-news.example/en/61", "https://docs.python-notes.example/de/7", "http://recipes.example/soups/8.html",
-        "http://health-service.example/en/9", "https://www.train-times.example/fr/101", "http://blog.history.example/es/11#top",
-        "http://research.example/en/12", "https://m.orchestra.example/de/133/", "http://www.bookshop.example/fr/14",
-        "http://parliament.example/en/15", "https://forum.cyclists.example/de/16?utm_source=feed", "http://river-tours.example/es/177",
-        "http://blog.thornton.example/en/18", "https://station.example/fr/199", "http://m.theatre.example/en/20?page=2&ref=x",
-    ],
+#: Penalty of the squared weights in training.
+PENALTY = 0.01
+#: A URL is blocked if the odds that it should be are above e to this power; unclear ones are allowed.
+LEAST_LOG_ODDS = 0.5
+
+#: Words that hosts are made of, by whether to block them; the starter URLs are built from these.
+STARTER_WORDS = {
+    True: (
+        "casino poker slots jackpot roulette blackjack bingo lottery betting bets gambling wager "
+        "pills meds pharmacy viagra cialis steroids diet weightloss "
+        "adult xxx porn sex escort webcam nude dating hookup "
+        "payday loans credit debt cash money rich forex bitcoin invest "
+        "replica fake rolex warez crack keygen torrent serial cheat "
+        "spam backlinks traffic clicks ads popup banner "
+        "free win winner prize bonus coupon cheap discount deal giveaway"
+    ).split(),
+    False: (
+        "library museum archive university college school academy research science physics biology "
+        "news daily times herald journal gazette weather radio "
+        "city town council parliament court police hospital clinic health "
+        "garden recipes kitchen bakery pottery knitting sewing cycling hiking sailing football chess "
+        "history poetry theatre orchestra opera cinema gallery festival "
+        "docs python linux software code forum wiki blog notes "
+        "travel train airport station harbour river mountain island bookshop market"
+    ).split(),
 }
+#: Forms of the starter URLs, each with a host's two words, a language and a number.
+STARTER_FORMS = [
+    "http://www.{0}-{1}.example/{2}/{3}",
+    "https://{0}{1}.example/{2}/{3}?ref=x",
+    "http://{0}.example/{3}.html",
+    "http://m.{0}-{1}.example/{2}/{3}/",
+    "https://blog.{1}.example/{2}/{3}#top",
+]
+STARTER_LANGUAGES = ["en", "de", "fr", "es"]
 
 
 @dataclass(frozen=True)
@@ -57,8 +70,17 @@ class Rule:
 
 
 def starter_labels(spark: SparkSession) -> DataFrame:
-    """The starter URLs as a table of ``url`` and ``blocked``."""
-    return spark.createDataFrame([(url, blocked) for blocked, urls in STARTER_URLS.items() for url in urls], "url string, blocked boolean")
+    """Made-up ``url`` and ``blocked`` to start from: each word stands in every form, beside another of its kind.
+
+    Languages and numbers are the same for both kinds, so that only the words tell them apart.
+    """
+    rows = [
+        (form.format(word, words[(at + 7 * turn + 1) % len(words)], STARTER_LANGUAGES[(at + turn) % 4], 11 * at + turn), blocked)
+        for blocked, words in STARTER_WORDS.items()
+        for at, word in enumerate(words)
+        for turn, form in enumerate(STARTER_FORMS)
+    ]
+    return spark.createDataFrame(rows, "url string, blocked boolean")
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -103,19 +125,15 @@ class UrlClassifier:
         """Whether the classifier would block a URL."""
         table = F.split(F.lit(",".join(map(repr, self.weights))), ",").cast("array<double>")
         score = F.aggregate(gram_buckets(host, path), F.lit(self.intercept), lambda total, bucket: total + F.get(table, bucket))
-        return score > 0
+        return score > LEAST_LOG_ODDS
 
 
 def train(labelled: DataFrame) -> UrlClassifier:
     """Fit the classifier to a small table of ``url`` and ``blocked``; rows with a null are left out."""
-    ones = F.transform(F.sequence(F.lit(0), F.lit(BUCKETS - 1)), lambda bucket: F.array_contains(F.col("grams"), bucket.cast("int")).cast("double"))
-    rows = (
-        labelled.dropna(subset=["url", "blocked"])
-        .select(gram_buckets(*split_url(F.col("url"))).alias("grams"), F.col("blocked").cast("double").alias("label"))
-        .repartition(1)  # a small table; the exchange also keeps its n-grams from being computed anew for each bucket
-        .select("label", array_to_vector(ones).alias("features"))
-    )
-    model = LogisticRegression(regParam=0.001, standardization=False, maxIter=30).fit(rows)
+    grams = gram_buckets(*split_url(F.col("url"))).cast("array<string>").alias("grams")
+    rows = labelled.dropna(subset=["url", "blocked"]).select(grams, F.col("blocked").cast("double").alias("label"))
+    buckets = CountVectorizerModel.from_vocabulary([str(bucket) for bucket in range(BUCKETS)], inputCol="grams", outputCol="features")
+    model = LogisticRegression(regParam=PENALTY, standardization=False, maxIter=30).fit(buckets.transform(rows))
     return UrlClassifier(model.coefficients.toArray().tolist(), float(model.intercept))
 
 

@@ -41,6 +41,16 @@ def test_classifier_on_hosts_it_has_not_seen(spark, classifier):
     assert [row[3] for row in judge(spark, classifier, blocked + allowed)] == ["block"] * 4 + ["allow"] * 4
 
 
+def test_classifier_on_hosts_made_of_other_words(spark, classifier):
+    # none of these words is in the starter table; they share only parts with its words
+    blocked = ["pokerstar", "megaslot", "lotto-winnings", "sexy-cams", "cashloan", "betway", "pharma-pill", "gamble", "cracked-serials", "freebies"]
+    allowed = ["historian", "librarian", "newsroom", "gardeners", "scientists", "theatrical", "citizens", "mountaineer", "universities", "healthcare"]
+    known = {word for words in url_filter.STARTER_WORDS.values() for word in words}
+    assert not known & {word for host in blocked + allowed for word in host.split("-")}
+    found = [row[3] for row in judge(spark, classifier, [f"http://www.{host}.example/en/5" for host in blocked + allowed])]
+    assert found[:10].count("block") >= 8 and found[10:].count("allow") >= 8
+
+
 def test_scoring_runs_no_python_and_empty_tables_work(spark, classifier):
     pages = spark.range(0).select(F.col("id").alias("page_id"), F.lit(None).cast("string").alias("url"))
     judged = url_filter.judge_urls(pages, URL_RULES, classifier)
