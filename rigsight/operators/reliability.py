@@ -16,6 +16,7 @@ from rigsight.functions.ids import read_bigint_id
 from rigsight.functions.parsing import event_date
 
 HOUR = 3600
+WEEK_HOURS = 168
 
 
 def _joined_by_gap(pieces: DataFrame, keys: list[str], within: list[str], gap: int) -> DataFrame:
@@ -50,6 +51,36 @@ def alarm_episodes(fact: DataFrame) -> DataFrame:
     return episodes(fact, ["sensor_id"])
 
 
+def crew_workload(fact: DataFrame) -> DataFrame:
+    """How many incidents begin in each hour of the week, per group, for planning shifts.
+
+    An incident is a sensor's run of alarms, each within an hour of the one before; it counts in the UTC
+    hour it begins in. ``weekday`` is 1 for Monday. ``weeks`` is how often that hour came
+    between the first and last failure of the table. ``usual_episodes`` is the median over
+    those weeks, quiet ones included, ``most_episodes`` the busiest. NULL is a group. Hours
+    in which a group never had an incident have no row.
+    """
+    monday = 72  # hours from the Monday of its week to 1970-01-01
+    number = lambda time: F.floor(F.unix_seconds(time) / HOUR) + monday
+    span = fact.agg(number(F.min("timestamp")).alias("first"), number(F.max("timestamp")).alias("last")).first()
+    begun = episodes(fact, ["group_name", "sensor_id"]).groupBy("group_name", number(F.col("started")).alias("_number")).count()
+    slot = F.pmod("_number", F.lit(WEEK_HOURS)).alias("_slot")
+    by_slot = begun.groupBy("group_name", slot).agg(F.collect_list("count").alias("_counts"), F.sum("count").alias("episodes"))
+    weeks = F.floor((F.lit(span["last"]) - F.col("_slot")) / WEEK_HOURS) - F.ceil((F.lit(span["first"]) - F.col("_slot")) / WEEK_HOURS) + 1
+    quiet = F.array_repeat(F.lit(0).cast("long"), (F.col("weeks") - F.size("_counts")).cast("int"))
+    counted = by_slot.withColumn("weeks", weeks).withColumn("_counts", F.array_sort(F.concat(quiet, "_counts")))
+    at = lambda place: F.get("_counts", F.floor(place / 2).cast("int"))
+    return counted.select(
+        "group_name",
+        (F.floor(F.col("_slot") / 24) + 1).cast("int").alias("weekday"),
+        (F.col("_slot") % 24).cast("int").alias("hour"),
+        "weeks",
+        "episodes",
+        ((at(F.col("weeks") - 1) + at(F.col("weeks"))) / 2).alias("usual_episodes"),
+        F.array_max("_counts").alias("most_episodes"),
+    )
+
+
 def alarm_storms(hourly: DataFrame, baseline_hours: int = 168) -> DataFrame:
     """When each group alarmed unusually often: ``group_name``, ``started``, ``ended`` and ``failures`` of each storm.
 

@@ -252,6 +252,12 @@ def alarm_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reliability.alarm_episodes(serving_contents(spark, tables_dir))
 
 
+def crew_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The usual number of incidents per equipment group and hour of the week."""
+    configure(spark)
+    return reliability.crew_workload(serving_contents(spark, tables_dir))
+
+
 def failure_cascades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Equipment whose failures are followed by failures of other equipment within an hour."""
     configure(spark)

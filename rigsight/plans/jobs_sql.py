@@ -558,6 +558,24 @@ FROM (
 )
 GROUP BY sensor_id, episode"""
 
+GROUP_WORKLOAD_BY_HOUR_OF_WEEK = """
+WITH failures AS (SELECT DISTINCT group_name, sensor_id, "timestamp" AS t FROM failure_events),
+starts AS (
+    SELECT group_name, date_trunc('hour', t) AS h
+    FROM (SELECT *, lag(t) OVER (PARTITION BY group_name, sensor_id ORDER BY t) AS before FROM failures)
+    WHERE before IS NULL OR t - before > INTERVAL 1 HOUR),
+hours AS (
+    SELECT unnest(generate_series(date_trunc('hour', min(t)), date_trunc('hour', max(t)), INTERVAL 1 HOUR)) AS h
+    FROM failures),
+counted AS (
+    SELECT g.group_name, hours.h, count(starts.h) AS n
+    FROM (SELECT DISTINCT group_name FROM failures) g CROSS JOIN hours
+    LEFT JOIN starts ON starts.h = hours.h AND starts.group_name IS NOT DISTINCT FROM g.group_name
+    GROUP BY ALL)
+SELECT group_name, isodow(h)::INT AS weekday, hour(h)::INT AS hour, count(*) AS weeks, sum(n)::BIGINT AS episodes,
+    median(n) AS usual_episodes, max(n) AS most_episodes
+FROM counted GROUP BY ALL HAVING sum(n) > 0"""
+
 _EQUIPMENT_FAILURES = f"""
 failures AS (
     SELECT DISTINCT {_read_bigint('equipment_id')} AS id, epoch_us("timestamp") AS t

@@ -47,6 +47,7 @@ CHECKS = {
     "conform_serving_equipment": jobs_sql.SERVING_WITH_ONE_NAME_PER_ASSET,
     "restore_lost_readings": jobs_sql.SERVING_WITH_RESTORED_READINGS,
     "alarm_episodes": jobs_sql.SENSOR_ALARM_EPISODES,
+    "crew_workload": jobs_sql.GROUP_WORKLOAD_BY_HOUR_OF_WEEK,
     "failure_cascades": jobs_sql.EQUIPMENT_FAILURE_CASCADES,
     "time_to_next_failure": jobs_sql.SENSOR_SURVIVAL_BY_GROUP,
     "rejected_line_patterns": jobs_sql.REJECTED_LINE_FORMATS,
@@ -105,6 +106,7 @@ ODD_CHECKS = [
     "equipment_failure_streaks",
     "group_failure_share",
     "sensor_failure_recurrence",
+    "crew_workload",
     "idle_equipment",
     "equipment_versions",
     "sensor_owner_conflicts",

@@ -91,5 +91,6 @@ def test_empty_table(spark):
     day = dt.date(2024, 6, 29)
     assert reliability.failure_cascades(nothing).count() == 0
     assert reliability.alarm_episodes(nothing).count() == 0
+    assert reliability.crew_workload(nothing).count() == 0
     assert reliability.time_to_next_failure(nothing, day).count() == 0
     assert reliability.failure_forecast(nothing, day).count() == 0
