@@ -63,6 +63,14 @@ def test_dimensions_broadcast_when_small_and_shuffle_beyond(spark, small_tables)
     assert got == expected
 
 
+def test_persisted_lists_have_no_more_partitions_than_cores(spark):
+    with session_setting(spark, "spark.sql.shuffle.partitions", "50"):
+        rows = measured(spark.range(100).distinct())
+        assert rows.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        assert rows.count() == 100
+    rows.unpersist()
+
+
 def test_joins_are_planned_by_measured_bytes(spark):
     rows = measured(spark.range(100_000).selectExpr("id", "repeat('x', 10) AS text").repartition(2))
     other = spark.range(10_000_000)
