@@ -23,9 +23,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from rigsight.functions.parsing import add_date_parts, day_of, event_date, extract_log_tokens, keep_valid_events, parse_sensor_log
+from rigsight.operators.enrich import compact
 from rigsight.operators.reliability import alarm_storms
 from rigsight.plans.layout import Lake
 from rigsight.schemas import DAY_COLUMNS
+from rigsight.session import drop_sized_writes
 from rigsight.sinks import append_by_day, overwrite_touched_days
 from rigsight.sources.lake import scan_parquet, scan_parquet_or_empty
 from rigsight.streaming.jobs import StaticDimensions, log_line_stream, run_stream
@@ -74,7 +76,7 @@ def alarm_storm_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         failures = prompt_failures(batch).select("timestamp", "sensor_id", "temperature", "vibration")
-        alarms = dims.enrich(failures).select("group_name", "sensor_id", "timestamp").distinct()
+        alarms = compact(dims.enrich(failures).select("group_name", "sensor_id", "timestamp").distinct())
         alarms.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             first, last = alarms.agg(F.min(event_date()), F.max(event_date())).first()
@@ -89,7 +91,8 @@ def alarm_storm_stream(
         .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
     )
-    return run_stream(writer, available_now)
+    with drop_sized_writes(spark):
+        return run_stream(writer, available_now)
 
 
 def read_alarm_storms(spark: SparkSession, lake: Lake) -> DataFrame:
