@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.errors import AnalysisException
 
+from rigsight import sinks
 from rigsight.functions.parsing import add_date_parts
 from rigsight.operators import reports
 from rigsight.operators.merge import remove_matching_keys, union_slices
@@ -15,7 +16,7 @@ from rigsight.plans import serving
 from rigsight.schemas import SERVING_COLUMNS, SILVER_SCHEMA
 from rigsight.sinks import overwrite_all_days, overwrite_touched_days
 from rigsight.sources.drops import RawFiles, scan_dated_drop
-from rigsight.sources.lake import scan_recent_days
+from rigsight.sources.lake import folder_names, scan_recent_days
 from tests.scenario import DROP_1, DROP_2, scenario_lake, write_scenario
 
 STAGING_TYPES = [
@@ -110,3 +111,32 @@ def test_a_drop_without_its_log_is_an_error(spark, workdir):
     assert files.sensor_links(on=dt.date(2024, 5, 1)).count() == 0
     with pytest.raises(AnalysisException):
         files.log_lines(on=dt.date(2024, 5, 1))
+
+
+def test_the_days_of_a_small_drop_are_written_by_several_tasks(spark, workdir):
+    rows = _events(spark, [("1", day, _noon(day), 1.0, 1.0, "G", "N") for day in range(1, 13)])
+    for write in (sinks.append_few_days, sinks.overwrite_few_days):
+        path = os.path.join(workdir, write.__name__)
+        write(add_date_parts(rows), path)
+        files = [os.path.basename(file) for file in spark.read.parquet(path).inputFiles()]
+        assert len(files) == 12
+        assert len({file.split("-")[1] for file in files}) > 1
+        assert spark.read.parquet(path).count() == 12
+
+
+def test_listing_a_long_journal_takes_no_more_calls(spark, workdir, monkeypatch):
+    client = type(spark.sparkContext._gateway._gateway_client)
+    send, calls = client.send_command, []
+    monkeypatch.setattr(client, "send_command", lambda *args, **kwargs: calls.append(args[1][:1]) or send(*args, **kwargs))
+    taken = []
+    for count in (0, 2, 60):
+        folder = os.path.join(workdir, f"steps{count}")
+        os.makedirs(folder)
+        names = {f"run, {number}.done" for number in range(count)}
+        for name in names:
+            open(os.path.join(folder, name), "w").close()
+        calls.clear()
+        assert set(folder_names(spark, folder)) == names
+        taken.append(sum(call != "m" for call in calls))  # "m" lets go of objects, whenever Python does
+    assert taken[1] == taken[2]
+    assert folder_names(spark, os.path.join(workdir, "absent")) == []

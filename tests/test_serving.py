@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rigsight.operators import reports
 from rigsight.operators.enrich import dedup_by_key
 from rigsight.operators.merge import upsert_rows
-from rigsight.plans import bronze, daily, serving, silver
+from rigsight.plans import bronze, daily, serving, silver, snapshots
 from rigsight.schemas import SERVING_COLUMNS
 from rigsight.sources.drops import RawFiles
 from tests.scenario import DROP_1, DROP_2, log_line, scenario_lake, write_drop, write_scenario
@@ -61,6 +61,16 @@ def test_upsert_twice_equals_once(spark, after_first_run):
     assert _rows(serving.publish_upsert(spark, lake, "run#2")) == once
 
 
+def test_a_small_merge_writes_one_file_a_day_and_the_rows_of_a_large_one(spark, after_first_run, monkeypatch):
+    lake = after_first_run
+    small = serving.publish_upsert(spark, lake)
+    merged, days = _rows(small), serving.days_of(silver.read_change_set(spark, lake))
+    touched = spark.table(lake.serving_table).where(snapshots.on_days(days))
+    assert len(touched.inputFiles()) == len(days)
+    monkeypatch.setattr(serving, "SMALL_MERGE_BYTES", 0)
+    assert _rows(serving.publish_upsert(spark, lake)) == merged
+
+
 def test_group_totals_add_up(spark, after_first_run):
     lake = after_first_run
     table = serving.publish_upsert(spark, lake, "run#1")
