@@ -41,15 +41,16 @@ class TimeFormat:
     """One accepted layout of the bracketed event time.
 
     ``layout`` is a regular expression the whole text must match; ``pattern`` is the
-    Spark datetime pattern that then reads it (and rejects impossible dates).
+    Spark datetime pattern that then reads it (and rejects impossible dates). Without one,
+    the text is cast, which is faster and also rejects impossible dates.
     """
 
     layout: str
-    pattern: str
+    pattern: str | None = None
 
 
 # The standard layout: zero-padded date, optionally one space and H:m:s.
-STANDARD_TIME = TimeFormat(r"^\d{4}-\d{2}-\d{2}( \d{1,2}:\d{1,2}:\d{1,2})?$", "yyyy-MM-dd[ H:m:s]")
+STANDARD_TIME = TimeFormat(r"^\d{4}-\d{2}-\d{2}( \d{1,2}:\d{1,2}:\d{1,2})?\z")
 # Opt-in layouts: slash-separated dates, and ISO times with a 'T' separator.
 SLASH_DATE_TIME = TimeFormat(r"^\d{4}/\d{2}/\d{2}( \d{1,2}:\d{1,2}:\d{1,2})?$", "yyyy/MM/dd[ H:m:s]")
 ISO_T_TIME = TimeFormat(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$", "yyyy-MM-dd'T'HH:mm:ss")
@@ -70,6 +71,8 @@ def parse_event_time(text: Column, formats: Sequence[TimeFormat] = (STANDARD_TIM
     """The first layout in ``formats`` that reads ``text``, as a timestamp; else NULL."""
     readings = [
         F.when(text.rlike(fmt.layout), F.try_to_timestamp(text, F.lit(fmt.pattern)))
+        if fmt.pattern
+        else F.regexp_extract(text, fmt.layout, 0).try_cast("timestamp")
         for fmt in formats
     ]
     return readings[0] if len(readings) == 1 else F.coalesce(*readings)
@@ -86,15 +89,19 @@ def parse_sensor_log(
     keep: Sequence[str] = (),
     extra_formats: Sequence[TimeFormat] = (),
 ) -> DataFrame:
-    """One row per line: ``keep`` columns, then timestamp, sensor_id, temperature, vibration."""
+    """One row per line: ``keep`` columns, then timestamp, sensor_id, temperature, vibration.
+
+    The fields are unpacked from one record, so that a later filter on them compares what
+    was read and does not search the line again.
+    """
     tokens = extract_log_tokens(F.col(value_col))
-    return lines.select(
-        *keep,
+    record = F.struct(
         parse_event_time(tokens["time"], (STANDARD_TIME, *extra_formats)).alias("timestamp"),
         cast_numeric(tokens["sensor"], "int").alias("sensor_id"),
         cast_numeric(tokens["temperature"], "float").alias("temperature"),
         cast_numeric(tokens["vibration"], "float").alias("vibration"),
     )
+    return lines.select(*keep, F.inline(F.array(record)))
 
 
 def is_valid_event() -> Column:

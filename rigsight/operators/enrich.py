@@ -65,8 +65,13 @@ def measured(df: DataFrame) -> DataFrame:
 
 
 def attach_sensor_owner(events: DataFrame, links: DataFrame) -> DataFrame:
-    """Left join of events to ``links(equipment_id text, sensor_id)`` on ``sensor_id``."""
-    return events.join(links.select("sensor_id", "equipment_id"), "sensor_id", "left")
+    """Left join of events to ``links(equipment_id text, sensor_id)`` on ``sensor_id``.
+
+    ``_owner_number`` is the owner's id as a number, read once for each link and not for each
+    event; ``attach_equipment`` joins on it and drops it.
+    """
+    owners = links.select("sensor_id", "equipment_id", read_bigint_id("equipment_id").alias("_owner_number"))
+    return events.join(owners, "sensor_id", "left")
 
 
 def attach_equipment(df: DataFrame, register: DataFrame) -> DataFrame:
@@ -78,8 +83,8 @@ def attach_equipment(df: DataFrame, register: DataFrame) -> DataFrame:
     entries = register.select(
         F.col("equipment_id").alias("_register_id"), "group_name", "name"
     )
-    joined = df.join(entries, read_bigint_id(F.col("equipment_id")) == F.col("_register_id"), "left")
-    return joined.drop("_register_id")
+    number = F.col("_owner_number") if "_owner_number" in df.columns else read_bigint_id("equipment_id")
+    return df.join(entries, number == F.col("_register_id"), "left").drop("_register_id", "_owner_number")
 
 
 def enrich_events(

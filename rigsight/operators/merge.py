@@ -56,11 +56,13 @@ def upsert_rows(
 def subtract_events(events: DataFrame, removed: DataFrame) -> DataFrame:
     """``events`` without one row for each equal row of ``removed``; further copies stay.
 
-    Readings are compared as text, since grouping would turn a ``-0.0`` into ``0.0``.
+    Grouping turns a ``-0.0`` into ``0.0``, so the sign of a zero is compared apart and put back.
     """
     readings = ("temperature", "vibration")
-    left, right = (rows.withColumns({c: F.col(c).cast("string") for c in readings}) for rows in (events, removed))
-    return left.exceptAll(right.select(*left.columns)).withColumns({c: F.col(c).cast("float") for c in readings})
+    signs = {f"_{c}_sign": F.when(F.col(c) == 0, F.col(c).cast("string").startswith("-")) for c in readings}
+    left, right = (rows.withColumns(signs) for rows in (events, removed))
+    signed = {c: F.when(F.col(f"_{c}_sign"), F.lit("-0.0").cast("float")).otherwise(F.col(c)) for c in readings}
+    return left.exceptAll(right.select(*left.columns)).withColumns(signed).select(*events.columns)
 
 
 def union_slices(slices: Iterable[DataFrame]) -> DataFrame:

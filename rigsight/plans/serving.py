@@ -58,15 +58,16 @@ class PublishInterrupted(RuntimeError):
 
 
 def clustered(df: DataFrame, small_days: int | None = None) -> DataFrame:
-    """Rows dealt into ranges of day, equipment and time, and ordered by them.
+    """Rows with a ``slot``, dealt into ranges of day, equipment and time, and ordered by them.
 
     However many files a day needs, each holds its own range of equipment. Finding the
     ranges reads the rows once more than the write does. ``small_days`` is the number of days
-    if each fits one file; then no ranges are needed.
+    if each fits one file; then no ranges are needed. The order begins with the slot, as the
+    folders do, since the write would otherwise sort all rows again.
     """
     order = [*DAY_COLUMNS, "equipment_id", "timestamp"]
     dealt = df.repartition(small_days, *DAY_COLUMNS) if small_days else df.repartitionByRange(*order)
-    return dealt.sortWithinPartitions(*order)
+    return dealt.sortWithinPartitions("slot", *order)
 
 
 def with_days(df: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.errors import AnalysisException
 from rigsight import sinks
 from rigsight.functions.parsing import add_date_parts
 from rigsight.operators import reports
-from rigsight.operators.merge import remove_matching_keys, union_slices
+from rigsight.operators.enrich import attach_equipment, attach_sensor_owner
+from rigsight.operators.merge import remove_matching_keys, subtract_events, union_slices
 from rigsight.plans import serving
 from rigsight.schemas import SERVING_COLUMNS, SILVER_SCHEMA
 from rigsight.sinks import overwrite_all_days, overwrite_touched_days
@@ -140,3 +141,31 @@ def test_listing_a_long_journal_takes_no_more_calls(spark, workdir, monkeypatch)
         taken.append(sum(call != "m" for call in calls))  # "m" lets go of objects, whenever Python does
     assert taken[1] == taken[2]
     assert folder_names(spark, os.path.join(workdir, "absent")) == []
+
+
+def test_subtracted_events_keep_further_copies_and_the_sign_of_zero(spark):
+    ddl = "sensor_id int, temperature float, vibration float"
+    events = spark.createDataFrame([(1, -0.0, 0.0), (1, -0.0, 0.0), (1, 0.0, -0.0), (2, None, 1.5), (2, None, 1.5), (3, 2.5, -0.0)], ddl)
+    removed = spark.createDataFrame([(1, -0.0, 0.0), (2, None, 1.5), (3, 2.5, 0.0)], ddl)
+    left = sorted(str(tuple(row)) for row in subtract_events(events, removed).collect())
+    assert left == ["(1, -0.0, 0.0)", "(1, 0.0, -0.0)", "(2, None, 1.5)", "(3, 2.5, -0.0)"]
+
+
+def test_owner_ids_are_read_once_for_each_link(spark, capsys):
+    events = spark.createDataFrame([(7, 1.0), (8, 2.0)], "sensor_id int, temperature float")
+    links = spark.createDataFrame([(" 012", 7), ("EQ-3", 8)], "equipment_id string, sensor_id int")
+    register = spark.createDataFrame([(12, "pumps", "P-12")], "equipment_id long, group_name string, name string")
+    found = attach_equipment(attach_sensor_owner(events, links), register)
+    assert sorted(found.select("sensor_id", "equipment_id", "name").collect()) == [(7, " 012", "P-12"), (8, "EQ-3", None)]
+    assert "_owner_number" not in found.columns
+    found.explain()
+    plan = capsys.readouterr().out
+    # the ids are read below the join of events and links
+    assert plan.count("regexp_extract") == 1 and plan.index("regexp_extract") > plan.index("Join [sensor_id")
+
+
+def test_serving_rows_are_ordered_as_their_folders_are(spark):
+    days = [(slot, 2024, 3, day, str(equipment), None) for day, slot in ((1, 1), (2, 0), (3, 1)) for equipment in (2, 1)]
+    rows = spark.createDataFrame(days, "slot int, year int, month int, day int, equipment_id string, timestamp timestamp")
+    found = [tuple(row)[:5] for row in serving.clustered(rows.coalesce(1), small_days=1).collect()]
+    assert found == sorted(row[:5] for row in days)

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from rigsight.functions.ids import read_bigint_id, read_int_id
-from rigsight.functions.parsing import EXTRA_TIME_FORMATS, keep_valid_events, parse_sensor_log
+from rigsight.functions.parsing import EXTRA_TIME_FORMATS, SENSOR_TOKEN, keep_valid_events, parse_sensor_log
 
 T = dt.datetime
 
@@ -33,6 +33,8 @@ CASES = [
     ("[2024-03-09T07:05:03] sensor[10]: (Temperature 5, vibration 2.1e1)", None, 10, None, 2.1),
     ("[ 2024-03-09] sensor[10]: (temperature 20.5C, vibration --)", None, 10, 20.5, None),
     ("", None, None, None, None),
+    ("[2024-03-09\n] sensor[10]: (temperature 1, vibration 2)", None, 10, 1.0, 2.0),
+    ("[2024-03-09 07:05:03 ] sensor[10]: (temperature 1, vibration 2)", None, 10, 1.0, 2.0),
 ]
 
 
@@ -63,6 +65,12 @@ def test_kept_lines_need_time_and_sensor(spark):
     assert all(r.timestamp is not None and r.sensor_id is not None for r in kept)
 
 
+def test_keeping_valid_events_does_not_search_the_lines_again(spark, capsys):
+    df = spark.createDataFrame([(c[0],) for c in CASES], "value string")
+    keep_valid_events(parse_sensor_log(df)).explain()
+    assert capsys.readouterr().out.count(SENSOR_TOKEN) == 1
+
+
 @pytest.mark.parametrize(
     "line, expected",
     [
