@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,9 @@ CANDIDATES = 3
 #: Tokens on either side that a prediction sees.
 REACH = 4
 INPUTS, HIDDEN = 16, 31
+#: Tokens from the first to the last neighbour, and the inputs among theirs that a prediction sees.
+WINDOW = 2 * REACH + 1
+AROUND = np.delete(np.arange(WINDOW * INPUTS), np.s_[REACH * INPUTS : (REACH + 1) * INPUTS])
 #: Bound of the weights of outputs, which keeps their exponentials within what a float can hold.
 MOST_WEIGHT = np.float32(2.5)
 #: Times that the copies are averaged in a pass over the corpus.
@@ -47,10 +50,14 @@ TURNS = 4
 #: Tokens in a training step, edges included.
 BATCH = 2048
 RATE = 0.1
+#: Weights that are changed together, few enough for a processor's cache.
+STEPPED = 16_384
 #: Tokens that are scored together, about.
 SCORED = 16_384
 #: A worker keeps the spelling or the count of so many words at most, none of them longer than this.
 KEPT_WORDS, KEPT_CHARS = 300_000, 64
+#: Most characters of words that are cut into pieces together.
+CUT_CHARS = 200_000
 #: Values of the network that are averaged together, and groups of copies that are averaged first.
 BLOCK, GROUPS = 20_000, 256
 
@@ -59,31 +66,41 @@ _EDGE = np.zeros(REACH, np.int32)
 
 
 class Speller(dict):
-    """The tokens of each word, by the longest known piece from left to right."""
+    """The tokens of each word, two bytes each, by the longest known piece from left to right."""
 
     def __init__(self, pieces: Iterable[str]):
-        self._pieces = {piece: FIRST_PIECE + at for at, piece in enumerate(pieces)}
+        self._pieces = {piece: np.uint16(FIRST_PIECE + at).tobytes() for at, piece in enumerate(pieces)}
+        # how the long pieces begin: elsewhere only short ones need to be looked up
+        self._long = {piece[: PIECE_CHARS + 1] for piece in self._pieces if len(piece) > PIECE_CHARS}
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def spell(self, word: str) -> bytes:
         marked, at, found = f" {word}", 0, []
-        while at < len(marked):
-            for end in range(min(len(marked), at + WORD_CHARS), at, -1):
-                if (token := self._pieces.get(marked[at:end])) is not None:
+        known, long, size = self._pieces.get, self._long, len(marked)
+        while at < size:
+            most = WORD_CHARS if marked[at : at + PIECE_CHARS + 1] in long else PIECE_CHARS
+            for end in range(min(size, at + most), at, -1):
+                if token := known(marked[at:end]):
                     found.append(token)
                     break
             else:
                 end = at + 1
-                found += [1 + byte for byte in marked[at].encode("utf-8", "replace")]
+                found.append((np.frombuffer(marked[at].encode("utf-8", "replace"), np.uint8) + np.uint16(1)).tobytes())
             at = end
-        tokens = tuple(found)
+        return b"".join(found)
+
+    def __missing__(self, word: str) -> bytes:
+        tokens = self.spell(word)
         if len(word) <= KEPT_CHARS:
             if len(self) >= KEPT_WORDS:
                 self.clear()
             self[word] = tokens
         return tokens
 
+    def packed(self, text: str | None) -> bytes:
+        return b"".join(map(self.__getitem__, (text or "").split()))
+
     def tokens(self, text: str | None) -> np.ndarray:
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, (text or "").split())), np.int32)
+        return np.frombuffer(self.packed(text), np.uint16).astype(np.int32)
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
@@ -110,16 +127,47 @@ def _short_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Counts of the pieces of words up to ``PIECE_CHARS``; a word counts each piece once."""
     found: Counter[str] = Counter()
     for batch in batches:
-        for word, count in zip(batch["word"], batch["count"].to_pylist()):
-            marked = f" {word.as_py()}"
-            for piece in {marked[at : at + size] for size in range(1, PIECE_CHARS + 1) for at in range(len(marked) - size + 1)}:
+        words, counts = batch["word"].to_pylist(), batch["count"].to_numpy()
+        edges = np.cumsum([0, *(len(word) + 1 for word in words)])
+        start = 0
+        while start < len(words):
+            # a longer word stands alone
+            end = max(start + 1, int(np.searchsorted(edges, edges[start] + CUT_CHARS, "right")) - 1)
+            for piece, count in _pieces_of(words[start:end], counts[start:end]):
                 found[piece] += count
+            start = end
             if len(found) > KEPT_WORDS:
                 yield _counts(found)
                 found.clear()
     yield _counts(found)
 
 
+def _pieces_of(words: list[str], counts: np.ndarray) -> Iterator[tuple[str, int]]:
+    """The short pieces of some words, each with the summed counts of the words that hold it."""
+    marked = "".join(f" {word}" for word in words)
+    if len(marked) > CUT_CHARS:
+        # a single word, with far fewer distinct pieces than places
+        yield from ((piece, int(counts[0])) for piece in {marked[at : at + size] for size in range(1, PIECE_CHARS + 1) for at in range(len(marked) - size + 1)})
+        return
+    chars = np.frombuffer(marked.encode("utf-32-le"), np.uint32).astype(np.int64)
+    of = np.cumsum(chars == ord(" ")) - 1
+    pieces = chars
+    for size in range(1, PIECE_CHARS + 1):
+        if size > 1:
+            # a piece is the number of the one before it and its last character
+            pieces = (pieces[:-1] << 21) | chars[size - 1 :]
+        distinct, pieces = np.unique(pieces, return_inverse=True)
+        starts = np.flatnonzero(of[: len(pieces)] == of[size - 1 :])
+        held = np.sort(pieces[starts] * len(words) + of[starts])
+        held = held[np.diff(held, prepend=-1) > 0]
+        sums = np.bincount(held // len(words), counts[held % len(words)], len(distinct))
+        places = np.zeros(len(distinct), np.int64)
+        places[pieces[starts]] = starts
+        for at in np.flatnonzero(sums).tolist():
+            place = int(places[at])
+            yield marked[place : place + size], int(sums[at])
+
+
 def learn_pieces(docs: DataFrame) -> list[str]:
     """The pieces that spell the words of all texts with few tokens, the most used first.
 
@@ -136,9 +184,9 @@ def learn_pieces(docs: DataFrame) -> list[str]:
     def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         speller, uses = Speller(candidates), np.zeros(FIRST_PIECE + len(candidates), np.int64)
         for batch in batches:
-            for word, count in zip(batch["word"], batch["count"].to_pylist()):
-                for token in speller.__missing__(word.as_py()):
-                    uses[token] += count
+            spelled = [speller.spell(word.as_py()) for word in batch["word"]]
+            counts = np.repeat(batch["count"].to_numpy(), [len(tokens) // 2 for tokens in spelled])
+            uses += np.bincount(np.frombuffer(b"".join(spelled), np.uint16), counts, len(uses)).astype(np.int64)
         yield _counts(Counter(dict(zip(candidates, uses[FIRST_PIECE:].tolist()))))
 
     chosen = words.mapInArrow(used, ddl).groupBy("piece").agg(F.sum("count").alias("count")).where("count > 0")
@@ -158,15 +206,25 @@ def new_network(seed: int = 7) -> Network:
     return {name: random.normal(0, spread, shape).astype(np.float32) for name, (shape, spread) in shapes.items()}
 
 
-def _log_sums(weights: np.ndarray, hidden: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray | None, np.ndarray | None]:
-    """Log of the summed exponentials of all outputs in each row; if asked, its gradients by weights and by hidden values."""
-    raised = hidden @ weights.T
+def _chosen(raised: np.ndarray, outputs: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log-probability of one output in each row of ``raised``, which is changed in place.
+
+    If asked, ``raised`` becomes the slopes of the negative log-probabilities but for a factor of each row, which is returned.
+    """
     np.exp(raised, out=raised)
-    sums = raised @ np.ones(len(weights), raised.dtype)
-    if not learn:
-        return np.log(sums), None, None
-    share = (1 / sums)[:, None]
-    return np.log(sums), raised.T @ (hidden * share), (raised @ weights) * share
+    sums = raised @ np.ones(raised.shape[1], raised.dtype)
+    places = np.arange(0, raised.size, raised.shape[1]) + outputs
+    flat = raised.reshape(-1)
+    found = flat[places]
+    if learn:
+        flat[places] = found - sums
+    return np.log(found) - np.log(sums), (1 / sums)[:, None] if learn else None
+
+
+def _windows(values: np.ndarray, first: int, size: int) -> np.ndarray:
+    """The windows around every ``WINDOW``-th of ``size`` places, which do not overlap: a view with one row for each."""
+    count = len(range(first, size, WINDOW))
+    return values[first : first + count * WINDOW].reshape(count, WINDOW * values.shape[1])
 
 
 def stream(texts: Iterable[np.ndarray]) -> np.ndarray:
@@ -180,52 +238,63 @@ def evaluate(network: Network, tokens: np.ndarray, learn: bool = False) -> tuple
     Edges have 0. If asked, also gradients of the mean negative log-probability.
     """
     size = len(tokens) - 2 * REACH
-    inputs = network["inputs"][tokens]
-    width = REACH * INPUTS
-    around = np.lib.stride_tricks.sliding_window_view(inputs.ravel(), width)[::INPUTS]
-    seen = np.concatenate([around[:size], around[REACH + 1 :]], axis=1)
-    all_hidden = np.ones((size, HIDDEN + 1), inputs.dtype)
-    np.tanh(seen @ network["hidden"] + network["hidden_bias"], out=all_hidden[:, :HIDDEN])
+    inputs = network["inputs"].take(tokens, 0)
+    # the token in the middle of a window has no weight, and the last hidden value is always 1
+    weights = np.zeros((WINDOW * INPUTS, HIDDEN + 1), inputs.dtype)
+    weights[AROUND, :HIDDEN] = network["hidden"]
+    all_hidden = np.empty((size, HIDDEN + 1), inputs.dtype)
+    for first in range(min(WINDOW, size)):
+        np.matmul(_windows(inputs, first, size), weights, out=all_hidden[first::WINDOW])
+    all_hidden += np.append(network["hidden_bias"], inputs.dtype.type(0))
+    np.tanh(all_hidden, out=all_hidden)
+    all_hidden[:, HIDDEN] = 1
     # equal tokens follow each other, and so do those of a class
     middle = tokens[REACH : REACH + size]
     order = np.argsort(middle.astype(np.uint16), kind="stable")[size - np.count_nonzero(middle) :]
-    middle, hidden = middle[order], all_hidden[order]
-    classes = middle // MEMBERS
-    chosen = network["classes"][classes] + network["members"].reshape(TOKENS, -1)[middle]
-    found = np.einsum("ij,ij->i", hidden, chosen)
-    log_sums, by_classes, back = _log_sums(network["classes"], hidden, learn)
-    found -= log_sums
-    by_members = np.zeros_like(network["members"]) if learn else None
-    edges = np.searchsorted(classes, np.arange(CLASSES + 1))
-    for of in np.flatnonzero(np.diff(edges)):
-        part = slice(edges[of], edges[of + 1])
-        log_sums, by_weights, by_hidden = _log_sums(network["members"][of], hidden[part], learn)
-        found[part] -= log_sums
-        if learn:
-            by_members[of] = by_weights
-            back[part] += by_hidden
-    result = np.zeros(size, found.dtype)
-    result[order] = found
+    hidden = all_hidden.take(order, 0)
+    classes, members = np.divmod(middle[order], MEMBERS)
+    edges = np.searchsorted(classes, np.arange(CLASSES + 1)).tolist()
+    parts = [(of, slice(*ends)) for of, ends in enumerate(pairwise(edges)) if ends[0] < ends[1]]
+    of_classes = hidden @ network["classes"].T
+    of_members = np.empty((len(order), MEMBERS), inputs.dtype)
+    for of, part in parts:
+        np.matmul(hidden[part], network["members"][of].T, out=of_members[part])
+    found, class_share = _chosen(of_classes, classes, learn)
+    found_members, member_share = _chosen(of_members, members, learn)
+    result = np.zeros(size, inputs.dtype)
+    result[order] = found + found_members
     if not learn:
         return result, {}
-    distinct, starts = np.unique(middle, return_index=True)
-    of_tokens = np.add.reduceat(hidden, starts)
-    by_members.reshape(TOKENS, -1)[distinct] -= of_tokens
-    present, starts = np.unique(distinct // MEMBERS, return_index=True)
-    by_classes[present] -= np.add.reduceat(of_tokens, starts)
-    back -= chosen
-    all_back = np.zeros((size, HIDDEN), inputs.dtype)
-    all_back[order] = back[:, :HIDDEN] * (1 - hidden[:, :HIDDEN] ** 2)
-    to_places = all_back @ network["hidden"].T
-    to_inputs = np.zeros_like(inputs)
-    for place in range(2 * REACH):
-        start = place + (place >= REACH)
-        to_inputs[start : start + size] += to_places[:, place * INPUTS : (place + 1) * INPUTS]
+    by_members, back = np.zeros_like(network["members"]), np.empty_like(hidden)
+    shared = hidden * member_share
+    for of, part in parts:
+        np.matmul(of_members[part].T, shared[part], out=by_members[of])
+        np.matmul(of_members[part], network["members"][of], out=back[part])
+    back *= member_share
+    from_classes = of_classes @ network["classes"]
+    from_classes *= class_share
+    back += from_classes
+    back *= 1 - hidden * hidden
+    all_back = np.zeros_like(all_hidden)
+    all_back[order] = back
+    by_hidden, to_inputs = np.zeros_like(weights), np.zeros_like(inputs)
+    for first in range(min(WINDOW, size)):
+        part = all_back[first::WINDOW]
+        by_hidden += _windows(inputs, first, size).T @ part
+        around = _windows(to_inputs, first, size)
+        around += part @ weights.T
     by_token = np.argsort(tokens.astype(np.uint16), kind="stable")
-    distinct, starts = np.unique(tokens[by_token], return_index=True)
+    ascending = tokens[by_token]
+    starts = np.flatnonzero(np.diff(ascending, prepend=-1))
     by_inputs = np.zeros_like(network["inputs"])
-    by_inputs[distinct] = np.add.reduceat(to_inputs[by_token], starts)
-    gradient = {"inputs": by_inputs, "hidden": seen.T @ all_back, "hidden_bias": all_back.sum(0), "classes": by_classes, "members": by_members}
+    by_inputs[ascending[starts]] = np.add.reduceat(to_inputs.take(by_token, 0), starts)
+    gradient = {
+        "inputs": by_inputs,
+        "hidden": by_hidden[AROUND, :HIDDEN],
+        "hidden_bias": all_back.sum(0)[:HIDDEN],
+        "classes": of_classes.T @ (hidden * class_share),
+        "members": by_members,
+    }
     for values in gradient.values():
         values /= len(order)
     return result, gradient
@@ -244,12 +313,15 @@ class Training:
         if not count:
             return
         for name, gradient in evaluate(self.network, tokens, learn=True)[1].items():
-            self.squares[name] += gradient**2
-            gradient *= np.float32(RATE)
-            gradient /= np.sqrt(self.squares[name]) + np.float32(1e-6)
-            self.network[name] -= gradient
-        for name in ("classes", "members"):
-            np.clip(self.network[name], -MOST_WEIGHT, MOST_WEIGHT, out=self.network[name])
+            every = [values.reshape(-1) for values in (self.network[name], self.squares[name], gradient)]
+            for at in range(0, gradient.size, STEPPED):
+                weights, squares, slopes = (values[at : at + STEPPED] for values in every)
+                squares += slopes * slopes
+                slopes *= np.float32(RATE)
+                slopes /= np.sqrt(squares) + np.float32(1e-6)
+                weights -= slopes
+                if name in ("classes", "members"):
+                    np.clip(weights, -MOST_WEIGHT, MOST_WEIGHT, out=weights)
         self.seen += count
 
     def read(self, texts: Iterable[np.ndarray]) -> None:
@@ -304,7 +376,7 @@ def _spelled(docs: DataFrame, pieces: list[str]) -> DataFrame:
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         speller = Speller(pieces)
         for batch in batches:
-            found = [speller.tokens(text.as_py()).astype(np.uint16).tobytes() for text in batch["text"]]
+            found = [speller.packed(text.as_py()) for text in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.binary())], ["doc_id", "tokens"])
 
     return docs.select("doc_id", "text").mapInArrow(spelled, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, tokens binary")

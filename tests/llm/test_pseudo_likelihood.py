@@ -1,8 +1,10 @@
 """The bidirectional network: spelling, gradients, training on every token, and telling text from noise."""
 
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rigsight.llm import pseudo_likelihood as model
@@ -23,6 +25,37 @@ def test_words_are_spelled_by_the_longest_pieces_and_else_in_bytes():
     assert speller.tokens(None).tolist() == speller.tokens(" ").tolist() == []
 
 
+def test_pieces_of_many_words_are_counted_as_those_of_each_word(monkeypatch):
+    monkeypatch.setattr(model, "CUT_CHARS", 40)
+    words = {"banana": 3, "nana": 5, "язык": 2, "日本日本日": 7, "𝒳a𝒳a𝒳": 1, "a": 9, "ab" * 50: 4, "x" * 38: 6, "end": 8}
+    expected = Counter()
+    for word, count in words.items():
+        marked = f" {word}"
+        for piece in {marked[at:end] for at in range(len(marked)) for end in range(at + 1, min(len(marked), at + model.PIECE_CHARS) + 1)}:
+            expected[piece] += count
+    batch = pa.RecordBatch.from_pydict({"word": list(words), "count": list(words.values())})
+    found = Counter()
+    for counted in model._short_pieces(iter([batch, batch.slice(0, 0)])):
+        assert counted.num_rows == len(set(counted["piece"].to_pylist()))
+        found.update(dict(zip(counted["piece"].to_pylist(), counted["count"].to_pylist())))
+    assert found == expected
+
+
+def test_streams_of_any_length_are_scored_as_token_by_token():
+    network, chosen = model.new_network(), np.random.default_rng(5)
+    last = lambda hidden, weights: weights @ np.append(hidden, 1)
+    for size in range(1, 2 * model.WINDOW + 2):
+        tokens = chosen.integers(0, model.TOKENS, size + 2 * model.REACH)
+        tokens[model.REACH + size // 2] = 0
+        for at, found in enumerate(model.evaluate(network, tokens)[0], model.REACH):
+            of, member = divmod(tokens[at], model.MEMBERS)
+            around = np.delete(tokens[at - model.REACH : at + model.REACH + 1], model.REACH)
+            hidden = np.tanh(network["inputs"][around].ravel() @ network["hidden"] + network["hidden_bias"])
+            classes, members = last(hidden, network["classes"]), last(hidden, network["members"][of])
+            expected = classes[of] - np.log(np.exp(classes).sum()) + members[member] - np.log(np.exp(members).sum())
+            assert found == pytest.approx(expected if tokens[at] else 0, abs=1e-4)
+
+
 def test_texts_in_a_stream_do_not_see_each_other():
     network, speller = model.new_network(), model.Speller([])
     texts = [speller.tokens(text) for text in ["", *TEXTS, "a"]]
